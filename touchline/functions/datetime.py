@@ -75,3 +75,13 @@ def period_offset_ms(period: Column) -> Column:
 def fifteen_minute_interval(minute: Column, last: int = 6) -> Column:
     """Interval of play: minute div 15, capped so that 90 and later is ``last``."""
     return F.least(F.floor(minute / 15), F.lit(last)).cast("int")
+
+
+def wall_clock_micros(ts_ntz: Column) -> Column:
+    """Microseconds since the epoch of a zone-less timestamp read as UTC wall-clock time.
+
+    The value is formatted and re-parsed with an explicit UTC offset, so the
+    session time zone does not shift it.
+    """
+    text = F.concat(F.date_format(ts_ntz, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(" +00:00"))
+    return F.unix_micros(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS XXX")))
