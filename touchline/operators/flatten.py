@@ -34,17 +34,31 @@ def _leaf_read_type(target: str) -> T.DataType:
     return T.StringType()
 
 
-def read_schema(spec: list[Field], extra: dict[str, T.DataType] | None = None) -> T.StructType:
-    """Nested read schema holding exactly the leaves the spec uses."""
+def _alias_paths(path: str, aliases: dict[str, str] | None) -> list[str]:
+    out = []
+    for src, alt in (aliases or {}).items():
+        if path == src or path.startswith(src + "."):
+            out.append(alt + path[len(src):])
+    return out
+
+
+def read_schema(spec: list[Field], extra: dict[str, T.DataType] | None = None,
+                aliases: dict[str, str] | None = None) -> T.StructType:
+    """Nested read schema holding exactly the leaves the spec uses.
+
+    ``aliases`` maps a path prefix to another name the same field may carry
+    in some files; both names are read.
+    """
     tree: dict = {}
     for f in spec:
-        node = tree
-        parts = f.path.split(".")
-        for p in parts[:-1]:
-            node = node.setdefault(p, {})
-            if not isinstance(node, dict):
-                raise ValueError(f"path {f.path} goes through a leaf")
-        node[parts[-1]] = _leaf_read_type(f.type)
+        for path in [f.path, *_alias_paths(f.path, aliases)]:
+            node = tree
+            parts = path.split(".")
+            for p in parts[:-1]:
+                node = node.setdefault(p, {})
+                if not isinstance(node, dict):
+                    raise ValueError(f"path {path} goes through a leaf")
+            node[parts[-1]] = _leaf_read_type(f.type)
     for name, dtype in (extra or {}).items():
         tree[name] = dtype
 
@@ -74,20 +88,20 @@ def _column(path: str) -> Column:
 
 
 def field_column(df_schema: T.StructType, f: Field, aliases: dict[str, str] | None = None) -> Column:
-    """Flat column for one field; a path absent from the schema gives a typed NULL."""
-    path = f.path
-    dtype = _resolve(df_schema, path)
-    if dtype is None and aliases:
-        for src, alt in aliases.items():
-            if path == src or path.startswith(src + "."):
-                candidate = alt + path[len(src):]
-                dtype = _resolve(df_schema, candidate)
-                if dtype is not None:
-                    path = candidate
-                    break
-    if dtype is None:
+    """Flat column for one field; a path absent from the schema gives a typed NULL.
+
+    When the field is present under its own name and under an alias, the
+    first non-NULL of the two is taken.
+    """
+    found = []
+    for path in [f.path, *_alias_paths(f.path, aliases)]:
+        dtype = _resolve(df_schema, path)
+        if dtype is not None:
+            found.append(lenient_cast(_column(path), f.type, dtype))
+    if not found:
         return F.lit(None).cast(f.type).alias(f.name)
-    return lenient_cast(_column(path), f.type, dtype).alias(f.name)
+    col = found[0] if len(found) == 1 else F.coalesce(*found)
+    return col.alias(f.name)
 
 
 def flatten(df: DataFrame, spec: list[Field], aliases: dict[str, str] | None = None,
