@@ -1,0 +1,247 @@
+"""Structured Streaming jobs over event deliveries.
+
+Event rows arrive as a file stream (one file per delivery in a raw zone, or
+the delivery table read as a stream). Each job is a streaming query with a
+checkpoint: after a restart it resumes from the last committed micro-batch,
+and every micro-batch writes its results under its own batch id, so a
+replayed batch overwrites exactly what it wrote before (exactly-once
+output). State that must outlive a batch lives in Parquet tables in the
+job's state folder, partitioned by a hash bucket of the file path, so each
+batch reads only the buckets its own files fall in (dynamic partition
+pruning on the bucket column).
+
+The unit of delivery is a file version: all rows of one
+(``source_path``, ``delivered_at``) arrive in the same micro-batch, as they
+do when each delivery is one file.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from touchline.functions.paths import match_id_from_path
+from touchline.operators import events as ev
+from touchline.session import new_work_dir, table_path
+
+BUCKETS = 64
+
+
+def _bucket(col: str = "source_path") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read Parquet event deliveries under ``path`` (a folder, or a single file) as a stream.
+
+    The schema is taken from the existing files' footers, so the stream does
+    not infer it per batch.
+    """
+    schema = spark.read.parquet(path).schema
+    source = path
+    if _is_file(spark, path):
+        # A file stream watches a folder or a glob; a one-file glob watches this file.
+        source = path[:-1] + "[" + path[-1] + "]"
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
+def run_to_completion(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Process everything available now through ``handler(batch_df, batch_id)``, then stop."""
+    q = (stream.writeStream.foreachBatch(handler)
+         .option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True)
+         .start())
+    q.awaitTermination()
+
+
+def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: list[str] | None = None) -> None:
+    """Write one micro-batch's rows under ``batch_id=<id>``, replacing a previous attempt."""
+    (df.withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id", *(extra_partitions or []))
+     .parquet(path))
+
+
+@dataclass
+class StreamJob:
+    """Locations of one streaming job: its checkpoint and its state/output folder."""
+
+    checkpoint: str
+    state: str
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, name: str) -> StreamJob:
+        root = new_work_dir(spark, name)
+        return cls(root + "/checkpoint", root + "/state")
+
+# ---------------------------------------------------------------- delivery hour counts
+
+
+def count_delivery_hours(spark: SparkSession, source: DataFrame, job: StreamJob) -> DataFrame:
+    """Rows and file versions per clock hour of delivery, from a stream of event rows.
+
+    Each batch writes partial counts per (hour, file version); the per-window
+    totals sum the partials and count distinct file versions, so a version
+    split over batches is still one file. A window is emitted to the
+    ``complete`` table once the stream has moved past its end.
+    """
+    partials = f"{job.state}/partials"
+    complete = f"{job.state}/complete"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        part = (batch.groupBy(F.date_trunc("hour", F.col("delivered_at")).alias("window_start"),
+                              "source_path", "delivered_at")
+                .agg(F.count(F.lit(1)).alias("n_rows")))
+        _write_batch(part, partials, batch_id)
+        totals = _hour_totals(spark.read.parquet(partials))
+        horizon = spark.read.parquet(partials).agg(F.max("delivered_at")).first()[0]
+        done = _existing(spark, complete, "window_start timestamp_ntz, batch_id int")
+        fresh = (totals.where(F.col("window_end") <= F.lit(horizon))
+                 .join(done.select("window_start"), "window_start", "left_anti"))
+        _write_batch(fresh, complete, batch_id)
+
+    run_to_completion(source.select("source_path", "delivered_at"), handle, job.checkpoint)
+    return _hour_totals(spark.read.parquet(partials))
+
+
+def _hour_totals(partials: DataFrame) -> DataFrame:
+    return (partials.groupBy("window_start")
+            .agg(F.sum("n_rows").alias("n_rows"),
+                 F.countDistinct("source_path", "delivered_at").alias("n_files"))
+            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                    "n_rows", "n_files"))
+
+
+def stream_delivery_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed event rows and files per hour of delivery."""
+    src = stream_source(spark, table_path(tables_dir, "match_event_rows"))
+    return count_delivery_hours(spark, src, StreamJob.fresh(spark, "hour-counts"))
+
+# ---------------------------------------------------------------- first sighting of events
+
+
+def dedupe_event_stream(spark: SparkSession, source: DataFrame, job: StreamJob) -> DataFrame:
+    """Pass on each (file, event id) only the first time it is seen.
+
+    Within a batch the earliest delivery of a key wins (``min_by`` over the
+    delivery time); keys already seen are dropped with an anti-join against
+    the seen table, read only for the path buckets present in the batch.
+    The output is append-only; its rows are the seen table.
+    """
+    seen_path = f"{job.state}/seen"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        first = (batch.groupBy("source_path", "id")
+                 .agg(F.min_by(F.struct(F.col("delivered_at").alias("first_delivered"),
+                                        F.col("type.name").alias("type_name")),
+                               F.col("delivered_at")).alias("f"))
+                 .select("source_path", "id", "f.first_delivered", "f.type_name")
+                 .withColumn("bucket", _bucket()))
+        seen = _existing(spark, seen_path,
+                         "source_path string, id string, first_delivered timestamp_ntz, type_name string, "
+                         "bucket int, batch_id int")
+        earlier = seen.where(F.col("batch_id") < batch_id).select("bucket", "source_path", "id")
+        new = first.join(earlier, ["bucket", "source_path", "id"], "left_anti")
+        _write_batch(new, seen_path, batch_id, ["bucket"])
+
+    run_to_completion(source.select("source_path", "id", "delivered_at", "type"), handle, job.checkpoint)
+    return spark.read.parquet(seen_path).select("source_path", "id", "first_delivered", "type_name")
+
+
+def stream_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event of each file passed on once, at its first delivery."""
+    src = stream_source(spark, table_path(tables_dir, "match_event_rows"))
+    return dedupe_event_stream(spark, src, StreamJob.fresh(spark, "event-dedup"))
+
+# ---------------------------------------------------------------- live score
+
+
+def live_scores(spark: SparkSession, source: DataFrame, job: StreamJob) -> DataFrame:
+    """Goals per match and team, where a new delivery of a file replaces the earlier one.
+
+    State is keyed by file: each batch writes, for every file version it
+    holds, the goals of each team acting in it (rows repeated in the file
+    counted once). The score table takes, per file, the latest version
+    written so far; it is rewritten after each batch.
+    """
+    versions_path = f"{job.state}/file_versions"
+    scores_path = f"{job.state}/scores"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.select("source_path", "delivered_at", "id", ev.team_id().alias("team_id"),
+                             ev.is_goal().alias("is_goal"))
+                .dropDuplicates(["source_path", "delivered_at", "id"]))
+        per_version = (rows.where(F.col("team_id").isNotNull())
+                       .groupBy("source_path", "delivered_at", "team_id")
+                       .agg(F.count(F.when(F.col("is_goal"), 1)).alias("goals"))
+                       .withColumn("bucket", _bucket()))
+        _write_batch(per_version, versions_path, batch_id, ["bucket"])
+        current_scores(spark.read.parquet(versions_path)).write.mode("overwrite").parquet(
+            f"{scores_path}/batch_id={batch_id}")
+
+    run_to_completion(source.select("source_path", "delivered_at", "id", "team", "type", "shot"),
+                      handle, job.checkpoint)
+    return current_scores(spark.read.parquet(versions_path))
+
+
+def current_scores(file_versions: DataFrame) -> DataFrame:
+    """Score per (match, team) from the latest version of each file."""
+    latest = file_versions.groupBy("source_path").agg(F.max("delivered_at").alias("delivered_at"))
+    cur = file_versions.join(latest, ["source_path", "delivered_at"], "left_semi")
+    return (cur.groupBy(match_id_from_path(F.col("source_path")).alias("match_id"), "team_id")
+            .agg(F.sum("goals").alias("goals")))
+
+
+def stream_live_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live score per match and team while event files stream in."""
+    src = stream_source(spark, table_path(tables_dir, "match_event_rows"))
+    return live_scores(spark, src, StreamJob.fresh(spark, "live-score"))
+
+# ---------------------------------------------------------------- reference queries
+
+STREAM_DELIVERY_HOUR_COUNTS_SQL = r"""
+SELECT date_trunc('hour', delivered_at) AS window_start,
+       date_trunc('hour', delivered_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS n_rows, count(DISTINCT (source_path, delivered_at)) AS n_files
+FROM match_event_rows GROUP BY 1
+"""
+
+STREAM_EVENT_DEDUP_SQL = r"""
+SELECT source_path, id, min(delivered_at) AS first_delivered, arg_min("type".name, delivered_at) AS type_name
+FROM match_event_rows GROUP BY source_path, id
+"""
+
+STREAM_LIVE_SCORE_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT ON (e.source_path, e.id) e.*,
+         TRY_CAST(regexp_replace(regexp_extract(e.source_path, '[^/]*$'), '\.[^.]*$', '') AS BIGINT) AS match_id
+  FROM match_event_rows e
+  JOIN (SELECT source_path, max(delivered_at) AS latest FROM match_event_rows GROUP BY source_path) l
+    ON e.source_path = l.source_path AND e.delivered_at = l.latest
+)
+SELECT match_id, e.team.id AS team_id,
+       count(*) FILTER (WHERE coalesce(e.shot.outcome.name = 'Goal', false)
+                           OR coalesce(e."type".name = 'Own Goal For', false)) AS goals
+FROM r e WHERE e.team.id IS NOT NULL GROUP BY ALL
+"""
