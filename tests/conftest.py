@@ -3,13 +3,16 @@ and an order-insensitive comparison of result frames."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from frames import assert_same_rows, rows_of_duck, rows_of_spark
+
+__all__ = ["assert_same_rows", "rows_of_duck", "rows_of_spark", "data_dir", "duck_views"]
+
 TABLES = [
     "match_event_rows", "match_records", "competition_seasons",
     "repo_tree_snapshots", "source_objects", "synced_manifest",
@@ -57,60 +60,3 @@ def duck_small():
 @pytest.fixture(scope="session")
 def duck_odd():
     return duck_views("odd")
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return v
-    if hasattr(v, "tolist"):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "to_pydatetime"):
-        v = v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        v = v.replace(tzinfo=None)
-    return v
-
-
-def rows_of_spark(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def rows_of_duck(con, sql):
-    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
-
-
-def _sortable(x):
-    if isinstance(x, float):
-        return float(f"{x:.5g}")
-    if isinstance(x, tuple):
-        return tuple(_sortable(y) for y in x)
-    return x
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), _sortable(x) if x is not None else 0) for x in row)
-
-
-def _close(a, b):
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
-        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
-    return a == b
-
-
-def assert_same_rows(actual, expected, columns=None):
-    """Equal as multisets of rows (floats compared with a relative tolerance)."""
-    a = sorted(actual, key=_key)
-    e = sorted(expected, key=_key)
-    assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    for ra, re in zip(a, e):
-        assert _close(ra, re), f"row differs:\n  got      {ra}\n  expected {re}\n  columns  {columns}"

@@ -74,3 +74,24 @@ CASTS = {
 def lenient_cast(col: Column, target: str, source_type: T.DataType | None = None) -> Column:
     """Dispatch to the lenient cast for a target type name."""
     return CASTS[target](col, source_type)
+
+
+def lenient_cast_sql(expr: str, target: str, source_type: T.DataType | None = None) -> str:
+    """The same lenient casts as SQL text, for building wide projections in one call."""
+    if target == "int" or target == "bigint":
+        if isinstance(source_type, _INTEGRAL):
+            return f"try_cast({expr} AS {target.upper()})"
+        return f"try_cast(try_cast({expr} AS DECIMAL(38,18)) AS {target.upper()})"
+    if target == "float":
+        if isinstance(source_type, (T.FloatType, T.DoubleType) + _INTEGRAL):
+            return f"try_cast({expr} AS FLOAT)"
+        return f"try_cast(try_cast({expr} AS DOUBLE) AS FLOAT)"
+    if target == "boolean":
+        return expr if isinstance(source_type, T.BooleanType) else f"try_cast({expr} AS BOOLEAN)"
+    if target == "string":
+        return expr if isinstance(source_type, T.StringType) else f"CAST({expr} AS STRING)"
+    if target == "array<double>":
+        if isinstance(source_type, T.ArrayType) and isinstance(source_type.elementType, T.DoubleType):
+            return expr
+        return f"try_cast({expr} AS ARRAY<DOUBLE>)"
+    raise ValueError(f"no lenient cast to {target}")

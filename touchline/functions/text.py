@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("string")
-def _nfc(s: pd.Series) -> pd.Series:
+def _nfc_series(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
 def nfc(col: Column) -> Column:
     """Unicode NFC form (composed characters). Arrow-batched; the JVM has no built-in."""
-    return _nfc(col)
+    return pandas_udf(_nfc_series, "string")(col)
 
 
 def collapse_spaces(col: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.functions.casts import lenient_cast
+from touchline.functions.casts import lenient_cast, lenient_cast_sql
 
 
 @dataclass(frozen=True)
@@ -104,13 +104,36 @@ def field_column(df_schema: T.StructType, f: Field, aliases: dict[str, str] | No
     return col.alias(f.name)
 
 
+def _quoted(path: str) -> str:
+    return ".".join(f"`{p}`" for p in path.split("."))
+
+
+def field_sql(df_schema: T.StructType, f: Field, aliases: dict[str, str] | None = None) -> str:
+    """SQL text of :func:`field_column` (same resolution and casts)."""
+    found = []
+    for path in [f.path, *_alias_paths(f.path, aliases)]:
+        dtype = _resolve(df_schema, path)
+        if dtype is not None:
+            found.append(lenient_cast_sql(_quoted(path), f.type, dtype))
+    if not found:
+        expr = f"CAST(NULL AS {f.type.upper()})"
+    elif len(found) == 1:
+        expr = found[0]
+    else:
+        expr = f"coalesce({', '.join(found)})"
+    return f"{expr} AS `{f.name}`"
+
+
 def flatten(df: DataFrame, spec: list[Field], aliases: dict[str, str] | None = None,
             keep: list[str] | None = None) -> DataFrame:
     """Project a nested frame to the spec's flat columns, one row out per row in.
 
     A NULL parent struct gives NULL leaves and keeps the row. ``keep`` names
-    extra top-level columns carried after the spec's columns.
+    extra top-level columns carried after the spec's columns. The projection
+    is built as SQL text and sent in one call, so a wide spec costs one
+    round trip to the JVM rather than several per column.
     """
-    cols = [field_column(df.schema, f, aliases) for f in spec]
-    cols += [F.col(f"`{k}`") for k in (keep or [])]
-    return df.select(*cols)
+    schema = df.schema
+    exprs = [field_sql(schema, f, aliases) for f in spec]
+    exprs += [f"`{k}`" for k in (keep or [])]
+    return df.selectExpr(*exprs)

@@ -46,21 +46,61 @@ def with_match_id(df: DataFrame) -> DataFrame:
     return df.withColumn("match_id", match_id_from_path(F.col(FILE_KEY)))
 
 
-def raw_zone_events(events: DataFrame, dedupe: bool = True) -> DataFrame:
+KEYS = ("source_path", "delivered_at", "id")
+
+
+def prune_nested(df: DataFrame, paths: list[str]) -> DataFrame:
+    """Keep only the listed (dotted) leaf paths, rebuilding structs around them.
+
+    A query that reads ``pass.outcome`` gets a ``pass`` struct holding only
+    ``outcome``, so the scan reads that leaf alone and later shuffles carry
+    only what the query uses. Rebuilt structs are never NULL themselves: a
+    missing parent reads as a struct of NULL leaves, so queries test leaves.
+    """
+    tree: dict = {}
+    for path in [*KEYS, *paths]:
+        node = tree
+        parts = path.split(".")
+        for part in parts[:-1]:
+            nxt = node.setdefault(part, {})
+            if nxt is None:
+                break
+            node = nxt
+        else:
+            node[parts[-1]] = None
+
+    def build(prefix: str, node: dict):
+        return F.struct(*[
+            (F.col(prefix + name) if sub is None else build(prefix + name + ".", sub)).alias(name)
+            for name, sub in node.items()])
+
+    return df.select(*[
+        (F.col(f"`{name}`") if sub is None else build(f"`{name}`.", sub)).alias(name)
+        for name, sub in tree.items()])
+
+
+def raw_zone_events(events: DataFrame, dedupe: bool = True, paths: list[str] | None = None) -> DataFrame:
     """Event rows as the raw zone holds them, with ``match_id``.
 
     Latest version of each file only; with ``dedupe`` a row repeated inside
-    the file counts once.
+    the file counts once. With ``paths`` only those leaves are kept; since
+    repeated rows are exact copies, the dedupe is then a hash ``distinct``
+    over the narrow projection rather than a sort-based aggregate carrying
+    every payload struct.
     """
     latest = latest_file_versions(events)
-    if dedupe:
+    if paths is not None:
+        latest = prune_nested(latest, paths)
+        if dedupe:
+            latest = latest.distinct()
+    elif dedupe:
         latest = dedupe_file_rows(latest)
     return with_match_id(latest)
 
 
-def load_raw_events(spark, tables_dir: str, dedupe: bool = True) -> DataFrame:
-    """Raw-zone events from the ``match_event_rows`` delivery table."""
-    return raw_zone_events(read_table(spark, tables_dir, "match_event_rows"), dedupe=dedupe)
+def load_raw_events(spark, tables_dir: str, paths: list[str] | None = None, dedupe: bool = True) -> DataFrame:
+    """Raw-zone events from the ``match_event_rows`` delivery table (see :func:`raw_zone_events`)."""
+    return raw_zone_events(read_table(spark, tables_dir, "match_event_rows"), dedupe=dedupe, paths=paths)
 
 
 MATCH_ORDER = ("delivered_at", "last_updated", "source_path")

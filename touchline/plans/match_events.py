@@ -35,7 +35,7 @@ def summarise_team_matches(events: DataFrame) -> DataFrame:
 
 def team_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each team's events in each match: passes, completion, shots, goals, xG, fouls, cards."""
-    return summarise_team_matches(load_raw_events(spark, tables_dir))
+    return summarise_team_matches(load_raw_events(spark, tables_dir, ["type.name", "team.id", "pass.outcome", "shot.outcome.name", "shot.provider_xg", "foul_committed.card", "bad_behaviour.card"]))
 
 
 TEAM_MATCH_SUMMARY_SQL = "WITH " + RAW_EVENTS_CTE + rf"""
@@ -72,7 +72,7 @@ def summarise_player_matches(events: DataFrame) -> DataFrame:
 
 def player_match_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's events, passes, shots, goals, xG and assists in each match."""
-    return summarise_player_matches(load_raw_events(spark, tables_dir))
+    return summarise_player_matches(load_raw_events(spark, tables_dir, ["player.id", "team.id", "type.name", "pass.outcome", "shot.outcome.name", "shot.provider_xg", "pass.goal_assist"]))
 
 
 PLAYER_MATCH_STATS_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -114,7 +114,7 @@ def shots_table(events: DataFrame) -> DataFrame:
 
 def shot_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shot table: one row per shot."""
-    return shots_table(load_raw_events(spark, tables_dir))
+    return shots_table(load_raw_events(spark, tables_dir, ["type.name", "team.id", "player.id", "period", "minute", "second", "location", "shot.end_location", "shot.provider_xg", "shot.outcome.name", "shot.body_part.name", "shot.type.name", "shot.key_pass_id"]))
 
 
 SHOT_EVENTS_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -140,7 +140,7 @@ def summarise_shots_by_play_pattern(events: DataFrame) -> DataFrame:
 
 def shots_by_play_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shots, goals, xG and penalties per team and phase of play."""
-    return summarise_shots_by_play_pattern(load_raw_events(spark, tables_dir))
+    return summarise_shots_by_play_pattern(load_raw_events(spark, tables_dir, ["type.name", "team.id", "play_pattern.name", "shot.outcome.name", "shot.provider_xg", "shot.type.name"]))
 
 
 SHOTS_BY_PLAY_PATTERN_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -166,7 +166,7 @@ def calibrate_xg(events: DataFrame, bins: int = 10) -> DataFrame:
 
 def xg_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplied expected goals against actual goal rates in ten bins."""
-    return calibrate_xg(load_raw_events(spark, tables_dir))
+    return calibrate_xg(load_raw_events(spark, tables_dir, ["type.name", "shot.provider_xg", "shot.outcome.name"]))
 
 
 XG_CALIBRATION_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -194,7 +194,7 @@ def completed_pass_network(events: DataFrame) -> DataFrame:
 
 def pass_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed-pass counts and mean length per passer, recipient, team and match."""
-    return completed_pass_network(load_raw_events(spark, tables_dir))
+    return completed_pass_network(load_raw_events(spark, tables_dir, ["type.name", "pass.outcome", "player.id", "pass.recipient.id", "team.id", "pass.length"]))
 
 
 PASS_NETWORK_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -218,7 +218,7 @@ def pass_completion_under_pressure(events: DataFrame) -> DataFrame:
 
 def pressure_pass_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's pass completion under pressure and without it."""
-    return pass_completion_under_pressure(load_raw_events(spark, tables_dir))
+    return pass_completion_under_pressure(load_raw_events(spark, tables_dir, ["type.name", "player.id", "under_pressure", "pass.outcome"]))
 
 
 PRESSURE_PASS_COMPLETION_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -256,7 +256,7 @@ def summarise_possessions(events: DataFrame) -> DataFrame:
 
 def possession_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team, span, length, duration and shot ending of each possession."""
-    return summarise_possessions(load_raw_events(spark, tables_dir))
+    return summarise_possessions(load_raw_events(spark, tables_dir, ["possession", "possession_team.id", "period", "index", "duration", "type.name", "team.id"]))
 
 
 POSSESSION_SUMMARY_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -284,7 +284,7 @@ def substitutions(events: DataFrame) -> DataFrame:
 
 def substitution_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every substitution with its time, the players leaving and entering, and the reason."""
-    return substitutions(load_raw_events(spark, tables_dir))
+    return substitutions(load_raw_events(spark, tables_dir, ["type.name", "team.id", "period", "minute", "second", "player.id", "substitution.replacement.id", "substitution.outcome.name"]))
 
 
 SUBSTITUTION_TIMELINE_SQL = "WITH " + RAW_EVENTS_CTE + r"""

@@ -29,7 +29,7 @@ def pass_pagerank(events: DataFrame, damping: float = 0.85) -> DataFrame:
 
 def pass_network_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players ranked by PageRank in each team's completed-pass network per match."""
-    return pass_pagerank(load_raw_events(spark, tables_dir))
+    return pass_pagerank(load_raw_events(spark, tables_dir, ["type.name", "pass.outcome", "player.id", "pass.recipient.id", "team.id", "pass.length"]))
 
 # ---------------------------------------------------------------- expected threat
 
@@ -121,7 +121,7 @@ def threat_grid(events: DataFrame) -> DataFrame:
 
 def expected_threat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected threat of each zone of a twelve by eight pitch grid."""
-    return threat_grid(load_raw_events(spark, tables_dir))
+    return threat_grid(load_raw_events(spark, tables_dir, ["type.name", "location", "pass.end_location", "pass.outcome", "carry.end_location", "shot.outcome.name"]))
 
 # ---------------------------------------------------------------- Elo
 

@@ -42,7 +42,7 @@ def total_player_seasons(events: DataFrame, matches: DataFrame) -> DataFrame:
 
 def player_season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's matches, goals, expected goals and assists per competition season."""
-    return total_player_seasons(load_raw_events(spark, tables_dir),
+    return total_player_seasons(load_raw_events(spark, tables_dir, ["player.id", "shot.outcome.name", "shot.provider_xg", "pass.goal_assist"]),
                                 load_current_matches(spark, tables_dir))
 
 
@@ -108,7 +108,7 @@ def link_shot_assists(events: DataFrame) -> DataFrame:
 
 def shot_assist_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each shot linked to the pass that set it up, checked in both directions."""
-    return link_shot_assists(load_raw_events(spark, tables_dir))
+    return link_shot_assists(load_raw_events(spark, tables_dir, ["type.name", "shot.key_pass_id", "player.id", "shot.outcome.name", "pass.recipient.id", "pass.assisted_shot_id"]))
 
 
 SHOT_ASSIST_LINKS_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -132,7 +132,7 @@ def count_cards_by_interval(events: DataFrame) -> DataFrame:
 
 def cards_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards shown per fifteen-minute interval of play and card colour."""
-    return count_cards_by_interval(load_raw_events(spark, tables_dir))
+    return count_cards_by_interval(load_raw_events(spark, tables_dir, ["minute", "foul_committed.card", "bad_behaviour.card"]))
 
 
 CARDS_BY_INTERVAL_SQL = "WITH " + RAW_EVENTS_CTE + rf"""
@@ -154,7 +154,7 @@ def count_goal_timing(events: DataFrame) -> DataFrame:
 
 def goal_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Goals per period and fifteen-minute interval of play."""
-    return count_goal_timing(load_raw_events(spark, tables_dir))
+    return count_goal_timing(load_raw_events(spark, tables_dir, ["period", "minute", "type.name", "shot.outcome.name"]))
 
 
 GOAL_TIMING_SQL = "WITH " + RAW_EVENTS_CTE + rf"""
@@ -172,7 +172,7 @@ def catalogue_event_types(events: DataFrame) -> DataFrame:
 
 def event_type_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event types with their names, event counts and match counts."""
-    return catalogue_event_types(load_raw_events(spark, tables_dir))
+    return catalogue_event_types(load_raw_events(spark, tables_dir, ["type.id", "type.name"]))
 
 
 EVENT_TYPE_CATALOG_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -194,7 +194,7 @@ def count_zone_events(events: DataFrame, cell: float = 20.0, max_x: int = 5, max
 
 def zone_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each team's events of each type per zone of a six by four pitch grid."""
-    return count_zone_events(load_raw_events(spark, tables_dir))
+    return count_zone_events(load_raw_events(spark, tables_dir, ["location", "team.id", "type.name"]))
 
 
 ZONE_EVENT_COUNTS_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -232,7 +232,7 @@ def reconcile_scores(events: DataFrame, matches: DataFrame) -> DataFrame:
 
 def score_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches whose recorded score disagrees with the goals found in their events."""
-    return reconcile_scores(load_raw_events(spark, tables_dir), load_current_matches(spark, tables_dir))
+    return reconcile_scores(load_raw_events(spark, tables_dir, ["type.name", "shot.outcome.name", "team.id"]), load_current_matches(spark, tables_dir))
 
 
 SCORE_RECONCILIATION_SQL = "WITH " + RAW_EVENTS_CTE + "," + CURRENT_MATCHES_CTE + rf""",
@@ -261,7 +261,7 @@ def rate_referee_cards(events: DataFrame, matches: DataFrame) -> DataFrame:
 
 def referee_card_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches and cards per referee, from match records joined to event files."""
-    return rate_referee_cards(load_raw_events(spark, tables_dir), load_current_matches(spark, tables_dir))
+    return rate_referee_cards(load_raw_events(spark, tables_dir, ["foul_committed.card", "bad_behaviour.card"]), load_current_matches(spark, tables_dir))
 
 
 REFEREE_CARD_RATES_SQL = "WITH " + RAW_EVENTS_CTE + "," + CURRENT_MATCHES_CTE + rf""",
@@ -294,7 +294,7 @@ def competition_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     from touchline.session import read_table
 
     return cover_competitions(read_table(spark, tables_dir, "competition_seasons"),
-                              load_raw_events(spark, tables_dir),
+                              load_raw_events(spark, tables_dir, []),
                               load_current_matches(spark, tables_dir))
 
 

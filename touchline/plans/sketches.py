@@ -28,7 +28,7 @@ def distinct_players_per_competition(events: DataFrame, matches: DataFrame, rsd:
 
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct players per competition."""
-    return distinct_players_per_competition(load_raw_events(spark, tables_dir),
+    return distinct_players_per_competition(load_raw_events(spark, tables_dir, ["player.id"]),
                                             load_current_matches(spark, tables_dir))
 
 
@@ -48,7 +48,7 @@ def pass_length_percentiles(events: DataFrame, accuracy: int = 1000) -> DataFram
 
 def pass_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated 10th, 50th and 90th percentile of pass length for every team."""
-    return pass_length_percentiles(load_raw_events(spark, tables_dir))
+    return pass_length_percentiles(load_raw_events(spark, tables_dir, ["type.name", "pass.length", "team.id"]))
 
 
 def _local_heavy(batches: Iterator[pd.DataFrame], keep: int) -> Iterator[pd.DataFrame]:
@@ -108,4 +108,4 @@ def top_players_by_touches(events: DataFrame, k: int = 20) -> DataFrame:
 
 def approx_top_players_by_touches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty players with the most events, found from per-partition summaries."""
-    return top_players_by_touches(load_raw_events(spark, tables_dir))
+    return top_players_by_touches(load_raw_events(spark, tables_dir, ["player.id"]))
