@@ -72,7 +72,8 @@ def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    # An explicit schema also reads a table whose batches so far wrote no rows.
+    return spark.read.schema(schema).parquet(path)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: list[str] | None = None) -> None:
@@ -108,21 +109,23 @@ def count_delivery_hours(spark: SparkSession, source: DataFrame, job: StreamJob)
     """
     partials = f"{job.state}/partials"
     complete = f"{job.state}/complete"
+    partial_schema = "window_start timestamp_ntz, source_path string, delivered_at timestamp_ntz, n_rows bigint, batch_id int"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = (batch.groupBy(F.date_trunc("hour", F.col("delivered_at")).alias("window_start"),
                               "source_path", "delivered_at")
                 .agg(F.count(F.lit(1)).alias("n_rows")))
         _write_batch(part, partials, batch_id)
-        totals = _hour_totals(spark.read.parquet(partials))
-        horizon = spark.read.parquet(partials).agg(F.max("delivered_at")).first()[0]
+        written = _existing(spark, partials, partial_schema)
+        totals = _hour_totals(written)
+        horizon = written.agg(F.max("delivered_at")).first()[0]
         done = _existing(spark, complete, "window_start timestamp_ntz, batch_id int")
         fresh = (totals.where(F.col("window_end") <= F.lit(horizon))
                  .join(done.select("window_start"), "window_start", "left_anti"))
         _write_batch(fresh, complete, batch_id)
 
     run_to_completion(source.select("source_path", "delivered_at"), handle, job.checkpoint)
-    return _hour_totals(spark.read.parquet(partials))
+    return _hour_totals(_existing(spark, partials, partial_schema))
 
 
 def _hour_totals(partials: DataFrame) -> DataFrame:
@@ -141,6 +144,10 @@ def stream_delivery_hour_counts(spark: SparkSession, tables_dir: str) -> DataFra
 # ---------------------------------------------------------------- first sighting of events
 
 
+SEEN_SCHEMA = ("source_path string, id string, first_delivered timestamp_ntz, type_name string, "
+               "bucket int, batch_id int")
+
+
 def dedupe_event_stream(spark: SparkSession, source: DataFrame, job: StreamJob) -> DataFrame:
     """Pass on each (file, event id) only the first time it is seen.
 
@@ -158,15 +165,13 @@ def dedupe_event_stream(spark: SparkSession, source: DataFrame, job: StreamJob)
                                F.col("delivered_at")).alias("f"))
                  .select("source_path", "id", "f.first_delivered", "f.type_name")
                  .withColumn("bucket", _bucket()))
-        seen = _existing(spark, seen_path,
-                         "source_path string, id string, first_delivered timestamp_ntz, type_name string, "
-                         "bucket int, batch_id int")
+        seen = _existing(spark, seen_path, SEEN_SCHEMA)
         earlier = seen.where(F.col("batch_id") < batch_id).select("bucket", "source_path", "id")
         new = first.join(earlier, ["bucket", "source_path", "id"], "left_anti")
         _write_batch(new, seen_path, batch_id, ["bucket"])
 
     run_to_completion(source.select("source_path", "id", "delivered_at", "type"), handle, job.checkpoint)
-    return spark.read.parquet(seen_path).select("source_path", "id", "first_delivered", "type_name")
+    return _existing(spark, seen_path, SEEN_SCHEMA).select("source_path", "id", "first_delivered", "type_name")
 
 
 def stream_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,6 +182,10 @@ def stream_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- live score
 
 
+VERSION_SCHEMA = ("source_path string, delivered_at timestamp_ntz, team_id bigint, goals bigint, "
+                  "bucket int, batch_id int")
+
+
 def live_scores(spark: SparkSession, source: DataFrame, job: StreamJob) -> DataFrame:
     """Goals per match and team, where a new delivery of a file replaces the earlier one.
 
@@ -197,12 +206,12 @@ def live_scores(spark: SparkSession, source: DataFrame, job: StreamJob) -> DataF
                        .agg(F.count(F.when(F.col("is_goal"), 1)).alias("goals"))
                        .withColumn("bucket", _bucket()))
         _write_batch(per_version, versions_path, batch_id, ["bucket"])
-        current_scores(spark.read.parquet(versions_path)).write.mode("overwrite").parquet(
+        current_scores(_existing(spark, versions_path, VERSION_SCHEMA)).write.mode("overwrite").parquet(
             f"{scores_path}/batch_id={batch_id}")
 
     run_to_completion(source.select("source_path", "delivered_at", "id", "team", "type", "shot"),
                       handle, job.checkpoint)
-    return current_scores(spark.read.parquet(versions_path))
+    return current_scores(_existing(spark, versions_path, VERSION_SCHEMA))
 
 
 def current_scores(file_versions: DataFrame) -> DataFrame:
