@@ -73,7 +73,7 @@ def changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changed_against(select_json_files(commit_listing(snapshots)), manifest)
 
 
-_SELECTED_SQL = r"""
+SELECTED_FILES_SQL = r"""
 latest AS (SELECT arg_max(commit_sha, committed_at) AS commit_sha FROM repo_tree_snapshots),
 selected AS (
   SELECT path, sha FROM repo_tree_snapshots
@@ -81,7 +81,7 @@ selected AS (
     AND "type" = 'blob' AND starts_with(path, 'data') AND ends_with(path, '.json')
 )"""
 
-CHANGED_FILES_SQL = "WITH " + _SELECTED_SQL + r"""
+CHANGED_FILES_SQL = "WITH " + SELECTED_FILES_SQL + r"""
 SELECT s.path, s.sha FROM selected s
 WHERE NOT EXISTS (SELECT 1 FROM synced_manifest m WHERE m.path = s.path AND m.sha = s.sha)
 """
@@ -92,7 +92,7 @@ def changed_file_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changed_files(spark, tables_dir).agg(F.count(F.lit(1)).alias("n_changed"))
 
 
-CHANGED_FILE_COUNT_SQL = "WITH " + _SELECTED_SQL + r"""
+CHANGED_FILE_COUNT_SQL = "WITH " + SELECTED_FILES_SQL + r"""
 SELECT count(*) AS n_changed FROM selected s
 WHERE NOT EXISTS (SELECT 1 FROM synced_manifest m WHERE m.path = s.path AND m.sha = s.sha)
 """
@@ -104,7 +104,7 @@ def manifest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return next_manifest_snapshot(select_json_files(commit_listing(snapshots)))
 
 
-MANIFEST_SNAPSHOT_SQL = "WITH " + _SELECTED_SQL + "\nSELECT path, sha FROM selected\n"
+MANIFEST_SNAPSHOT_SQL = "WITH " + SELECTED_FILES_SQL + "\nSELECT path, sha FROM selected\n"
 
 
 def classify_drift(selected: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def manifest_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify_drift(select_json_files(commit_listing(snapshots)), manifest)
 
 
-MANIFEST_DRIFT_SQL = "WITH " + _SELECTED_SQL + r"""
+MANIFEST_DRIFT_SQL = "WITH " + SELECTED_FILES_SQL + r"""
 SELECT coalesce(s.path, m.path) AS path,
        CASE WHEN m.sha IS NULL THEN 'new' WHEN s.sha IS NULL THEN 'deleted'
             WHEN s.sha = m.sha THEN 'unchanged' ELSE 'changed' END AS status,
