@@ -214,12 +214,12 @@ MATCH_PROJECTION_SQL = r"""
   TRY_CAST(stadium.id AS INTEGER) AS stadium_id, stadium.name AS stadium_name,
   TRY_CAST(stadium.country.id AS INTEGER) AS stadium_country_id, stadium.country.name AS stadium_country_name"""
 
-RAW_ZONE_MATCHES_SQL = r"""
+LATEST_MATCH_FILES_SQL = r"""
   (SELECT m.* FROM match_records m
    JOIN (SELECT source_path, max(delivered_at) AS latest FROM match_records GROUP BY source_path) l
      ON m.source_path = l.source_path AND m.delivered_at = l.latest)"""
 
-PREVIEW_SQL = "SELECT " + MATCH_PROJECTION_SQL + " FROM " + RAW_ZONE_MATCHES_SQL + r"""
+PREVIEW_SQL = "SELECT " + MATCH_PROJECTION_SQL + " FROM " + LATEST_MATCH_FILES_SQL + r"""
 ORDER BY match_id, season_id, competition_id LIMIT 20
 """
 

@@ -146,7 +146,7 @@ SELECT match_id, delivered_at, match_date || ' ' || kick_off AS date_time_text,
 FROM match_records
 """
 
-FLATTEN_MATCHES_SQL = "SELECT " + etl.MATCH_PROJECTION_SQL + " FROM " + etl.RAW_ZONE_MATCHES_SQL
+FLATTEN_MATCHES_SQL = "SELECT " + etl.MATCH_PROJECTION_SQL + " FROM " + etl.LATEST_MATCH_FILES_SQL
 
 DERIVE_AND_DROP_SQL = "SELECT * EXCLUDE (match_date, kick_off), " + r"""
        coalesce(try_strptime(match_date || ' ' || kick_off, '%Y-%m-%d %H:%M:%S.%g'),
