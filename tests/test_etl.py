@@ -138,3 +138,23 @@ def test_schema_inference_is_union_of_files(spark, scratch):
     leaves = dict(infer_leaf_schema(spark, f"{scratch}/inf").collect())
     assert leaves == {"id": "string", "location": "array<double>", "pass.length": "double",
                       "pass.recipient.name": "string"}
+
+
+def _physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_etl_plans_have_no_shuffle_and_no_python(spark, scratch):
+    from touchline.operators.event_spec import EVENT_PATH_ALIASES, EVENT_SPEC
+    from touchline.operators.flatten import read_schema
+    from touchline.operators.match_spec import MATCH_SPEC
+
+    _write(f"{scratch}/events/1001.json", GOLDEN_EVENTS)
+    _write(f"{scratch}/matches/1/20.json", GOLDEN_MATCHES)
+    events = etl.flatten_events(read_json_documents(
+        spark, f"{scratch}/events", read_schema(EVENT_SPEC, aliases=EVENT_PATH_ALIASES)))
+    matches = etl.flat_matches(read_json_documents(spark, f"{scratch}/matches/*/*", read_schema(MATCH_SPEC)))
+    for df in (events, matches):
+        plan = _physical_plan(df)
+        assert "Exchange" not in plan
+        assert "EvalPython" not in plan and "PythonUDF" not in plan

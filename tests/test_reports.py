@@ -131,3 +131,54 @@ def test_version_diff_by_brute_force(spark, scale):
     assert {k: v for k, v in got.items() if v != "changed"} == {k: v for k, v in expect.items() if v != "changed"}
     # Flat columns round floats to 32 bits, so a raw change below that precision is not a change there.
     assert set(k for k, v in got.items() if v == "changed") <= set(k for k, v in expect.items() if v == "changed")
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_expected_threat_by_brute_force(spark, scale):
+    con = duck_views(scale)
+    ev = _raw(con, "e.\"type\".name AS t, e.location AS loc, e.pass.end_location AS pend, "
+                   "e.pass.outcome IS NULL AS done, e.carry.end_location AS cend, "
+                   "coalesce(e.shot.outcome.name = 'Goal', false) AS goal")
+
+    def arr(v):
+        return list(v) if isinstance(v, (list, tuple, np.ndarray)) else None
+
+    def zone(p):
+        if p is None or len(p) < 2 or not (0 <= p[0] <= 120 and 0 <= p[1] <= 80):
+            return None
+        return min(int(p[0] // 10), 11), min(int(p[1] // 10), 7)
+
+    shots = np.zeros((12, 8))
+    goals = np.zeros((12, 8))
+    moves = np.zeros((12, 8))
+    trans = np.zeros((12, 8, 12, 8))
+    for r in ev.itertuples():
+        z = zone(arr(r.loc))
+        if z is None:
+            continue
+        if r.t == "Shot":
+            shots[z] += 1
+            goals[z] += r.goal
+        end = None
+        if r.t == "Pass" and r.done:
+            end = zone(arr(r.pend))
+        elif r.t == "Carry":
+            end = zone(arr(r.cend))
+        if end is not None:
+            moves[z] += 1
+            trans[z][end] += 1
+    tot = shots + moves
+    s = np.divide(shots, tot, out=np.zeros_like(tot), where=tot > 0)
+    m = np.divide(moves, tot, out=np.zeros_like(tot), where=tot > 0)
+    g = np.divide(goals, shots, out=np.zeros_like(shots), where=shots > 0)
+    t = np.divide(trans, moves[:, :, None, None], out=np.zeros_like(trans), where=moves[:, :, None, None] > 0)
+    xt = np.zeros((12, 8))
+    while True:
+        nxt = s * g + m * np.einsum("abcd,cd->ab", t, xt)
+        if np.max(np.abs(nxt - xt)) <= 1e-12:
+            xt = nxt
+            break
+        xt = nxt
+    got = {(r["zone_x"], r["zone_y"]): r["xt"] for r in networks.expected_threat_grid(spark, data_dir(scale)).collect()}
+    for (x, y), v in got.items():
+        assert abs(v - xt[x, y]) < 1e-9

@@ -91,6 +91,23 @@ def events_by_season_partition(spark: SparkSession, tables_dir: str, target: str
             .select(F.col("competition_id").cast("bigint"), F.col("season_id").cast("bigint"), "n_rows"))
 
 
+EVENTS_BY_SEASON_PARTITION_SQL = r"""
+WITH r AS (
+  SELECT e.source_path,
+         TRY_CAST(regexp_replace(regexp_extract(e.source_path, '[^/]*$'), '\.[^.]*$', '') AS BIGINT) AS match_id
+  FROM match_event_rows e
+  JOIN (SELECT source_path, max(delivered_at) AS latest FROM match_event_rows GROUP BY source_path) l
+    ON e.source_path = l.source_path AND e.delivered_at = l.latest
+), cur AS (
+  SELECT * FROM match_records
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY delivered_at DESC, last_updated DESC, source_path DESC) = 1
+)
+SELECT cur.competition.competition_id AS competition_id, cur.season.season_id AS season_id, count(*) AS n_rows
+FROM r LEFT JOIN cur ON cur.match_id = r.match_id
+GROUP BY ALL
+"""
+
+
 # Validation rules, checked in this order; the first failing rule names the row.
 _TIMESTAMP_SHAPE = r"^\d{2}:\d{2}:\d{2}\.\d{3}$"
 
