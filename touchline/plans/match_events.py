@@ -33,9 +33,16 @@ def summarise_team_matches(events: DataFrame) -> DataFrame:
                  ev.count_if(ev.is_card()).alias("cards")))
 
 
+# Event fields the report reads.
+TEAM_MATCH_SUMMARY_FIELDS = [
+    "type.name", "team.id", "pass.outcome", "shot.outcome.name", "shot.provider_xg",
+    "foul_committed.card", "bad_behaviour.card",
+]
+
+
 def team_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each team's events in each match: passes, completion, shots, goals, xG, fouls, cards."""
-    return summarise_team_matches(load_raw_events(spark, tables_dir, ["type.name", "team.id", "pass.outcome", "shot.outcome.name", "shot.provider_xg", "foul_committed.card", "bad_behaviour.card"]))
+    return summarise_team_matches(load_raw_events(spark, tables_dir, TEAM_MATCH_SUMMARY_FIELDS))
 
 
 TEAM_MATCH_SUMMARY_SQL = "WITH " + RAW_EVENTS_CTE + rf"""
@@ -70,9 +77,16 @@ def summarise_player_matches(events: DataFrame) -> DataFrame:
                  .alias("assists")))
 
 
+# Event fields the report reads.
+PLAYER_MATCH_STATS_FIELDS = [
+    "player.id", "team.id", "type.name", "pass.outcome", "shot.outcome.name", "shot.provider_xg",
+    "pass.goal_assist",
+]
+
+
 def player_match_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's events, passes, shots, goals, xG and assists in each match."""
-    return summarise_player_matches(load_raw_events(spark, tables_dir, ["player.id", "team.id", "type.name", "pass.outcome", "shot.outcome.name", "shot.provider_xg", "pass.goal_assist"]))
+    return summarise_player_matches(load_raw_events(spark, tables_dir, PLAYER_MATCH_STATS_FIELDS))
 
 
 PLAYER_MATCH_STATS_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -112,9 +126,17 @@ def shots_table(events: DataFrame) -> DataFrame:
                     F.col("shot.key_pass_id").cast("string").alias("key_pass_id")))
 
 
+# Event fields the report reads.
+SHOT_EVENTS_FIELDS = [
+    "type.name", "team.id", "player.id", "period", "minute", "second", "location",
+    "shot.end_location", "shot.provider_xg", "shot.outcome.name", "shot.body_part.name",
+    "shot.type.name", "shot.key_pass_id",
+]
+
+
 def shot_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shot table: one row per shot."""
-    return shots_table(load_raw_events(spark, tables_dir, ["type.name", "team.id", "player.id", "period", "minute", "second", "location", "shot.end_location", "shot.provider_xg", "shot.outcome.name", "shot.body_part.name", "shot.type.name", "shot.key_pass_id"]))
+    return shots_table(load_raw_events(spark, tables_dir, SHOT_EVENTS_FIELDS))
 
 
 SHOT_EVENTS_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -138,9 +160,16 @@ def summarise_shots_by_play_pattern(events: DataFrame) -> DataFrame:
                  ev.count_if(F.col("shot.type.name") == "Penalty").alias("penalties")))
 
 
+# Event fields the report reads.
+SHOTS_BY_PLAY_PATTERN_FIELDS = [
+    "type.name", "team.id", "play_pattern.name", "shot.outcome.name", "shot.provider_xg",
+    "shot.type.name",
+]
+
+
 def shots_by_play_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shots, goals, xG and penalties per team and phase of play."""
-    return summarise_shots_by_play_pattern(load_raw_events(spark, tables_dir, ["type.name", "team.id", "play_pattern.name", "shot.outcome.name", "shot.provider_xg", "shot.type.name"]))
+    return summarise_shots_by_play_pattern(load_raw_events(spark, tables_dir, SHOTS_BY_PLAY_PATTERN_FIELDS))
 
 
 SHOTS_BY_PLAY_PATTERN_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -164,9 +193,15 @@ def calibrate_xg(events: DataFrame, bins: int = 10) -> DataFrame:
             .withColumn("goal_rate", F.col("goals") / F.col("shots")))
 
 
+# Event fields the report reads.
+XG_CALIBRATION_FIELDS = [
+    "type.name", "shot.provider_xg", "shot.outcome.name",
+]
+
+
 def xg_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplied expected goals against actual goal rates in ten bins."""
-    return calibrate_xg(load_raw_events(spark, tables_dir, ["type.name", "shot.provider_xg", "shot.outcome.name"]))
+    return calibrate_xg(load_raw_events(spark, tables_dir, XG_CALIBRATION_FIELDS))
 
 
 XG_CALIBRATION_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -192,9 +227,15 @@ def completed_pass_network(events: DataFrame) -> DataFrame:
                  F.avg(F.col("pass.length")).alias("mean_length")))
 
 
+# Event fields the report reads.
+PASS_NETWORK_FIELDS = [
+    "type.name", "pass.outcome", "player.id", "pass.recipient.id", "team.id", "pass.length",
+]
+
+
 def pass_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed-pass counts and mean length per passer, recipient, team and match."""
-    return completed_pass_network(load_raw_events(spark, tables_dir, ["type.name", "pass.outcome", "player.id", "pass.recipient.id", "team.id", "pass.length"]))
+    return completed_pass_network(load_raw_events(spark, tables_dir, PASS_NETWORK_FIELDS))
 
 
 PASS_NETWORK_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -216,9 +257,15 @@ def pass_completion_under_pressure(events: DataFrame) -> DataFrame:
             .withColumn("completion", F.col("completed") / F.col("passes")))
 
 
+# Event fields the report reads.
+PRESSURE_PASS_COMPLETION_FIELDS = [
+    "type.name", "player.id", "under_pressure", "pass.outcome",
+]
+
+
 def pressure_pass_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's pass completion under pressure and without it."""
-    return pass_completion_under_pressure(load_raw_events(spark, tables_dir, ["type.name", "player.id", "under_pressure", "pass.outcome"]))
+    return pass_completion_under_pressure(load_raw_events(spark, tables_dir, PRESSURE_PASS_COMPLETION_FIELDS))
 
 
 PRESSURE_PASS_COMPLETION_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -254,9 +301,15 @@ def summarise_possessions(events: DataFrame) -> DataFrame:
         F.coalesce(F.array_contains(F.col("shot_teams"), team), F.lit(False)).alias("ended_in_shot"))
 
 
+# Event fields the report reads.
+POSSESSION_SUMMARY_FIELDS = [
+    "possession", "possession_team.id", "period", "index", "duration", "type.name", "team.id",
+]
+
+
 def possession_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team, span, length, duration and shot ending of each possession."""
-    return summarise_possessions(load_raw_events(spark, tables_dir, ["possession", "possession_team.id", "period", "index", "duration", "type.name", "team.id"]))
+    return summarise_possessions(load_raw_events(spark, tables_dir, POSSESSION_SUMMARY_FIELDS))
 
 
 POSSESSION_SUMMARY_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -282,9 +335,16 @@ def substitutions(events: DataFrame) -> DataFrame:
                     F.col("substitution.outcome.name").alias("reason")))
 
 
+# Event fields the report reads.
+SUBSTITUTION_TIMELINE_FIELDS = [
+    "type.name", "team.id", "period", "minute", "second", "player.id",
+    "substitution.replacement.id", "substitution.outcome.name",
+]
+
+
 def substitution_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every substitution with its time, the players leaving and entering, and the reason."""
-    return substitutions(load_raw_events(spark, tables_dir, ["type.name", "team.id", "period", "minute", "second", "player.id", "substitution.replacement.id", "substitution.outcome.name"]))
+    return substitutions(load_raw_events(spark, tables_dir, SUBSTITUTION_TIMELINE_FIELDS))
 
 
 SUBSTITUTION_TIMELINE_SQL = "WITH " + RAW_EVENTS_CTE + r"""

@@ -109,10 +109,17 @@ SHOT_NUMERIC = ["x", "y", "distance", "goal_angle", "log_distance", "first_time"
 SHOT_CATEGORICAL = ["body_part", "technique", "shot_type", "play_pattern"]
 
 
+# Event fields the report reads.
+SHOT_GOAL_MODEL_FIELDS = [
+    "type.name", "location", "shot.outcome.name", "shot.body_part.name", "shot.technique.name",
+    "shot.type.name", "play_pattern.name", "shot.first_time", "under_pressure",
+]
+
+
 def shot_goal_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Goal probability of each held-out shot from a model trained on the other matches."""
     model_path = model_path or new_work_dir(spark, "shot-model") + "/model"
-    feats = shot_features(load_raw_events(spark, tables_dir, ["type.name", "location", "shot.outcome.name", "shot.body_part.name", "shot.technique.name", "shot.type.name", "play_pattern.name", "shot.first_time", "under_pressure"]))
+    feats = shot_features(load_raw_events(spark, tables_dir, SHOT_GOAL_MODEL_FIELDS))
     return fit_and_score(feats, SHOT_NUMERIC, SHOT_CATEGORICAL, "p_goal", model_path)
 
 
@@ -120,10 +127,18 @@ PASS_NUMERIC = ["x", "y", "end_x", "end_y", "dx", "dy", "length", "angle", "unde
 PASS_CATEGORICAL = ["height", "body_part", "pass_type", "play_pattern"]
 
 
+# Event fields the report reads.
+PASS_COMPLETION_MODEL_FIELDS = [
+    "type.name", "location", "pass.end_location", "pass.outcome", "pass.length", "pass.angle",
+    "pass.height.name", "pass.body_part.name", "pass.type.name", "play_pattern.name",
+    "under_pressure",
+]
+
+
 def pass_completion_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Completion probability of each held-out pass from a model trained on the other matches."""
     model_path = model_path or new_work_dir(spark, "pass-model") + "/model"
-    feats = pass_features(load_raw_events(spark, tables_dir, ["type.name", "location", "pass.end_location", "pass.outcome", "pass.length", "pass.angle", "pass.height.name", "pass.body_part.name", "pass.type.name", "play_pattern.name", "under_pressure"]))
+    feats = pass_features(load_raw_events(spark, tables_dir, PASS_COMPLETION_MODEL_FIELDS))
     return fit_and_score(feats, PASS_NUMERIC, PASS_CATEGORICAL, "p_complete", model_path)
 
 
@@ -188,7 +203,13 @@ def cluster_roles(profiles: DataFrame, k: int = 6, seed: int = 7, model_path: st
                         for i, a in enumerate(ROLE_ACTIONS)])
 
 
+# Event fields the report reads.
+PLAYER_ROLE_CLUSTERS_FIELDS = [
+    "player.id", "minute", "second", "type.name", "location",
+]
+
+
 def player_role_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players grouped into playing roles from their per-90-minute action profiles."""
     path = new_work_dir(spark, "roles") + "/model"
-    return cluster_roles(player_profiles(load_raw_events(spark, tables_dir, ["player.id", "minute", "second", "type.name", "location"])), model_path=path)
+    return cluster_roles(player_profiles(load_raw_events(spark, tables_dir, PLAYER_ROLE_CLUSTERS_FIELDS)), model_path=path)

@@ -27,9 +27,15 @@ def pass_pagerank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     return pagerank_groups(edges, ["match_id", "team_id"], "passer_id", "recipient_id", "passes", damping)
 
 
+# Event fields the report reads.
+PASS_NETWORK_PAGERANK_FIELDS = [
+    "type.name", "pass.outcome", "player.id", "pass.recipient.id", "team.id", "pass.length",
+]
+
+
 def pass_network_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players ranked by PageRank in each team's completed-pass network per match."""
-    return pass_pagerank(load_raw_events(spark, tables_dir, ["type.name", "pass.outcome", "player.id", "pass.recipient.id", "team.id", "pass.length"]))
+    return pass_pagerank(load_raw_events(spark, tables_dir, PASS_NETWORK_PAGERANK_FIELDS))
 
 # ---------------------------------------------------------------- expected threat
 
@@ -119,9 +125,16 @@ def threat_grid(events: DataFrame) -> DataFrame:
             .applyInPandas(solve, "zone_x int, zone_y int, xt double"))
 
 
+# Event fields the report reads.
+EXPECTED_THREAT_GRID_FIELDS = [
+    "type.name", "location", "pass.end_location", "pass.outcome", "carry.end_location",
+    "shot.outcome.name",
+]
+
+
 def expected_threat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected threat of each zone of a twelve by eight pitch grid."""
-    return threat_grid(load_raw_events(spark, tables_dir, ["type.name", "location", "pass.end_location", "pass.outcome", "carry.end_location", "shot.outcome.name"]))
+    return threat_grid(load_raw_events(spark, tables_dir, EXPECTED_THREAT_GRID_FIELDS))
 
 # ---------------------------------------------------------------- Elo
 

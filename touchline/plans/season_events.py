@@ -40,9 +40,15 @@ def total_player_seasons(events: DataFrame, matches: DataFrame) -> DataFrame:
                  ev.count_if(F.coalesce(F.col("pass.goal_assist"), F.lit(False))).alias("assists")))
 
 
+# Event fields the report reads.
+PLAYER_SEASON_TOTALS_FIELDS = [
+    "player.id", "shot.outcome.name", "shot.provider_xg", "pass.goal_assist",
+]
+
+
 def player_season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's matches, goals, expected goals and assists per competition season."""
-    return total_player_seasons(load_raw_events(spark, tables_dir, ["player.id", "shot.outcome.name", "shot.provider_xg", "pass.goal_assist"]),
+    return total_player_seasons(load_raw_events(spark, tables_dir, PLAYER_SEASON_TOTALS_FIELDS),
                                 load_current_matches(spark, tables_dir))
 
 
@@ -71,6 +77,13 @@ def rank_top_scorers(totals: DataFrame, top: int = 10) -> DataFrame:
             .where(F.col("rank") <= top))
 
 
+# Event fields the report reads.
+TOP_SCORERS_FIELDS = [
+    "type.name", "shot.key_pass_id", "player.id", "shot.outcome.name", "pass.recipient.id",
+    "pass.assisted_shot_id",
+]
+
+
 def top_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best goal scorers of each competition season, ties kept."""
     return rank_top_scorers(player_season_totals(spark, tables_dir))
@@ -108,7 +121,7 @@ def link_shot_assists(events: DataFrame) -> DataFrame:
 
 def shot_assist_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each shot linked to the pass that set it up, checked in both directions."""
-    return link_shot_assists(load_raw_events(spark, tables_dir, ["type.name", "shot.key_pass_id", "player.id", "shot.outcome.name", "pass.recipient.id", "pass.assisted_shot_id"]))
+    return link_shot_assists(load_raw_events(spark, tables_dir, TOP_SCORERS_FIELDS))
 
 
 SHOT_ASSIST_LINKS_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -130,9 +143,15 @@ def count_cards_by_interval(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+# Event fields the report reads.
+CARDS_BY_INTERVAL_FIELDS = [
+    "minute", "foul_committed.card", "bad_behaviour.card",
+]
+
+
 def cards_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards shown per fifteen-minute interval of play and card colour."""
-    return count_cards_by_interval(load_raw_events(spark, tables_dir, ["minute", "foul_committed.card", "bad_behaviour.card"]))
+    return count_cards_by_interval(load_raw_events(spark, tables_dir, CARDS_BY_INTERVAL_FIELDS))
 
 
 CARDS_BY_INTERVAL_SQL = "WITH " + RAW_EVENTS_CTE + rf"""
@@ -152,9 +171,15 @@ def count_goal_timing(events: DataFrame) -> DataFrame:
                  ev.count_if(ev.is_own_goal_for()).alias("own_goals")))
 
 
+# Event fields the report reads.
+GOAL_TIMING_FIELDS = [
+    "period", "minute", "type.name", "shot.outcome.name",
+]
+
+
 def goal_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Goals per period and fifteen-minute interval of play."""
-    return count_goal_timing(load_raw_events(spark, tables_dir, ["period", "minute", "type.name", "shot.outcome.name"]))
+    return count_goal_timing(load_raw_events(spark, tables_dir, GOAL_TIMING_FIELDS))
 
 
 GOAL_TIMING_SQL = "WITH " + RAW_EVENTS_CTE + rf"""
@@ -170,9 +195,15 @@ def catalogue_event_types(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_events"), F.countDistinct("match_id").alias("n_matches")))
 
 
+# Event fields the report reads.
+EVENT_TYPE_CATALOG_FIELDS = [
+    "type.id", "type.name",
+]
+
+
 def event_type_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event types with their names, event counts and match counts."""
-    return catalogue_event_types(load_raw_events(spark, tables_dir, ["type.id", "type.name"]))
+    return catalogue_event_types(load_raw_events(spark, tables_dir, EVENT_TYPE_CATALOG_FIELDS))
 
 
 EVENT_TYPE_CATALOG_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -192,9 +223,15 @@ def count_zone_events(events: DataFrame, cell: float = 20.0, max_x: int = 5, max
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+# Event fields the report reads.
+ZONE_EVENT_COUNTS_FIELDS = [
+    "location", "team.id", "type.name",
+]
+
+
 def zone_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each team's events of each type per zone of a six by four pitch grid."""
-    return count_zone_events(load_raw_events(spark, tables_dir, ["location", "team.id", "type.name"]))
+    return count_zone_events(load_raw_events(spark, tables_dir, ZONE_EVENT_COUNTS_FIELDS))
 
 
 ZONE_EVENT_COUNTS_SQL = "WITH " + RAW_EVENTS_CTE + r"""
@@ -230,9 +267,15 @@ def reconcile_scores(events: DataFrame, matches: DataFrame) -> DataFrame:
                      | (F.col("event_away_goals") != F.col("away_score")))
 
 
+# Event fields the report reads.
+SCORE_RECONCILIATION_FIELDS = [
+    "type.name", "shot.outcome.name", "team.id",
+]
+
+
 def score_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches whose recorded score disagrees with the goals found in their events."""
-    return reconcile_scores(load_raw_events(spark, tables_dir, ["type.name", "shot.outcome.name", "team.id"]), load_current_matches(spark, tables_dir))
+    return reconcile_scores(load_raw_events(spark, tables_dir, SCORE_RECONCILIATION_FIELDS), load_current_matches(spark, tables_dir))
 
 
 SCORE_RECONCILIATION_SQL = "WITH " + RAW_EVENTS_CTE + "," + CURRENT_MATCHES_CTE + rf""",
@@ -259,9 +302,15 @@ def rate_referee_cards(events: DataFrame, matches: DataFrame) -> DataFrame:
             .withColumn("cards_per_match", F.col("cards") / F.col("matches")))
 
 
+# Event fields the report reads.
+REFEREE_CARD_RATES_FIELDS = [
+    "foul_committed.card", "bad_behaviour.card",
+]
+
+
 def referee_card_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches and cards per referee, from match records joined to event files."""
-    return rate_referee_cards(load_raw_events(spark, tables_dir, ["foul_committed.card", "bad_behaviour.card"]), load_current_matches(spark, tables_dir))
+    return rate_referee_cards(load_raw_events(spark, tables_dir, REFEREE_CARD_RATES_FIELDS), load_current_matches(spark, tables_dir))
 
 
 REFEREE_CARD_RATES_SQL = "WITH " + RAW_EVENTS_CTE + "," + CURRENT_MATCHES_CTE + rf""",

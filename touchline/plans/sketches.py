@@ -26,9 +26,15 @@ def distinct_players_per_competition(events: DataFrame, matches: DataFrame, rsd:
             .agg(F.approx_count_distinct("player_id", rsd).alias("n_players")))
 
 
+# Event fields the report reads.
+APPROX_DISTINCT_PLAYERS_FIELDS = [
+    "player.id",
+]
+
+
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct players per competition."""
-    return distinct_players_per_competition(load_raw_events(spark, tables_dir, ["player.id"]),
+    return distinct_players_per_competition(load_raw_events(spark, tables_dir, APPROX_DISTINCT_PLAYERS_FIELDS),
                                             load_current_matches(spark, tables_dir))
 
 
@@ -46,9 +52,15 @@ def pass_length_percentiles(events: DataFrame, accuracy: int = 1000) -> DataFram
                     F.col("q")[2].alias("p90")))
 
 
+# Event fields the report reads.
+PASS_LENGTH_QUANTILES_FIELDS = [
+    "type.name", "pass.length", "team.id",
+]
+
+
 def pass_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated 10th, 50th and 90th percentile of pass length for every team."""
-    return pass_length_percentiles(load_raw_events(spark, tables_dir, ["type.name", "pass.length", "team.id"]))
+    return pass_length_percentiles(load_raw_events(spark, tables_dir, PASS_LENGTH_QUANTILES_FIELDS))
 
 
 def _local_heavy(batches: Iterator[pd.DataFrame], keep: int) -> Iterator[pd.DataFrame]:
@@ -106,6 +118,12 @@ def top_players_by_touches(events: DataFrame, k: int = 20) -> DataFrame:
     return top_keys(events.select(ev.player_id().alias("player_id")), "player_id", k)
 
 
+# Event fields the report reads.
+APPROX_TOP_PLAYERS_BY_TOUCHES_FIELDS = [
+    "player.id",
+]
+
+
 def approx_top_players_by_touches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty players with the most events, found from per-partition summaries."""
-    return top_players_by_touches(load_raw_events(spark, tables_dir, ["player.id"]))
+    return top_players_by_touches(load_raw_events(spark, tables_dir, APPROX_TOP_PLAYERS_BY_TOUCHES_FIELDS))
