@@ -16,6 +16,13 @@ def _nfc_series(s: pd.Series) -> pd.Series:
 
 def nfc(col: Column) -> Column:
     """Unicode NFC form (composed characters). Arrow-batched; the JVM has no built-in."""
+    from pyspark.sql import SparkSession
+
+    from touchline.session import ship_library
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_library(active)
     return pandas_udf(_nfc_series, "string")(col)
 
 

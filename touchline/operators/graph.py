@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.session import ship_library
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 100) -> DataFrame:
@@ -65,6 +67,7 @@ def pagerank_groups(edges: DataFrame, keys: list[str], src: str, dst: str, weigh
     one match: a few dozen players), solved exactly with numpy inside the
     task that holds the group.
     """
+    ship_library(edges.sparkSession)
     key_schema = ", ".join(f"{k} {edges.schema[k].dataType.simpleString()}" for k in keys)
     schema = f"{key_schema}, player_id {edges.schema[src].dataType.simpleString()}, pagerank double"
 

@@ -13,6 +13,7 @@ from touchline.operators.graph import connected_components, pagerank_groups
 from touchline.operators.joins import maybe_broadcast
 from touchline.operators.raw_zone import load_current_matches, load_raw_events, played
 from touchline.plans.match_events import completed_pass_network
+from touchline.session import ship_library
 
 # ---------------------------------------------------------------- PageRank
 
@@ -121,6 +122,7 @@ def threat_grid(events: DataFrame) -> DataFrame:
         gx, gy = np.divmod(np.arange(GRID_X * GRID_Y), GRID_Y)
         return pd.DataFrame({"zone_x": gx.astype("int32"), "zone_y": gy.astype("int32"), "xt": xt})
 
+    ship_library(events.sparkSession)
     return (tagged.withColumn("grid", F.lit(0)).groupBy("grid")
             .applyInPandas(solve, "zone_x int, zone_y int, xt double"))
 
@@ -183,6 +185,7 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return replay_elo(pdf)
 
+    ship_library(matches.sparkSession)
     return (tagged.groupBy("component")
             .applyInPandas(run, "team_id long, rating double, n_matches long, last_match_id long"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from touchline.operators import events as ev
 from touchline.operators.joins import maybe_broadcast
 from touchline.operators.raw_zone import load_current_matches, load_raw_events, match_competition
+from touchline.session import ship_library
 
 
 def distinct_players_per_competition(events: DataFrame, matches: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -94,6 +95,7 @@ def top_keys(df: DataFrame, key: str, k: int = 20, keep_per_partition: int = 100
     the summaries are rebuilt, so the result never misses a heavy value.
     """
     spark = df.sparkSession
+    ship_library(spark)
     keys = df.select(F.col(key).cast("bigint").alias("key"))
     keep = keep_per_partition
     while True:

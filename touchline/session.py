@@ -73,4 +73,43 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read a given table by name (column pruning and filters push down)."""
+    ship_library(spark)
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs that run Python on executors (``mapInPandas``, ``applyInPandas``,
+    pandas UDFs) unpickle functions of this package there. The package is
+    zipped once per application, stored in the shared checkpoint folder and
+    added with ``addPyFile``, as ``--py-files`` would; a deployment that
+    installs the package on executors loses nothing by it.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import io
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    rel = os.path.relpath(full, os.path.dirname(pkg_dir))
+                    zf.write(full, rel)
+    target = new_work_dir(spark, "pylib") + "/touchline.zip"
+    from touchline.sources.files import filesystem
+
+    filesys, path = filesystem(target)
+    with filesys.open_output_stream(path) as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

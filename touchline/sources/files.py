@@ -68,9 +68,10 @@ def list_tree(spark: SparkSession, root: str, parallelism: int | None = None) ->
     names starting with ``_`` are included, as are empty files; folders are
     not rows.
     """
-    from touchline.session import checkpoint_root
+    from touchline.session import checkpoint_root, ship_library
 
     checkpoint_root(spark)
+    ship_library(spark)
     parallelism = parallelism or spark.sparkContext.defaultParallelism
     schema = "rel string, is_dir boolean, n_bytes bigint"
     frontier = spark.createDataFrame([("",)], "rel string")
@@ -172,7 +173,10 @@ def write_objects(objects: DataFrame, root: str, parallelism: int | None = None)
     result is lazy: run it once (for example by writing it to a status
     table) so files are not written again by a second action.
     """
+    from touchline.session import ship_library
+
     spark = objects.sparkSession
+    ship_library(spark)
     n = parallelism or spark.sparkContext.defaultParallelism
     return (objects.select("path", "target_path", "content")
             .repartition(n, "path")
@@ -195,6 +199,9 @@ def _read_objects(batches: Iterator[pd.DataFrame], root: str) -> Iterator[pd.Dat
 
 def fetch_objects(paths: DataFrame, root: str) -> DataFrame:
     """Bytes of each ``path`` under a source root, read inside tasks; NULL when missing."""
+    from touchline.session import ship_library
+
+    ship_library(paths.sparkSession)
     n = paths.sparkSession.sparkContext.defaultParallelism
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in paths.schema.fields)
     return (paths.repartition(n, "path")

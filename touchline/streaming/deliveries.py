@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.paths import match_id_from_path
 from touchline.operators import events as ev
-from touchline.session import new_work_dir, table_path
+from touchline.session import new_work_dir, ship_library, table_path
 
 BUCKETS = 64
 
@@ -46,6 +46,7 @@ def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | N
     The schema is taken from the existing files' footers, so the stream does
     not infer it per batch.
     """
+    ship_library(spark)
     schema = spark.read.parquet(path).schema
     source = path
     if _is_file(spark, path):
