@@ -83,8 +83,10 @@ def events_by_season_partition(spark: SparkSession, tables_dir: str, target: str
     comp = match_competition(current_match_records(read_table(spark, tables_dir, "match_records")))
     tagged = rows.join(maybe_broadcast(comp), "match_id", "left")
     flat = flatten_events(tagged, keep=["competition_id", "season_id"])
-    # Cluster rows of a partition together so each task writes few files.
-    write_parquet(flat.repartition("competition_id", "season_id"), target, "overwrite",
+    # Cluster rows of a partition together so each task writes few files; the
+    # rebalance hint lets adaptive execution split a competition season that
+    # holds a large share of the rows over several writing tasks.
+    write_parquet(flat.hint("rebalance", "competition_id", "season_id"), target, "overwrite",
                   partition_by=["competition_id", "season_id"])
     written = spark.read.parquet(target)
     return (written.groupBy("competition_id", "season_id").agg(F.count(F.lit(1)).alias("n_rows"))
