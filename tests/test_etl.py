@@ -158,3 +158,29 @@ def test_etl_plans_have_no_shuffle_and_no_python(spark, scratch):
         plan = _physical_plan(df)
         assert "Exchange" not in plan
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_fast_typed_read_equals_text_read(spark, scratch):
+    from touchline.operators.event_spec import EVENT_PATH_ALIASES, EVENT_SPEC, EVENT_TEXT_PATHS
+    from touchline.operators.flatten import flatten, read_schema
+    from touchline.sources.json_files import read_flattened
+
+    d = f"{scratch}/mixed"
+    # Event files made up for the test: one clean, one with values that do not fit their types.
+    _write(f"{d}/clean.json", GOLDEN_EVENTS)
+    _write(f"{d}/dirty.json", [
+        {"id": "x-1", "index": "5", "minute": "1.9", "under_pressure": "yes", "counterpress": 1,
+         "location": [1, 2], "pass": {"length": "12.5", "recipient": {"id": "abc"}}},
+        {"id": 77, "index": 6, "period": 2, "type": {"id": 2, "name": "Pass"}},
+    ])
+    _write(f"{d}/broken.json", '[{"id": "y-1", "index": ')
+    fast = read_flattened(spark, d, EVENT_SPEC, EVENT_PATH_ALIASES, text_paths=EVENT_TEXT_PATHS)
+    slow = flatten(read_json_documents(spark, d, read_schema(EVENT_SPEC, aliases=EVENT_PATH_ALIASES)),
+                   EVENT_SPEC, EVENT_PATH_ALIASES)
+    def key(r):
+        return tuple(str(v) for v in r)
+
+    assert sorted(fast.collect(), key=key) == sorted(slow.collect(), key=key)
+    rows = {r["id"]: r for r in fast.collect()}
+    assert rows["x-1"]["index"] == 5 and rows["x-1"]["minute"] == 1 and rows["x-1"]["under_pressure"] is True
+    assert rows["77"]["index"] == 6

@@ -26,11 +26,20 @@ class Field:
     name: str
 
 
-def _leaf_read_type(target: str) -> T.DataType:
-    # Scalars are read as text and cast afterwards, so quoted numbers and
-    # flags survive; coordinates are read as numbers.
+def _leaf_read_type(target: str, typed: bool = False) -> T.DataType:
+    # Text mode reads every scalar as text and casts afterwards, so quoted
+    # numbers and flags survive. Typed mode reads numbers as wide decimals
+    # (which also accept quoted numbers), flags as booleans and text as
+    # text: Spark parses these without rendering each value back to text,
+    # which is many times faster. Coordinates are numbers in both modes.
     if target == "array<double>":
         return T.ArrayType(T.DoubleType())
+    if not typed:
+        return T.StringType()
+    if target in ("int", "bigint", "float"):
+        return T.DecimalType(38, 18)
+    if target == "boolean":
+        return T.BooleanType()
     return T.StringType()
 
 
@@ -43,11 +52,14 @@ def _alias_paths(path: str, aliases: dict[str, str] | None) -> list[str]:
 
 
 def read_schema(spec: list[Field], extra: dict[str, T.DataType] | None = None,
-                aliases: dict[str, str] | None = None) -> T.StructType:
+                aliases: dict[str, str] | None = None, typed: bool = False,
+                text_paths: frozenset[str] = frozenset()) -> T.StructType:
     """Nested read schema holding exactly the leaves the spec uses.
 
     ``aliases`` maps a path prefix to another name the same field may carry
-    in some files; both names are read.
+    in some files; both names are read. ``typed`` picks the leaf types (see
+    :func:`_leaf_read_type`); ``text_paths`` are leaves that hold text in the
+    files whatever their output type, and are always read as text.
     """
     tree: dict = {}
     for f in spec:
@@ -58,7 +70,8 @@ def read_schema(spec: list[Field], extra: dict[str, T.DataType] | None = None,
                 node = node.setdefault(p, {})
                 if not isinstance(node, dict):
                     raise ValueError(f"path {path} goes through a leaf")
-            node[parts[-1]] = _leaf_read_type(f.type)
+            node[parts[-1]] = (T.StringType() if f.path in text_paths
+                               else _leaf_read_type(f.type, typed))
     for name, dtype in (extra or {}).items():
         tree[name] = dtype
 

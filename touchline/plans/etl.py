@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.datetime import match_datetime as kickoff_timestamp
-from touchline.operators.event_spec import EVENT_PATH_ALIASES, event_spec
+from touchline.operators.event_spec import EVENT_PATH_ALIASES, EVENT_TEXT_PATHS, event_spec
 from touchline.operators.flatten import flatten, read_schema
 from touchline.operators.joins import maybe_broadcast
 from touchline.operators.match_spec import FLAT_MATCH_COLUMNS, MATCH_SPEC
@@ -30,7 +30,7 @@ from touchline.operators.raw_zone import (
     with_match_id,
 )
 from touchline.session import new_work_dir, read_table
-from touchline.sources.json_files import read_json_documents
+from touchline.sources.json_files import read_flattened
 from touchline.sources.sinks import write_parquet
 
 # ---------------------------------------------------------------- events
@@ -45,16 +45,15 @@ def events_etl(spark: SparkSession, source_dir: str, target: str, mode: str = "e
                string_links: bool = False, lineage: bool = False, parse_mode: str = "PERMISSIVE") -> DataFrame:
     """Event JSON folder to the flat event Parquet table; returns the written table.
 
-    With ``lineage`` a ``source_file`` column (the file name, whose stem is
-    the match id) is appended.
+    The reader is given the event spec's schema, so no inference pass runs
+    and only the listed leaves are parsed (see :func:`read_flattened` for
+    the fast typed read and its exact text fallback). With ``lineage`` a
+    ``source_file`` column (the file name, whose stem is the match id) is
+    appended.
     """
-    schema = read_schema(event_spec(string_links), aliases=EVENT_PATH_ALIASES)
-    raw = read_json_documents(spark, source_dir, schema, mode=parse_mode)
-    keep = None
-    if lineage:
-        raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
-        keep = ["source_file"]
-    write_parquet(flatten_events(raw, string_links, keep), target, mode)
+    flat = read_flattened(spark, source_dir, event_spec(string_links), EVENT_PATH_ALIASES, parse_mode,
+                          "source_file" if lineage else None, EVENT_TEXT_PATHS)
+    write_parquet(flat, target, mode)
     return spark.read.parquet(target)
 
 
@@ -192,8 +191,8 @@ def matches_etl(spark: SparkSession, source_glob: str, target: str, mode: str =
     columns. ``strict=True`` fails on a malformed date or kick-off instead of
     leaving the timestamp NULL.
     """
-    raw = read_json_documents(spark, source_glob, read_schema(MATCH_SPEC), mode=parse_mode)
-    write_parquet(flat_matches(raw, strict), target, mode)
+    flat = derive_match_datetime(read_flattened(spark, source_glob, MATCH_SPEC, mode=parse_mode), strict)
+    write_parquet(flat, target, mode)
     return spark.read.parquet(target)
 
 
