@@ -184,3 +184,14 @@ def test_fast_typed_read_equals_text_read(spark, scratch):
     rows = {r["id"]: r for r in fast.collect()}
     assert rows["x-1"]["index"] == 5 and rows["x-1"]["minute"] == 1 and rows["x-1"]["under_pressure"] is True
     assert rows["77"]["index"] == 6
+
+
+def test_events_from_deliveries_keeps_every_latest_row(spark):
+    from conftest import data_dir, duck_views
+
+    out = etl.events_etl_from_deliveries(spark, data_dir("odd"))
+    expected = duck_views("odd").execute(
+        "SELECT count(*) FROM match_event_rows e JOIN (SELECT source_path, max(delivered_at) AS l "
+        "FROM match_event_rows GROUP BY 1) x ON e.source_path = x.source_path AND e.delivered_at = x.l"
+    ).fetchone()[0]
+    assert out.count() == expected and len(out.columns) == 145

@@ -23,6 +23,7 @@ from touchline.operators.event_spec import EVENT_PATH_ALIASES, EVENT_TEXT_PATHS,
 from touchline.operators.flatten import flatten, read_schema
 from touchline.operators.joins import maybe_broadcast
 from touchline.operators.match_spec import FLAT_MATCH_COLUMNS, MATCH_SPEC
+from touchline.operators.partitioning import spread_if_narrow
 from touchline.operators.raw_zone import (
     current_match_records,
     latest_file_versions,
@@ -66,7 +67,8 @@ def events_etl_from_deliveries(spark: SparkSession, tables_dir: str, target: str
                                mode: str = "errorifexists") -> DataFrame:
     """The flat event table written from the event delivery table."""
     target = target or new_work_dir(spark, "events") + "/flat"
-    flat = flat_events_from_deliveries(read_table(spark, tables_dir, "match_event_rows"))
+    rows = read_table(spark, tables_dir, "match_event_rows")
+    flat = flatten_events(spread_if_narrow(latest_file_versions(rows), rows))
     write_parquet(flat, target, mode)
     return spark.read.parquet(target)
 
