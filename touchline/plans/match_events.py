@@ -8,7 +8,7 @@ each grouping is partially aggregated before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators import events as ev
@@ -324,6 +324,35 @@ FROM (SELECT *, arg_min(possession_team.id, "index") OVER (PARTITION BY match_id
 GROUP BY ALL
 """
 
+def possession_shares(events: DataFrame) -> DataFrame:
+    """Possessions and possession time per team and match, with each team's share of the match's time.
+
+    Built on the possession summary (one row per possession); the share
+    divides by the match total over the few team rows of each match.
+    """
+    per_team = (summarise_possessions(events)
+                .groupBy("match_id", "team_id")
+                .agg(F.count(F.lit(1)).alias("possessions"), F.sum("duration_s").alias("possession_s")))
+    total = F.sum("possession_s").over(Window.partitionBy("match_id"))
+    return per_team.withColumn("share", F.try_divide(F.col("possession_s"), total))
+
+
+# Event fields the report reads.
+TEAM_POSSESSION_SHARE_FIELDS = POSSESSION_SUMMARY_FIELDS
+
+
+def team_possession_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's possessions, possession time and share of possession time in each match."""
+    return possession_shares(load_raw_events(spark, tables_dir, TEAM_POSSESSION_SHARE_FIELDS))
+
+
+TEAM_POSSESSION_SHARE_SQL = "WITH p AS (" + POSSESSION_SUMMARY_SQL + r"""),
+t AS (SELECT match_id, team_id, count(*) AS possessions, sum(duration_s) AS possession_s FROM p GROUP BY ALL)
+SELECT match_id, team_id, possessions, possession_s,
+       possession_s / nullif(sum(possession_s) OVER (PARTITION BY match_id), 0) AS share
+FROM t
+"""
+
 # ---------------------------------------------------------------- substitutions
 
 
