@@ -72,3 +72,14 @@ def test_shot_model_scores_held_out_shots_only(spark):
     from pyspark.ml import PipelineModel
 
     assert len(PipelineModel.load(path).stages) > 0
+
+
+def test_player_roles_cover_each_profiled_player_once(spark):
+    from touchline.plans.models import cluster_roles, player_profiles
+
+    events = load_raw_events(spark, data_dir("sf0.01"), ["player.id", "minute", "second", "type.name", "location"])
+    profiles = player_profiles(events)
+    roles = cluster_roles(profiles, k=4).collect()
+    assert len(roles) == profiles.count() == len({r["player_id"] for r in roles})
+    assert {r["role"] for r in roles} <= {0, 1, 2, 3}
+    assert all(r["minutes"] >= 30 and r["per90_pass"] >= 0 for r in roles)
