@@ -22,40 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from touchline.llm.remembered import Remembered
 from touchline.session import read_table, ship_library
 
 #: Splits a text into the pieces that are encoded one by one.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The file of ranks in a folder of tokenizers.
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: Pieces and pairs whose results a task remembers before it starts afresh.
+#: Pieces and pairs of tokens whose results a task remembers.
 REMEMBERED = 300_000
 #: Characters from which on the pieces of a text are not listed at once.
 LONG_TEXT = 1 << 20
 
 
-class _Remembered(dict):
-    """Results of a function by argument.
-
-    When there are too many, those not asked for since the last time are forgotten.
-    """
-
-    def __init__(self, function: Callable):
-        super().__init__()
-        self._function = function
-        self._older: dict = {}
-
-    def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self._older = dict(self)
-            self.clear()
-        value = self._older.get(key)
-        if value is None:
-            value = self._function(key)
-        self[key] = value
-        return value
-
-
 class ByteBpe:
     """Encoder and decoder for a vocabulary given as rank of each token's bytes.
 
@@ -74,8 +53,8 @@ class ByteBpe:
         self._matches = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in sorted(self._usable, key=len, reverse=True):
             self._matches.add_word(token)
-        self._fits = _Remembered(self._neighbours_hold)
-        self._pieces = _Remembered(self._encode_piece)
+        self._fits = Remembered(self._neighbours_hold, REMEMBERED)
+        self._pieces = Remembered(self._encode_piece, REMEMBERED)
         self._split_text = regex.compile(PIECES)
 
     @classmethod
