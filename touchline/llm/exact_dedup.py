@@ -51,10 +51,13 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
               .where("group_size > 1 OR texts > 1")
               .withColumn("group_size", F.when(F.col("texts") == 1, F.col("group_size"))
                           .otherwise(F.raise_error(F.lit("different texts share a SHA-256 digest")).cast("bigint")))
-              .drop("texts"))
+              .drop("texts")
+              # copies of one text are spread over tasks again where they meet the result of their group
+              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
     alone = F.col("group_size").isNull()
     keep_id = F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id"))
-    return (rows.select("doc_id", "text_sha256").join(groups, "text_sha256", "left")
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt")
+    return (rows.select("doc_id", "text_sha256", salt).join(groups, ["text_sha256", "salt"], "left")
             .select("doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
                     F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256"))
 
