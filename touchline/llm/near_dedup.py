@@ -29,16 +29,17 @@ from touchline.session import read_table, ship_library
 
 #: Least share of the union of two sets that both have, in percent.
 SIMILARITY = 80
-#: Coordinates of a sketch. The first BANDS * BAND_SIZE make the buckets: a pair at
-#: the least similarity misses all of them with a chance of 3 in a million.
-SKETCH_SIZE, BANDS, BAND_SIZE = 256, 32, 5
-#: Pairs that agree in fewer coordinates are ruled out; a pair at the least
-#: similarity does so with a chance of 3 in a million.
-LEAST_AGREEING = 175
+#: A sketch of BANDS * BAND_SIZE coordinates makes the buckets: a pair at the least
+#: similarity shares none of them with a chance of 3 in a million.
+BANDS, BAND_SIZE = 32, 5
+#: A longer sketch rules pairs out: those that agree in fewer of its first coordinates,
+#: or in fewer of all, than a pair at the least similarity does once in a million.
+FIRST_COORDINATES, ALL_COORDINATES = 256, 1024
+LEAST_OF_FIRST, LEAST_OF_ALL = 173, 757
 #: Documents of one bucket that a task compares with each other at once.
 BLOCK = 1000
 
-_SKETCHED = "doc_id bigint, n_shingles bigint, set_key binary, sketch binary, bands array<bigint>"
+_SKETCHED = "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>"
 
 
 def _sketcher(words: int):
@@ -48,17 +49,26 @@ def _sketcher(words: int):
                 part = batch.slice(at, 500)
                 sets = list(shingle_sets(part["text"].to_pylist(), words))
                 full = [k for k, x in enumerate(sets) if len(x)]
-                rows = sketch([sets[k] for k in full], SKETCH_SIZE)
-                keys = band_keys(rows[:, :BANDS * BAND_SIZE], BANDS)
-                short = rows.astype(np.uint8)
-                digests, sketches, bands = ([None] * len(sets) for _ in range(3))
-                for k, row, key in zip(full, short, keys):
+                rows = sketch([sets[k] for k in full], BANDS * BAND_SIZE)
+                digests, bands = [None] * len(sets), [None] * len(sets)
+                for k, key in zip(full, band_keys(rows, BANDS)):
                     digests[k] = hashlib.blake2b(sets[k].tobytes(), digest_size=16).digest()
-                    sketches[k], bands[k] = row.tobytes(), key
+                    bands[k] = key
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array([len(x) for x in sets], pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(sketches, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "set_key", "sketch", "bands"])
+                     pa.array(bands, pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "set_key", "bands"])
+    return run
+
+
+def _long_sketcher(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                rows = sketch(list(shingle_sets(part["text"].to_pylist(), words)), ALL_COORDINATES).astype(np.uint8)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array([x.tobytes() for x in rows], pa.binary())],
+                                                 names=["doc_id", "sketch"])
     return run
 
 
@@ -84,11 +94,13 @@ def _unconnected_pairs(rows: pd.DataFrame) -> pd.DataFrame:
     """Pairs between two blocks of a bucket that may be similar and are not connected yet."""
     rows = rows.drop_duplicates("doc_id")
     found = []
-    marks = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, SKETCH_SIZE)
+    marks = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, ALL_COORDINATES)
+    first = np.ascontiguousarray(marks[:, :FIRST_COORDINATES])
     ids, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
     for k in range(len(rows) - 1):
         other = np.flatnonzero(component[k + 1:] != component[k]) + k + 1
-        near = other[(marks[other] == marks[k]).sum(axis=1) >= LEAST_AGREEING]
+        near = other[np.count_nonzero(first[other] == first[k], axis=1) >= LEAST_OF_FIRST]
+        near = near[np.count_nonzero(marks[near] == marks[k], axis=1) >= LEAST_OF_ALL]
         found.append(pd.DataFrame({"u": np.minimum(ids[k], ids[near]), "v": np.maximum(ids[k], ids[near])}))
     return pd.concat(found) if found else pd.DataFrame({"u": ids[:0], "v": ids[:0]})
 
@@ -119,7 +131,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, id_column: str = "doc_id",
 
     sets = (everyone.where("doc_id IS NOT NULL AND n_shingles > 0")
             .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
-    folded = everyone.join(sets, ["doc_id", "set_key"]).select("doc_id", "sketch", "bands")
+    folded = everyone.join(sets, ["doc_id", "set_key"]).select("doc_id", "bands")
     members = folded.select("doc_id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     members = saved(members.join(shared.where("first < last").drop("last"), "bucket"), "buckets")
@@ -136,13 +148,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, id_column: str = "doc_id",
     mixed = (labelled.groupBy("bucket")
              .agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("size"))
              .where("a < b").select("bucket", F.ceil(F.col("size") / BLOCK).alias("blocks")))
+    unsettled = labelled.join(mixed, "bucket")
+    sketches = (texts.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+                .mapInArrow(_long_sketcher(words), "doc_id bigint, sketch binary"))
     # each pair of a bucket's blocks meets in one group; a small bucket is one group
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    blocks = (labelled.join(mixed, "bucket").withColumn("own", own)
+    blocks = (unsettled.withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("bucket", "doc_id", "component", F.least("own", "other").alias("low"),
                       F.greatest("own", "other").alias("high"))
-              .join(folded.select("doc_id", "sketch"), "doc_id"))
+              .join(saved(sketches, "long-sketches"), "doc_id"))
     rest = blocks.groupBy("bucket", "low", "high").applyInPandas(_unconnected_pairs, "u bigint, v bigint").distinct()
     more = _confirmed(rest, texts, words)
     groups = connected_components(groups.toDF("u", "v").union(more)).withColumnRenamed("vertex", "doc_id")
