@@ -108,7 +108,7 @@ def train(paragraphs: Iterable[str]) -> Classifier:
             for _ in range(VARIANTS):
                 examples.append(_varied(notice, plain[int(draw.integers(len(plain)))] if plain else [], draw))
                 target.append(k)
-    features = Features([{*words, *_pairs(words)} for words in examples])
+    features = Features({*words, *_pairs(words)} for words in examples)
     names, classes = list(features.known), np.array(target)
 
     def fitted(rows: np.ndarray) -> Classifier:

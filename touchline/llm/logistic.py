@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterable
+
 import numpy as np
 
 
 class Features:
     """Which features each of some texts has: one entry per text and feature."""
 
-    def __init__(self, found: list[set[str]], known: dict[str, int] | None = None):
-        self.known = known if known is not None else {}
-        rows, columns = [], []
-        for row, names in enumerate(found):
-            for name in sorted(names):
-                column = self.known.get(name) if known is not None else self.known.setdefault(name, len(self.known))
-                if column is not None:
-                    rows.append(row)
-                    columns.append(column)
-        self.rows, self.columns = np.array(rows, np.int64), np.array(columns, np.int64)
-        self.size = len(found)
+    def __init__(self, found: Iterable[set[str]]):
+        self.known: dict[str, int] = {}
+        self.size = 0
+        rows, columns = array("i"), array("i")
+        for names in found:
+            columns.extend(self.known.setdefault(name, len(self.known)) for name in sorted(names))
+            rows.extend([self.size] * len(names))
+            self.size += 1
+        self.rows, self.columns = np.array(rows, np.int32), np.array(columns, np.int32)
 
     def most_telling(self, wanted: np.ndarray, target: np.ndarray, limit: int) -> np.ndarray:
         """The features whose share differs most between the two classes of the wanted texts."""

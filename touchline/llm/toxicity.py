@@ -26,7 +26,7 @@ from touchline.session import read_table, ship_library
 #: In the order of the chain.
 CATEGORIES = ("low_quality", "toxic")
 #: About as many labelled rows are used for training, picked by a hash of their id.
-TRAINING_ROWS = 8000
+TRAINING_ROWS = 5000
 FOLDS = 3
 #: Features of one category's model.
 FEATURES = 400
@@ -67,8 +67,7 @@ class Chain:
 
 def train(texts: Sequence[str], labels: np.ndarray) -> Chain:
     """Train a chain on texts and their 0/1 labels, one column per category."""
-    found = [set().union(*map(_features_of, set(text.split()))) for text in texts]
-    features = Features(found)
+    features = Features(set().union(*map(_features_of, set(text.split()))) for text in texts)
     n = labels.shape[1]
     fold = np.arange(len(texts)) % FOLDS
     unseen = np.zeros(labels.shape)
