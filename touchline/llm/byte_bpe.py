@@ -30,7 +30,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 #: The file of ranks in a folder of tokenizers.
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces and pairs of tokens whose results a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Characters from which on the pieces of a text are not listed at once.
 LONG_TEXT = 1 << 20
 
@@ -144,8 +144,8 @@ def _codec(lines: bytes) -> ByteBpe:
     return ByteBpe.from_lines(lines)
 
 
-def _with_column(df: DataFrame, ranks: bytes, source: str, target: str, convert: Callable) -> DataFrame:
-    """Add a binary column computed from another one, batch by batch."""
+def _with_columns(df: DataFrame, ranks: bytes, *steps: tuple[str, str, Callable]) -> DataFrame:
+    """Add binary columns, each computed from an earlier one: (source, target, method of the codec)."""
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,10 +153,12 @@ def _with_column(df: DataFrame, ranks: bytes, source: str, target: str, convert:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                values = pa.array([convert(codec, x) for x in part[source].to_pylist()], pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns, values], names=[*part.schema.names, target])
+                for source, target, convert in steps:
+                    values = pa.array([convert(codec, x) for x in part[source].to_pylist()], pa.binary())
+                    part = part.append_column(target, values)
+                yield part
 
-    return df.mapInArrow(run, StructType([*df.schema, StructField(target, BinaryType())]))
+    return df.mapInArrow(run, StructType([*df.schema, *(StructField(step[1], BinaryType()) for step in steps)]))
 
 
 def read_ranks(folder: str | None = None) -> bytes:
@@ -165,6 +167,15 @@ def read_ranks(folder: str | None = None) -> bytes:
         return file.read()
 
 
+_ENCODE = ("text", "ids", ByteBpe.encode)
+_DECODE = ("ids", "decoded", ByteBpe.decode)
+
+
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    ship_library(docs.sparkSession)
+    return docs.select(docs[id_column].alias("doc_id"), F.coalesce(docs[text_column], F.lit("")).alias("text"))
+
+
 def encode(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode whole texts: (doc_id, ids) for each row, ids being packed 32-bit integers.
 
@@ -172,19 +183,22 @@ def encode(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column
     A null text counts as empty and has no ids. Null and repeated row ids are
     passed on as they are; other columns are not read.
     """
-    ship_library(docs.sparkSession)
-    rows = docs.select(docs[id_column].alias("doc_id"), F.coalesce(docs[text_column], F.lit("")).alias("text"))
-    return _with_column(rows, ranks, "text", "ids", ByteBpe.encode).select("doc_id", "ids")
+    return _with_columns(_texts(docs, id_column, text_column), ranks, _ENCODE).select("doc_id", "ids")
 
 
 def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
-    """Add the column ``decoded``, the bytes that the packed ids of each row stand for."""
-    return _with_column(tokens, ranks, "ids", "decoded", ByteBpe.decode)
+    """Add the column ``decoded``, the bytes that the packed ``ids`` of each row stand for."""
+    ship_library(tokens.sparkSession)
+    return _with_columns(tokens, ranks, _DECODE)
 
 
-def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Encode and decode each document: its number of tokens and digests of its ids and of the decoded bytes."""
-    return decode(encode(docs, ranks), ranks).select(
+def token_digests(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Encode each text and decode its ids again, in one pass.
+
+    Returns the number of tokens and digests of the packed ids and of the
+    decoded bytes. Null texts and ids are treated as in ``encode``.
+    """
+    return _with_columns(_texts(docs, id_column, text_column), ranks, _ENCODE, _DECODE).select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +35,7 @@ BEGINNINGS = (4, 5)
 #: Probability from which on a document counts as toxic.
 TOXIC_FROM = 0.5
 #: Words whose features a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 _WORD = re.compile(r"\w+")
 
@@ -118,10 +118,12 @@ def probabilities(text: Column, chain: Chain) -> Column:
     vocabulary = set(chain.weights)
 
     @F.pandas_udf(schema)
-    def score(texts: pd.Series) -> pd.DataFrame:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         features = Remembered(lambda token: tuple(_features_of(token) & vocabulary), REMEMBERED)
-        found = [set(itertools.chain.from_iterable(map(features.__getitem__, text.split()))) for text in texts.fillna("")]
-        return pd.DataFrame(chain.probabilities(found), columns=list(CATEGORIES))
+        for texts in batches:
+            found = [set(itertools.chain.from_iterable(map(features.__getitem__, text.split())))
+                     for text in texts.fillna("")]
+            yield pd.DataFrame(chain.probabilities(found), columns=list(CATEGORIES))
 
     return score(text)
 
