@@ -66,9 +66,12 @@ def _long_sketcher(words: int):
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                rows = sketch(list(shingle_sets(part["text"].to_pylist(), words)), ALL_COORDINATES).astype(np.uint8)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array([x.tobytes() for x in rows], pa.binary())],
-                                                 names=["doc_id", "sketch"])
+                sets = list(shingle_sets(part["text"].to_pylist(), words))
+                rows = sketch(sets, ALL_COORDINATES).astype(np.uint8)
+                keys = band_keys(sketch(sets, BANDS * BAND_SIZE), BANDS)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], *(pa.array([x.tobytes() for x in values], pa.binary()) for values in (rows, keys))],
+                    names=["doc_id", "sketch", "keys"])
     return run
 
 
@@ -91,16 +94,22 @@ def _confirmer(words: int):
 
 
 def _unconnected_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs between two blocks of a bucket that may be similar and are not connected yet."""
-    rows = rows.drop_duplicates("doc_id")
+    """Pairs between two blocks of a bucket, or within one, that may be similar and are not connected yet.
+
+    A pair that shares several buckets is returned only for its first one.
+    """
+    bucket, blocks = rows["bucket"].iloc[0], rows["own"].to_numpy()
+    within = rows["low"].iloc[0] == rows["high"].iloc[0]
+    keys = np.frombuffer(b"".join(rows["keys"]), np.int64).reshape(-1, BANDS)
     found = []
     marks = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, ALL_COORDINATES)
     first = np.ascontiguousarray(marks[:, :FIRST_COORDINATES])
     ids, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
     for k in range(len(rows) - 1):
-        other = np.flatnonzero(component[k + 1:] != component[k]) + k + 1
+        other = np.flatnonzero((component[k + 1:] != component[k]) & (within | (blocks[k + 1:] != blocks[k]))) + k + 1
         near = other[np.count_nonzero(first[other] == first[k], axis=1) >= LEAST_OF_FIRST]
         near = near[np.count_nonzero(marks[near] == marks[k], axis=1) >= LEAST_OF_ALL]
+        near = near[keys[near, (keys[near] == keys[k]).argmax(axis=1)] == bucket]
         found.append(pd.DataFrame({"u": np.minimum(ids[k], ids[near]), "v": np.maximum(ids[k], ids[near])}))
     return pd.concat(found) if found else pd.DataFrame({"u": ids[:0], "v": ids[:0]})
 
@@ -150,15 +159,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, id_column: str = "doc_id",
              .where("a < b").select("bucket", F.ceil(F.col("size") / BLOCK).alias("blocks")))
     unsettled = labelled.join(mixed, "bucket")
     sketches = (texts.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
-                .mapInArrow(_long_sketcher(words), "doc_id bigint, sketch binary"))
+                .mapInArrow(_long_sketcher(words), "doc_id bigint, sketch binary, keys binary"))
     # each pair of a bucket's blocks meets in one group; a small bucket is one group
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     blocks = (unsettled.withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("bucket", "doc_id", "component", F.least("own", "other").alias("low"),
+              .select("bucket", "doc_id", "component", "own", F.least("own", "other").alias("low"),
                       F.greatest("own", "other").alias("high"))
               .join(saved(sketches, "long-sketches"), "doc_id"))
-    rest = blocks.groupBy("bucket", "low", "high").applyInPandas(_unconnected_pairs, "u bigint, v bigint").distinct()
+    rest = blocks.groupBy("bucket", "low", "high").applyInPandas(_unconnected_pairs, "u bigint, v bigint")
     more = _confirmed(rest, texts, words)
     groups = connected_components(groups.toDF("u", "v").union(more)).withColumnRenamed("vertex", "doc_id")
 
