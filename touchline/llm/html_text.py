@@ -57,6 +57,8 @@ EXAMPLES = [
     "<body><div class=wrapper><div class=menu><p>Home</p></div><div class=post keep><h2>A</h2><div><p>Text.</p></div>"
     "<ol><li>One</li></ol><dl><dt>A</dt><dd>B</dd></dl><div class=ad drop><p>Buy</p></div>"
     "<footer drop><p>Tags</p></footer><div id=comments drop><ol><li><p>Nice.</p></li></ol></div></div></div></body>",
+    "<body><nav><ul><li>Home</li></ul></nav><article keep><h1>A</h1><p>Text.</p><p>More.</p>"
+    "<div class=comments drop><h3>Comments</h3><p>Nice.</p></div></article><footer>Legal</footer></body>",
 ]
 
 

@@ -113,12 +113,12 @@ def sketch(sets: list[np.ndarray], size: int) -> np.ndarray:
         if not left.all():
             wanted = left[owner]
             elements, owner = elements[wanted], owner[wanted]
-    return out.reshape(-1, size)
+    return out.reshape(len(sets), size)
 
 
 def band_keys(rows: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit key for each sketch and band; equal keys mean that all coordinates of the band agree."""
-    parts = rows.reshape(len(rows), bands, -1)
+    parts = rows.reshape(len(rows), bands, rows.shape[1] // bands)
     keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), parts.shape[:2])
     for k in range(parts.shape[2]):
         keys = mix(keys * _BASE + parts[:, :, k])
