@@ -1,28 +1,13 @@
-"""Shared fixtures: one local Spark session, DuckDB views over the test tables,
-and an order-insensitive comparison of result frames."""
+"""Shared fixtures: one local Spark session and DuckDB views over the test tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from frames import assert_same_rows, rows_of_duck, rows_of_spark
-
-__all__ = ["assert_same_rows", "rows_of_duck", "rows_of_spark", "data_dir", "duck_views"]
-
-TABLES = [
-    "match_event_rows", "match_records", "competition_seasons",
-    "repo_tree_snapshots", "source_objects", "synced_manifest",
-]
-
-
-def data_dir(scale: str) -> str:
-    """Folder of one test scale (``sf0.01``, ``odd`` ...) under ``TEST_DATA_DIR``."""
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
+from given_tables import duck_views
 
 
 @pytest.fixture(scope="session")
@@ -41,17 +26,6 @@ def spark():
     session.stop()
 
 
-def duck_views(scale: str):
-    import duckdb
-
-    con = duckdb.connect()
-    d = data_dir(scale)
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
-    con.execute("SET TimeZone = 'UTC'")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck_small():
     return duck_views("sf0.01")

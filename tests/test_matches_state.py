@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from given_tables import data_dir
 from touchline.plans import etl, models
 from touchline.operators.raw_zone import load_raw_events
 from touchline.session import read_table
