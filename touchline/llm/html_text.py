@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline.session import read_table, ship_library
 
-#: Pages that are used for training, those with the lowest ids.
+#: Pages that are used for training, the first ones of the table.
 TRAINING_PAGES = 300
 #: How many times an example page counts.
 EXAMPLE_WEIGHT = 5
@@ -263,5 +263,5 @@ def extract(pages: DataFrame, model: Model) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page, by a model trained on a bounded number of the same pages."""
     pages = read_table(spark, tables_dir, "pages")
-    sample = pages.where("html IS NOT NULL").orderBy("page_id").limit(TRAINING_PAGES).select("html").collect()
+    sample = pages.where("html IS NOT NULL").select("html").limit(TRAINING_PAGES).collect()
     return extract(pages, train([row["html"] for row in sample]))

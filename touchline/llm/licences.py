@@ -42,7 +42,7 @@ NOTICES = {
                          "SPDX-License-Identifier: CC-BY-4.0"],
 }
 FAMILIES = tuple(NOTICES)
-#: Documents whose paragraphs show what is no licence, those with the lowest ids.
+#: Documents whose paragraphs show what is no licence, the first ones of the table.
 TRAINING_DOCS = 500
 #: Varied copies of each notice for training.
 VARIANTS = 12
@@ -171,5 +171,5 @@ def scan(docs: DataFrame, classifier: Classifier, id_column: str = "doc_id", tex
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices of every document."""
     docs = read_table(spark, tables_dir, "documents")
-    sample = docs.where("text IS NOT NULL").orderBy("doc_id").limit(TRAINING_DOCS).select("text").collect()
+    sample = docs.where("text IS NOT NULL").select("text").limit(TRAINING_DOCS).collect()
     return scan(docs, train(line for row in sample for line in row["text"].split("\n")))
