@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 
+from given_tables import data_dir
 from touchline.plans import sync
 from touchline.sources.manifest import (
     load_manifest,
@@ -122,3 +123,9 @@ def test_listing_of_a_directory_tree(spark):
             f.write(data)
     got = {r["path"]: (r["n_bytes"], r["sha"]) for r in list_files_with_hashes(spark, root).collect()}
     assert got == {rel: (len(d), hashlib.sha1(b"blob %d\x00" % len(d) + d).hexdigest()) for rel, d in files.items()}
+
+
+def test_every_selected_file_is_new_without_a_manifest(spark, tmp_path):
+    listing = spark.read.parquet(f"{data_dir('sf0.001')}/repo_tree_snapshots.parquet")
+    listing.write.parquet(str(tmp_path / "repo_tree_snapshots.parquet"))
+    assert sync.changed_files(spark, str(tmp_path)).count() == sync.manifest_snapshot(spark, str(tmp_path)).count() > 0

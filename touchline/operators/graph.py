@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from touchline.session import ship_library
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
     Min-label propagation: each round a vertex takes the smallest label among
@@ -25,7 +24,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
            .where(F.col("v").isNotNull() & F.col("u").isNotNull())
            .distinct())
     labels = und.select("v").distinct().withColumn("label", F.col("v")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offers = (und.join(labels.withColumnRenamed("v", "u").withColumnRenamed("label", "offer"), "u")
                   .groupBy("v").agg(F.min("offer").alias("offer")))
         nxt = (labels.join(offers, "v", "left")

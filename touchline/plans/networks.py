@@ -76,8 +76,8 @@ def solve_expected_threat(zone_stats: pd.DataFrame, moves: pd.DataFrame, tol: fl
         done = np.max(np.abs(nxt - xt)) <= tol
         xt = nxt
         if done:
-            break
-    return xt
+            return xt
+    raise RuntimeError(f"expected threat has not settled after {max_iter} iterations")
 
 
 def threat_grid(events: DataFrame) -> DataFrame:

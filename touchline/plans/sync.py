@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,8 +64,14 @@ def next_manifest_snapshot(selected: DataFrame) -> DataFrame:
 
 
 def _tables(spark: SparkSession, tables_dir: str):
-    return (read_table(spark, tables_dir, "repo_tree_snapshots"),
-            read_table(spark, tables_dir, "synced_manifest"))
+    """The source listings and the saved manifest, which is empty before the first sync."""
+    try:
+        manifest = read_table(spark, tables_dir, "synced_manifest")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        manifest = spark.createDataFrame([], "path string, sha string")
+    return read_table(spark, tables_dir, "repo_tree_snapshots"), manifest
 
 
 def changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +107,7 @@ WHERE NOT EXISTS (SELECT 1 FROM synced_manifest m WHERE m.path = s.path AND m.sh
 
 def manifest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next manifest from the latest listing: every selected file with its hash."""
-    snapshots, _ = _tables(spark, tables_dir)
+    snapshots = read_table(spark, tables_dir, "repo_tree_snapshots")
     return next_manifest_snapshot(select_json_files(commit_listing(snapshots)))
 
 

@@ -154,7 +154,7 @@ def _write_objects(batches: Iterator[pd.DataFrame], root: str) -> Iterator[pd.Da
                 oks.append(False)
                 sizes.append(None)
                 shas.append(None)
-                errors.append(str(exc)[:500])
+                errors.append(str(exc))
         yield pd.DataFrame({"path": batch["path"], "target_path": batch["target_path"], "ok": oks,
                             "n_bytes": pd.array(sizes, dtype="Int64"), "written_sha": shas,
                             "error": errors})
