@@ -195,3 +195,17 @@ def test_events_from_deliveries_keeps_every_latest_row(spark):
         "FROM match_event_rows GROUP BY 1) x ON e.source_path = x.source_path AND e.delivered_at = x.l"
     ).fetchone()[0]
     assert out.count() == expected and len(out.columns) == 145
+
+
+def test_files_with_unfitting_values_are_read_whatever_their_names(spark, tmp_path):
+    # Two events a file, made up for the test; a text as period does not fit its type.
+    names = {"a b.json": "x", "x[1].json": "x", "e{1,2}*.json": "x", "c+d%20.json": 1, "plain.json": 2}
+    (tmp_path / "events").mkdir()
+    for name, period in names.items():
+        events = [{"id": "e1", "period": period}, {"id": "e2", "period": 1}]
+        (tmp_path / "events" / name).write_text(json.dumps(events))
+    (tmp_path / "events" / "empty.json").write_text("")
+    flat = etl.events_etl(spark, str(tmp_path / "events"), str(tmp_path / "flat"), lineage=True)
+    got = {(r["source_file"], r["id"]): r["period"] for r in flat.collect()}
+    assert got == {(name, "e1"): None if period == "x" else period for name, period in names.items()} | {
+        (name, "e2"): 1 for name in names}

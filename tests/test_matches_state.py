@@ -30,17 +30,13 @@ def test_upsert_in_batches_and_twice_gives_the_same_table(spark):
     assert whole.count() == records.select("match_id").distinct().count()
 
 
-def test_history_merge_is_idempotent(spark):
+def test_history_merge_is_idempotent(spark, tmp_path):
     records = read_table(spark, data_dir("odd"), "match_records")
-    cols = ["match_id", "delivered_at", "source_path", "home_score", "away_score", "match_date", "kick_off",
-            "match_status", "referee"]
-    part1 = records.where(F.year("delivered_at") < 2018).select(*cols)
-    part2 = records.where(F.year("delivered_at") >= 2018).select(*cols)
-    stored = etl.merge_history_rows(None, part1)
-    stored = etl.merge_history_rows(stored, part2)
-    stored = etl.merge_history_rows(stored, part2)
-    merged = etl.version_history(stored)
-    direct = etl.version_history(records)
+    early = F.year("delivered_at") < 2018
+    direct = etl.merge_match_history(spark, str(tmp_path / "direct"), records)
+    # The later deliveries arrive first, and twice.
+    for batch in (records.where(~early), records.where(~early), records.where(early)):
+        merged = etl.merge_match_history(spark, str(tmp_path / "merged"), batch)
     key = ["match_id", "valid_from"]
     assert sorted(map(tuple, merged.orderBy(key).collect())) == sorted(map(tuple, direct.orderBy(key).collect()))
     # Repeating a delivery never adds a state: at most one state per delivery time and match.
@@ -74,12 +70,13 @@ def test_shot_model_scores_held_out_shots_only(spark):
     assert len(PipelineModel.load(path).stages) > 0
 
 
-def test_player_roles_cover_each_profiled_player_once(spark):
+def test_player_roles_cover_each_player_once(spark):
     from touchline.plans.models import cluster_roles, player_profiles
 
     events = load_raw_events(spark, data_dir("sf0.01"), ["player.id", "minute", "second", "type.name", "location"])
     profiles = player_profiles(events)
     roles = cluster_roles(profiles, k=4).collect()
-    assert len(roles) == profiles.count() == len({r["player_id"] for r in roles})
+    players = {r[0] for r in events.where("player.id is not null").select("player.id").distinct().collect()}
+    assert len(roles) == len(players) and {r["player_id"] for r in roles} == players
     assert {r["role"] for r in roles} <= {0, 1, 2, 3}
-    assert all(r["minutes"] >= 30 and r["per90_pass"] >= 0 for r in roles)
+    assert all(r["minutes"] >= 1 and r["per90_pass"] >= 0 for r in roles)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import tempfile
 
+import pytest
+
 from given_tables import data_dir
 from touchline.plans import sync
 from touchline.sources.manifest import (
@@ -96,8 +99,6 @@ def test_manifest_json_roundtrip(spark):
     # Paths and hashes made up for the test, with quotes and non-ASCII text.
     entries = [("data/a.json", "1" * 40), ('data/q"uote.json', "2" * 40), ("data/ünï.json", "3" * 40)]
     save_manifest_json(spark.createDataFrame(entries, "path string, sha string"), path)
-    import json
-
     with open(path, encoding="utf-8") as f:
         assert json.load(f) == dict(entries)
     assert sorted(load_manifest_json(spark, path).collect()) == sorted(entries)
@@ -129,3 +130,85 @@ def test_every_selected_file_is_new_without_a_manifest(spark, tmp_path):
     listing = spark.read.parquet(f"{data_dir('sf0.001')}/repo_tree_snapshots.parquet")
     listing.write.parquet(str(tmp_path / "repo_tree_snapshots.parquet"))
     assert sync.changed_files(spark, str(tmp_path)).count() == sync.manifest_snapshot(spark, str(tmp_path)).count() > 0
+
+
+def test_second_sync_on_the_same_state_copies_nothing(spark, tmp_path):
+    state, raw = str(tmp_path / "state"), str(tmp_path / "raw")
+    first = sync.incremental_sync(spark, data_dir("sf0.001"), state, raw)
+    failed = first.where("not copied").count()
+    assert first.where("copied").count() > 0
+    second = sync.incremental_sync(spark, data_dir("sf0.001"), state, raw)
+    assert second.where("copied").count() == 0 and second.count() == failed
+
+
+def test_run_that_died_before_saving_its_manifest_can_be_repeated(spark, monkeypatch):
+    listing, objects, state, raw = _setup(spark, _all_served())
+
+    def die(*args):
+        raise RuntimeError("stopped before saving")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sync, "save_manifest", die)
+        with pytest.raises(RuntimeError):
+            sync.run_sync(listing, objects, state, raw)
+    assert sync.run_sync(listing, objects, state, raw).n_changed == 5
+    assert sync.run_sync(listing, objects, state, raw).n_changed == 0
+
+
+def _source_folder(root, missing=()):
+    """A source folder and its tree document, made up from the listing."""
+    for path, kind, _ in LISTING:
+        if kind == "blob" and path not in missing:
+            file = root / "source" / path
+            file.parent.mkdir(parents=True, exist_ok=True)
+            file.write_bytes(_content(path))
+    (root / "tree.json").write_text(json.dumps({"sha": "x", "tree": [
+        {"path": p, "type": t, "sha": s, "mode": "100644"} for p, t, s in LISTING]}, indent=1))
+    return str(root / "source"), str(root / "raw zone"), str(root / "manifest.json"), str(root / "tree.json")
+
+
+def test_sync_from_a_source_folder(spark, tmp_path):
+    source, raw, manifest, tree = _source_folder(tmp_path, missing=["data/events/2.json"])
+    (tmp_path / "manifest.json").write_text(json.dumps(dict(PREVIOUS)))
+    rows = {r["path"]: r for r in sync.sync_source_tree(spark, source, raw, manifest, tree).collect()}
+    assert set(rows) == {"data/events/2.json", "data/matches/1/20.json", "database/x.json", "data/metadata/x.json"}
+    lost = rows.pop("data/events/2.json")
+    assert not lost["ok"] and lost["n_bytes"] is None and lost["written_sha"] is None and lost["error"]
+    for path, row in rows.items():
+        data = _content(path)
+        with open(os.path.join(raw, row["target_path"]), "rb") as f:
+            assert f.read() == data
+        assert row["ok"] and row["error"] is None and row["n_bytes"] == len(data)
+        assert row["written_sha"] == hashlib.sha1(b"blob %d\x00" % len(data) + data).hexdigest()
+    saved = json.loads((tmp_path / "manifest.json").read_text())
+    assert saved == {"data/events/1.json": "a", "data/events/2.json": "b1", "data/matches/1/20.json": "c",
+                     "database/x.json": "h", "data/metadata/x.json": "i"}
+    again = sync.sync_source_tree(spark, source, raw, manifest, tree).collect()
+    assert [r["path"] for r in again] == ["data/events/2.json"]
+
+
+def test_sync_of_a_listed_folder_without_a_manifest(spark, tmp_path):
+    source, raw, manifest, _ = _source_folder(tmp_path)
+    assert sync.sync_source_tree(spark, source, raw, manifest).where("ok").count() == 5
+    assert sync.sync_source_tree(spark, source, raw, manifest).count() == 0
+
+
+def test_tree_document_without_a_tree_is_an_error(spark, tmp_path):
+    (tmp_path / "tree.json").write_text('{"message": "not found"}')
+    with pytest.raises(ValueError, match="no array 'tree'"):
+        sync.read_tree_document(spark, str(tmp_path / "tree.json"))
+
+
+def test_exactly_one_json_value(spark):
+    # Texts made up for the test.
+    valid = ['{"a":1}', '{"a":1,"a":2}', "[" * 1100 + "]" * 1100, '{"a":' * 3000 + "1" + "}" * 3000, "1",
+             ' "x" \n', "null", "9" * 2000]
+    invalid = ['{"a":1} trailing', "[1] [2]", '{"a":1}}', "", "  ", "1,2", '1,"w":2', '1,"marker":1}',
+               '1],"marker":1}', "NaN", "{'a':1}", "[1,]", "01", "[1", "\ufeff1", '"a\nb"']
+    texts = [(text, True) for text in valid] + [(text, False) for text in invalid]
+    objects = spark.createDataFrame([(f"{i}.json", bytearray(text.encode())) for i, (text, _) in enumerate(texts)]
+                                    + [("bytes.json", bytearray(b'"\xff"'))], "path string, content binary")
+    got = {r["path"]: (r["valid"], r["top_level"]) for r in sync.check_json_validity(objects).collect()}
+    assert [got[f"{i}.json"][0] for i in range(len(texts))] == [ok for _, ok in texts]
+    assert [got[f"{i}.json"][1] for i in range(5)] == ["object", "object", "array", "object", "scalar"]
+    assert got["bytes.json"] == (False, None)

@@ -62,7 +62,8 @@ def xg() -> Column:
 
 
 def location_xy(location: Column) -> tuple[Column, Column]:
-    return F.element_at(location, 1), F.element_at(location, 2)
+    """The two coordinates; NULL where the location lacks one."""
+    return F.get(location, 0), F.get(location, 1)
 
 
 def on_pitch(location: Column) -> Column:

@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import maybe_broadcast
-
 
 def previous_value(df: DataFrame, keys: list[str], order: str, value: str, out: str,
                    block: int = 4096) -> DataFrame:
@@ -35,7 +33,8 @@ def previous_value(df: DataFrame, keys: list[str], order: str, value: str, out:
                            .getField("v").alias("__last")))
     wb = Window.partitionBy(*keys).orderBy(b)
     carry = last_per_block.select(*keys, b, F.lag("__last").over(wb).alias("__carry"))
-    joined = inner.join(maybe_broadcast(carry), [*keys, b], "left")
+    # The windowed rows are already partitioned by these keys; only the small side moves.
+    joined = inner.join(carry, [*keys, b], "left")
     result = F.when(F.col("__prev_order").isNotNull(), F.col("__prev_in_block")) \
         .otherwise(F.col("__carry"))
     return joined.withColumn(out, result).drop(b, "__prev_order", "__prev_in_block", "__carry")

@@ -58,11 +58,6 @@ def events_etl(spark: SparkSession, source_dir: str, target: str, mode: str = "e
     return spark.read.parquet(target)
 
 
-def flat_events_from_deliveries(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Raw-zone event rows (latest version of each file, repeats kept), flattened."""
-    return flatten_events(latest_file_versions(rows), keep=keep)
-
-
 def events_etl_from_deliveries(spark: SparkSession, tables_dir: str, target: str | None = None,
                                mode: str = "errorifexists") -> DataFrame:
     """The flat event table written from the event delivery table."""
@@ -336,23 +331,27 @@ def matches_upsert_latest(spark: SparkSession, tables_dir: str, root: str | None
 _TRACKED = ("home_score", "away_score", "match_date", "kick_off", "match_status", "referee_id")
 
 
-def version_history(records: DataFrame) -> DataFrame:
+_DELIVERY_KEY = ["match_id", "delivered_at", "source_path"]
+
+
+def delivered_states(records: DataFrame) -> DataFrame:
+    """The tracked values of each delivered match record."""
+    return records.withColumn("referee_id", F.col("referee.id")).select(*_DELIVERY_KEY, *_TRACKED)
+
+
+def version_history(states: DataFrame) -> DataFrame:
     """Change history of each match record: one row per period in which it stayed the same.
 
     Rows of a match are ordered by delivery time and file; a state starts at
     the first row and wherever a tracked value differs from the previous row
-    (NULL equals NULL). Repeated deliveries are dropped first. Windows are
-    per match over its deliveries, a short list per match.
+    (NULL equals NULL). ``states`` holds each delivery once. Windows are per
+    match over its deliveries, a short list per match.
     """
-    rows = (records.select("match_id", "delivered_at", "source_path", "home_score", "away_score",
-                           "match_date", "kick_off", "match_status",
-                           F.col("referee.id").alias("referee_id"))
-            .dropDuplicates(["match_id", "delivered_at", "source_path"]))
     w = Window.partitionBy("match_id").orderBy("delivered_at", "source_path")
     prev = F.struct(*[F.lag(c).over(w).alias(c) for c in _TRACKED])
     cur = F.struct(*[F.col(c) for c in _TRACKED])
     first = F.row_number().over(w) == 1
-    starts = (rows.withColumn("__start", first | ~cur.eqNullSafe(prev))
+    starts = (states.withColumn("__start", first | ~cur.eqNullSafe(prev))
               .where(F.col("__start")))
     ws = Window.partitionBy("match_id").orderBy("delivered_at", "source_path")
     return starts.select(
@@ -376,20 +375,27 @@ FROM p
 """
 
 
-def match_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Change history of each match record across deliveries."""
-    return version_history(read_table(spark, tables_dir, "match_records"))
-
-
-def merge_history_rows(existing_rows: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-    """Merge new deliveries into the stored delivery rows a history is derived from.
+def merge_match_history(spark: SparkSession, root: str, deliveries: DataFrame) -> DataFrame:
+    """Merge delivered match records into the history stored at ``root``; returns the history.
 
-    The history is a function of all deliveries, so the stored rows (one per
-    match and delivery) are unioned with the new ones and deduplicated;
-    re-merging the same batch changes nothing.
+    Stored are the tracked values of every delivery, not only of those that
+    started a state, so a delivery that arrives late splits a state
+    correctly. Each merge writes a new numbered snapshot, and readers take
+    the highest complete one: a crashed merge leaves the previous history in
+    place, and applying a batch twice changes nothing.
     """
-    merged = new_rows if existing_rows is None else existing_rows.unionByName(new_rows)
-    return merged.dropDuplicates(["match_id", "delivered_at", "source_path"])
+    stored = read_current_table(spark, root)
+    rows = delivered_states(deliveries)
+    merged = rows if stored is None else stored.unionByName(rows)
+    version = (_versions(root, spark) or [-1])[-1] + 1
+    merged.dropDuplicates(_DELIVERY_KEY).write.mode("overwrite").parquet(f"{root}/v={version}")
+    return version_history(spark.read.parquet(f"{root}/v={version}"))
+
+
+def match_version_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Change history of each match record, kept in a table that deliveries are merged into."""
+    root = root or new_work_dir(spark, "match-history")
+    return merge_match_history(spark, root, read_table(spark, tables_dir, "match_records"))
 
 
 MATCH_VERSION_HISTORY_SQL = r"""

@@ -164,11 +164,11 @@ ROLE_ACTIONS = ["Pass", "Ball Receipt*", "Carry", "Pressure", "Ball Recovery", "
                 "Interception", "Block", "Dribble", "Shot", "Goal Keeper", "Foul Committed", "Miscontrol"]
 
 
-def player_profiles(events: DataFrame, min_minutes: float = 30.0) -> DataFrame:
+def player_profiles(events: DataFrame) -> DataFrame:
     """Per-90-minute counts of each action type per player, plus pitch position.
 
     Minutes played in a match are taken as the span between the player's
-    first and last event (at least one minute); profiles need ``min_minutes``.
+    first and last event (at least one minute).
     """
     acting = events.where(ev.player_id().isNotNull())
     minute = F.col("minute") + F.col("second") / 60.0
@@ -176,25 +176,32 @@ def player_profiles(events: DataFrame, min_minutes: float = 30.0) -> DataFrame:
              .agg(F.greatest(F.max(minute) - F.min(minute), F.lit(1.0)).alias("minutes")))
     minutes = spans.groupBy("player_id").agg(F.sum("minutes").alias("minutes"))
     typed = acting.select(ev.player_id().alias("player_id"), ev.type_name().alias("type_name"),
-                          F.element_at("location", 1).alias("x"), F.element_at("location", 2).alias("y"))
+                          F.get("location", F.lit(0)).alias("x"), F.get("location", F.lit(1)).alias("y"))
     counts = (typed.groupBy("player_id")
               .agg(*[F.count(F.when(F.col("type_name") == a, 1)).alias(f"n_{i}") for i, a in enumerate(ROLE_ACTIONS)],
                    F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y")))
-    prof = counts.join(minutes, "player_id").where(F.col("minutes") >= min_minutes)
+    prof = counts.join(minutes, "player_id")
     per90 = [(F.col(f"n_{i}") * 90.0 / F.col("minutes")).alias(f"p90_{i}") for i in range(len(ROLE_ACTIONS))]
     return prof.select("player_id", "minutes", F.coalesce("mean_x", F.lit(60.0)).alias("mean_x"),
                        F.abs(F.coalesce("mean_y", F.lit(40.0)) - 40.0).alias("width"), *per90)
 
 
-def cluster_roles(profiles: DataFrame, k: int = 6, seed: int = 7, model_path: str | None = None) -> DataFrame:
-    """Group player profiles into ``k`` roles with k-means on standardised features."""
+def cluster_roles(profiles: DataFrame, k: int = 6, seed: int = 7, model_path: str | None = None,
+                  min_minutes: float = 30.0) -> DataFrame:
+    """Group player profiles into ``k`` roles with k-means on standardised features.
+
+    The roles are learned from players with ``min_minutes`` or more, whose
+    profiles are steady (from all players when fewer than ``k`` have them);
+    every player gets the nearest role.
+    """
     feats = [c for c in profiles.columns if c.startswith("p90_")] + ["mean_x", "width"]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=feats, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="role", k=k, seed=seed, maxIter=50),
     ])
-    model = pipe.fit(profiles)
+    steady = profiles.where(F.col("minutes") >= min_minutes)
+    model = pipe.fit(steady if steady.count() >= k else profiles)
     if model_path:
         model.write().overwrite().save(model_path)
     out = model.transform(profiles)

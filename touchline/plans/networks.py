@@ -61,7 +61,9 @@ def solve_expected_threat(zone_stats: pd.DataFrame, moves: pd.DataFrame, tol: fl
     trans = np.zeros((nz, nz))
     for r in zone_stats.itertuples(index=False):
         z = r.zone_x * GRID_Y + r.zone_y
-        shots[z], goals[z], move_n[z] = r.shots, r.goals, r.moves
+        shots[z] += r.shots
+        goals[z] += r.goals
+        move_n[z] += r.moves
     for r in moves.itertuples(index=False):
         trans[r.zone_x * GRID_Y + r.zone_y, r.end_x * GRID_Y + r.end_y] += r.n
     total = shots + move_n
@@ -105,6 +107,12 @@ def threat_grid(events: DataFrame) -> DataFrame:
                   .agg(F.count(F.when(F.col("is_shot"), 1)).alias("shots"),
                        F.count(F.when(F.col("is_shot") & F.col("is_goal"), 1)).alias("goals"),
                        F.count(F.when(move_ok, 1)).alias("moves")))
+    # One empty row, so that the grid is solved (all zeros) without any event.
+    none = F.lit(0).cast("bigint")
+    corner = events.sparkSession.range(1).select(
+        F.lit(0).alias("zone_x"), F.lit(0).alias("zone_y"),
+        none.alias("shots"), none.alias("goals"), none.alias("moves"))
+    zone_stats = zone_stats.unionByName(corner)
     moves = (base.where(move_ok).groupBy("zone_x", "zone_y", "end_x", "end_y")
              .agg(F.count(F.lit(1)).alias("n")))
     tagged = (zone_stats.select(F.lit("z").alias("kind"), "zone_x", "zone_y",

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from touchline.functions.casts import to_boolean, to_float, to_int, to_string
 from touchline.functions.datetime import concat_date_time as concat_text
 from touchline.functions.datetime import parse_wall_clock_utc
-from touchline.functions.hashing import git_blob_sha
 from touchline.functions.paths import source_url as url_of
 from touchline.functions.paths import target_path as raw_path_of
 from touchline.operators.raw_zone import latest_file_versions
@@ -116,14 +115,6 @@ def source_url(spark: SparkSession, tables_dir: str, base_uri: str = DEFAULT_SOU
     return select_json_files(spark, tables_dir).select("path", url_of(F.col("path"), base_uri).alias("url"))
 
 
-def file_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bytes served for each selected file of the latest commit: length and Git blob id, NULL if not served."""
-    objects = read_table(spark, tables_dir, "source_objects")
-    fetched = sync.attach_content(select_json_files(spark, tables_dir), objects)
-    return fetched.select("path", F.length("content").cast("bigint").alias("n_bytes"),
-                          git_blob_sha(F.col("content")).alias("content_sha"))
-
-
 # ---------------------------------------------------------------- reference queries
 
 SELECT_JSON_FILES_SQL = sync.MANIFEST_SNAPSHOT_SQL
@@ -153,9 +144,3 @@ DERIVE_AND_DROP_SQL = "SELECT * EXCLUDE (match_date, kick_off), " + r"""
                 try_strptime(match_date || ' ' || kick_off, '%Y-%m-%d %H:%M:%S'),
                 try_strptime(match_date || ' ' || kick_off, '%Y-%m-%d %H:%M')) AS match_datetime
 FROM (""" + FLATTEN_MATCHES_SQL + ")"
-
-FILE_FETCH_SQL = "WITH " + sync.SELECTED_FILES_SQL + r"""
-SELECT s.path, octet_length(o.content) AS n_bytes,
-       lower(sha1(encode('blob ' || octet_length(o.content)::VARCHAR) || '\x00'::BLOB || o.content)) AS content_sha
-FROM selected s LEFT JOIN source_objects o ON o.path = s.path
-"""

@@ -11,17 +11,19 @@ out of the manifest), so the next run retries it and nothing else.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.hashing import git_blob_sha
 from touchline.functions.paths import is_selected_json, parent_folder, target_path
 from touchline.operators.joins import maybe_broadcast
 from touchline.session import new_work_dir, read_table
-from touchline.sources.files import write_objects
+from touchline.sources.files import copy_files, list_files_with_hashes, write_objects
+from touchline.sources.json_files import read_json_documents
 from touchline.sources.manifest import (
     load_manifest,
     load_manifest_json,
@@ -274,22 +276,41 @@ FROM b LEFT JOIN o ON o.path = b.path
 """
 
 
-def check_json_validity(objects: DataFrame) -> DataFrame:
-    """Whether each served ``.json`` object is UTF-8 text holding exactly one JSON value.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # No limits on depth and length: they are no fault of the text.
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
+
 
-    Parsing uses Spark's native JSON-to-variant parser, in the JVM.
+def is_one_json_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value, white space around it allowed.
+
+    The text is put in two places, as a field's value and as an array's only
+    element, each followed by a marker field. Text after the first value
+    would have to go on with a field name in one place and must not in the
+    other, so the marker is found in both only when nothing follows. Spark's
+    parser skips the value without building it, at any depth.
     """
+    def marked(before: str, after: str) -> Column:
+        return F.from_json(F.concat(F.lit(before), text, F.lit(after)), "marker int", STRICT_JSON)["marker"]
+
+    return F.coalesce((marked('{"v":', ',"marker":1}') == 1) & (marked('{"v":[0,', '],"marker":1}') == 1), F.lit(False))
+
+
+def check_json_validity(objects: DataFrame) -> DataFrame:
+    """Whether each served ``.json`` object is UTF-8 text holding exactly one JSON value."""
     js = objects.where(F.col("path").endswith(".json"))
     text = F.col("content").cast("string")
-    utf8 = F.is_valid_utf8(text)
-    parsed = F.when(utf8, F.try_parse_json(text))
-    kind = F.upper(F.substring(F.schema_of_variant(parsed), 1, 6))
-    top = (F.when(parsed.isNull(), F.lit(None))
-           .when(kind.startswith("OBJECT"), F.lit("object"))
-           .when(kind.startswith("ARRAY"), F.lit("array"))
-           .otherwise(F.lit("scalar")))
-    return js.select("path", parsed.isNotNull().alias("valid"), top.alias("top_level"),
-                     F.length("content").cast("bigint").alias("n_bytes"))
+    valid = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & is_one_json_value(text)
+    first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
+    top = F.when(first == "{", "object").when(first == "[", "array").otherwise("scalar")
+    return (js.select("path", valid.alias("valid"), top.alias("top"), F.length("content").alias("n"))
+            .select("path", "valid", F.when(F.col("valid"), F.col("top")).alias("top_level"),
+                    F.col("n").cast("bigint").alias("n_bytes")))
 
 
 RAW_JSON_VALIDITY_SQL = r"""
@@ -374,30 +395,72 @@ def run_sync(listing: DataFrame, objects: DataFrame, state_root: str, raw_root:
     prev = load_manifest(spark, manifest_root)
     selected = select_json_files(listing, prefix)
     changed = changed_against(selected, prev)
-    run_id = (snapshot_versions(spark, manifest_root) or [-1])[-1] + 1
-    status = transfer(changed, objects, raw_root, f"{state_root}/runs/run={run_id}/status")
-    failed = status.where(~F.col("ok")).select("path")
-    keep_listed = selected.join(failed, "path", "left_anti")
-    keep_previous = prev.join(failed, "path", "left_semi")
-    nxt = keep_listed.unionByName(keep_previous)
-    version = save_manifest(nxt, manifest_root)
+    # Each attempt has a folder of its own, so a run that died can be repeated.
+    status = transfer(changed, objects, raw_root, f"{state_root}/runs/{uuid.uuid4().hex}/status")
+    version = save_manifest(next_manifest(selected, prev, status), manifest_root)
     if manifest_json:
         save_manifest_json(load_manifest(spark, manifest_root), manifest_json)
     out = status.select("path", "sha", "target_path", F.col("ok").alias("copied"), "n_bytes")
     return SyncResult(out, out.count(), version)
 
 
+def next_manifest(selected: DataFrame, previous: DataFrame, status: DataFrame) -> DataFrame:
+    """Manifest after a copy: listed hashes, but a file not copied keeps its previous one or stays absent."""
+    failed = status.where(~F.col("ok")).select("path")
+    return (selected.join(failed, "path", "left_anti")
+            .unionByName(previous.join(failed, "path", "left_semi")))
+
+
+def read_tree_document(spark: SparkSession, path: str) -> DataFrame:
+    """Entries ``(path, type, sha)`` of a tree document: one JSON object with an array ``tree``.
+
+    Raises ``ValueError`` when the document has no such array.
+    """
+    document = read_json_documents(spark, path, "tree array<struct<path: string, type: string, sha: string>>")
+    if document.where(F.col("tree").isNotNull()).isEmpty():
+        raise ValueError(f"{path} has no array 'tree'")
+    return document.select(F.inline("tree"))
+
+
+def sync_source_tree(spark: SparkSession, source_root: str, raw_root: str, manifest_json: str,
+                     tree_document: str | None = None, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """One whole sync of a source folder into the raw zone; one status row per new or changed file.
+
+    The tree document names the source's files and hashes; without one the
+    folder is listed and hashed. Files that the JSON manifest lacks (all of
+    them when there is no manifest) or holds with another hash are copied
+    by tasks, and a file that fails is reported and does not stop the
+    others. The manifest is replaced only afterwards, so a run that died
+    can simply be repeated.
+    """
+    work = new_work_dir(spark, "source-sync")
+    listing = (read_tree_document(spark, tree_document) if tree_document
+               else list_files_with_hashes(spark, source_root).withColumn("type", F.lit("blob")))
+    # Stored, so that the copy and the manifest go by the same listing.
+    select_json_files(listing, prefix).write.parquet(f"{work}/selected")
+    selected = spark.read.parquet(f"{work}/selected")
+    previous = load_manifest_json(spark, manifest_json)
+    changed = changed_against(selected, previous).withColumn("target_path", target_path(F.col("path")))
+    (copy_files(changed, source_root, raw_root).join(selected, "path")
+     .select("path", "sha", "target_path", "ok", "n_bytes", "written_sha", "error")
+     .write.parquet(f"{work}/status"))
+    status = spark.read.parquet(f"{work}/status")
+    save_manifest_json(next_manifest(selected, previous, status), manifest_json)
+    return status
+
+
 def start_state(manifest: DataFrame, state_root: str) -> None:
-    """Seed a sync state folder with a manifest saved by an earlier sync."""
-    save_manifest(manifest, f"{state_root}/manifest")
+    """Seed a sync state folder with a manifest saved elsewhere, unless it has one of its own."""
+    if not snapshot_versions(manifest.sparkSession, f"{state_root}/manifest"):
+        save_manifest(manifest, f"{state_root}/manifest")
 
 
 def incremental_sync(spark: SparkSession, tables_dir: str, state_root: str | None = None,
                      raw_root: str | None = None) -> DataFrame:
     """Sync the latest commit's new or changed JSON files into the raw zone.
 
-    The state folder is seeded with the saved manifest; the result lists
-    every changed path with its copy status.
+    A new state folder starts from the saved manifest; later runs on it go on
+    from their own. The result lists every changed path with its copy status.
     """
     snapshots, manifest = _tables(spark, tables_dir)
     work = new_work_dir(spark, "sync")

@@ -49,21 +49,25 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     path = f"{root}/touchline/{name}-{uuid.uuid4().hex[:12]}"
-    if _is_local_path(path):
-        os.makedirs(_strip_file_scheme(path), exist_ok=True)
+    fs, hadoop_path = hadoop_filesystem(spark, path)
+    fs.mkdirs(hadoop_path)
     return path
 
 
-def _is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def hadoop_filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as an object of its own."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _strip_file_scheme(path: str) -> str:
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that Python tasks use the file system that Spark uses.
+
+    A path without a scheme is on the cluster's default file system, which
+    need not be the local one.
+    """
+    fs, hadoop_path = hadoop_filesystem(spark, path)
+    return fs.makeQualified(hadoop_path).toString()
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -108,7 +112,7 @@ def ship_library(spark: SparkSession) -> None:
     target = new_work_dir(spark, "pylib") + "/touchline.zip"
     from touchline.sources.files import filesystem
 
-    filesys, path = filesystem(target)
+    filesys, path = filesystem(qualified_path(spark, target))
     with filesys.open_output_stream(path) as out:
         out.write(buf.getvalue())
     sc.addPyFile(target)

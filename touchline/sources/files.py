@@ -8,15 +8,19 @@ only sees small frontier lists, never file contents.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.hashing import git_blob_sha_bytes
+from touchline.session import checkpoint_root, qualified_path, ship_library
+
 _READ_CHUNK = 1 << 20
 
 
@@ -33,10 +37,6 @@ def filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
-def _join(root: str, rel: str) -> str:
-    return root.rstrip("/") + "/" + rel.lstrip("/")
-
-
 def _list_level(batches: Iterator[pd.DataFrame], root: str) -> Iterator[pd.DataFrame]:
     from pyarrow import fs as pafs
 
@@ -68,10 +68,9 @@ def list_tree(spark: SparkSession, root: str, parallelism: int | None = None) ->
     names starting with ``_`` are included, as are empty files; folders are
     not rows.
     """
-    from touchline.session import checkpoint_root, ship_library
-
     checkpoint_root(spark)
     ship_library(spark)
+    root = qualified_path(spark, root)
     parallelism = parallelism or spark.sparkContext.defaultParallelism
     schema = "rel string, is_dir boolean, n_bytes bigint"
     frontier = spark.createDataFrame([("",)], "rel string")
@@ -116,48 +115,56 @@ def list_files_with_hashes(spark: SparkSession, root: str) -> DataFrame:
     Files are streamed through SHA-1 in chunks, so memory does not grow with
     file size, and spread over tasks by path.
     """
+    root = qualified_path(spark, root)
     files = list_tree(spark, root)
     n = spark.sparkContext.defaultParallelism
     return (files.repartition(n, "path")
             .mapInPandas(lambda it: _hash_files(it, root), "path string, n_bytes bigint, sha string"))
 
 
-def _write_objects(batches: Iterator[pd.DataFrame], root: str) -> Iterator[pd.DataFrame]:
-    from touchline.functions.hashing import git_blob_sha_bytes
+def _put(filesys, dest: str, chunks: Iterable[bytes]) -> None:
+    """Write ``dest`` whole: a retried task never leaves a half-written file behind."""
+    folder, name = posixpath.split(dest)
+    tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+    # Stores that keep a content type take it from here; others ignore it.
+    metadata = {"Content-Type": "application/json"} if name.endswith(".json") else None
+    filesys.create_dir(folder, recursive=True)
+    try:
+        with filesys.open_output_stream(tmp, metadata=metadata) as out:
+            for chunk in chunks:
+                out.write(chunk)
+        filesys.move(tmp, dest)
+    except BaseException:
+        with contextlib.suppress(OSError):
+            filesys.delete_file(tmp)
+        raise
+
+
+def _statuses(batch: pd.DataFrame, write: Callable[[tuple], tuple[int, str]]) -> pd.DataFrame:
+    """One status row per file; ``write`` returns its bytes and Git blob id or raises ``OSError``."""
+    rows = []
+    for file in batch.itertuples(index=False):
+        try:
+            rows.append((True, *write(file), None))
+        except OSError as error:
+            rows.append((False, None, None, str(error) or type(error).__name__))
+    status = pd.DataFrame(rows, columns=["ok", "n_bytes", "written_sha", "error"])
+    return pd.concat([batch[["path", "target_path"]].reset_index(drop=True),
+                      status.astype({"n_bytes": "Int64"})], axis=1)
+
 
+def _write_objects(batches: Iterator[pd.DataFrame], root: str) -> Iterator[pd.DataFrame]:
     filesys, base = filesystem(root)
-    base = base.rstrip("/")
+
+    def write(file) -> tuple[int, str]:
+        if file.content is None:
+            raise FileNotFoundError("not served")
+        data = bytes(file.content)
+        _put(filesys, f"{base.rstrip('/')}/{file.target_path}", [data])
+        return len(data), git_blob_sha_bytes(data)
+
     for batch in batches:
-        oks, sizes, shas, errors = [], [], [], []
-        for target, content in zip(batch["target_path"], batch["content"]):
-            if content is None or (isinstance(content, float) and pd.isna(content)):
-                oks.append(False)
-                sizes.append(None)
-                shas.append(None)
-                errors.append("not served")
-                continue
-            data = bytes(content)
-            dest = base + "/" + target
-            tmp = posixpath.join(posixpath.dirname(dest), f".{posixpath.basename(dest)}.{uuid.uuid4().hex}.tmp")
-            try:
-                filesys.create_dir(posixpath.dirname(dest), recursive=True)
-                with filesys.open_output_stream(tmp) as out:
-                    out.write(data)
-                # The rename replaces the target at once, so a retried task
-                # never leaves a half-written file behind.
-                filesys.move(tmp, dest)
-                oks.append(True)
-                sizes.append(len(data))
-                shas.append(git_blob_sha_bytes(data))
-                errors.append(None)
-            except OSError as exc:
-                oks.append(False)
-                sizes.append(None)
-                shas.append(None)
-                errors.append(str(exc))
-        yield pd.DataFrame({"path": batch["path"], "target_path": batch["target_path"], "ok": oks,
-                            "n_bytes": pd.array(sizes, dtype="Int64"), "written_sha": shas,
-                            "error": errors})
+        yield _statuses(batch, write)
 
 
 WRITE_STATUS_SCHEMA = ("path string, target_path string, ok boolean, n_bytes bigint, "
@@ -173,41 +180,50 @@ def write_objects(objects: DataFrame, root: str, parallelism: int | None = None)
     result is lazy: run it once (for example by writing it to a status
     table) so files are not written again by a second action.
     """
-    from touchline.session import ship_library
-
     spark = objects.sparkSession
     ship_library(spark)
+    root = qualified_path(spark, root)
     n = parallelism or spark.sparkContext.defaultParallelism
     return (objects.select("path", "target_path", "content")
             .repartition(n, "path")
             .mapInPandas(lambda it: _write_objects(it, root), WRITE_STATUS_SCHEMA))
 
 
-def _read_objects(batches: Iterator[pd.DataFrame], root: str) -> Iterator[pd.DataFrame]:
+def _copy_files(batches: Iterator[pd.DataFrame], source_root: str, root: str) -> Iterator[pd.DataFrame]:
+    source, source_base = filesystem(source_root)
     filesys, base = filesystem(root)
-    base = base.rstrip("/")
+
+    def write(file) -> tuple[int, str]:
+        with source.open_input_file(f"{source_base.rstrip('/')}/{file.path}") as stream:
+            size = stream.size()
+            digest = hashlib.sha1(b"blob %d\x00" % size)
+
+            def chunks() -> Iterator[bytes]:
+                n_read = 0
+                while chunk := stream.read(_READ_CHUNK):
+                    digest.update(chunk)
+                    n_read += len(chunk)
+                    yield chunk
+                if n_read != size:
+                    raise OSError(f"the file changed while it was read: {n_read} bytes instead of {size}")
+
+            _put(filesys, f"{base.rstrip('/')}/{file.target_path}", chunks())
+        return size, digest.hexdigest()
+
     for batch in batches:
-        contents = []
-        for rel in batch["path"]:
-            try:
-                with filesys.open_input_stream(base + "/" + rel) as f:
-                    contents.append(f.read())
-            except (OSError, FileNotFoundError):
-                contents.append(None)
-        yield batch.assign(content=contents)
-
-
-def fetch_objects(paths: DataFrame, root: str) -> DataFrame:
-    """Bytes of each ``path`` under a source root, read inside tasks; NULL when missing."""
-    from touchline.session import ship_library
-
-    ship_library(paths.sparkSession)
-    n = paths.sparkSession.sparkContext.defaultParallelism
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in paths.schema.fields)
-    return (paths.repartition(n, "path")
-            .mapInPandas(lambda it: _read_objects(it, root), cols + ", content binary"))
-
-
-def join_path(root: str, rel: str) -> str:
-    """``root/rel`` with exactly one separator."""
-    return _join(root, rel)
+        yield _statuses(batch, write)
+
+
+def copy_files(files: DataFrame, source_root: str, root: str) -> DataFrame:
+    """Copy ``<source_root>/<path>`` unchanged to ``<root>/<target_path>`` for each row, inside tasks.
+
+    The bytes go from one store to the other in pieces, so no file is held
+    whole and none passes through a shuffle. Returns the same status rows as
+    :func:`write_objects`, and like there the result is lazy: run it once.
+    """
+    spark = files.sparkSession
+    ship_library(spark)
+    source_root, root = qualified_path(spark, source_root), qualified_path(spark, root)
+    return (files.select("path", "target_path")
+            .repartition(spark.sparkContext.defaultParallelism, "path")
+            .mapInPandas(lambda it: _copy_files(it, source_root, root), WRITE_STATUS_SCHEMA))
