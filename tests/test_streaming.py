@@ -93,3 +93,14 @@ def test_delivery_hour_counts(spark):
     assert got == {h10: (h11, 5, 2), h12: (dt.datetime(2024, 1, 1, 13), 2, 1)}
     complete = spark.read.parquet(root + "/state/complete").collect()
     assert [r["window_start"] for r in complete] == [h10]
+
+
+def test_event_dedup_of_deliveries_read_out_of_order(spark):
+    root = tempfile.mkdtemp(prefix="touchline-stream-")
+    src = root + "/deliveries"
+    # The new version of file 1 is read first, its first version in a later run.
+    for i in (2, 0):
+        spark.createDataFrame(DELIVERIES[i], SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        stream = deliveries.stream_source(spark, src, max_files_per_trigger=1)
+        rows = {r["id"]: r["first_delivered"] for r in deliveries.dedupe_event_stream(spark, stream, _job(root)).collect()}
+    assert rows == {"a": T1, "b": T1, "e": T3}

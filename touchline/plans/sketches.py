@@ -35,8 +35,9 @@ APPROX_DISTINCT_PLAYERS_FIELDS = [
 
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct players per competition."""
-    return distinct_players_per_competition(load_raw_events(spark, tables_dir, APPROX_DISTINCT_PLAYERS_FIELDS),
-                                            load_current_matches(spark, tables_dir))
+    # The sketch ignores repeats, so repeated rows need no shuffle to remove them.
+    events = load_raw_events(spark, tables_dir, APPROX_DISTINCT_PLAYERS_FIELDS, dedupe=False)
+    return distinct_players_per_competition(events, load_current_matches(spark, tables_dir))
 
 
 def pass_length_percentiles(events: DataFrame, accuracy: int = 1000) -> DataFrame:

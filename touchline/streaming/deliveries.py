@@ -7,8 +7,7 @@ and every micro-batch writes its results under its own batch id, so a
 replayed batch overwrites exactly what it wrote before (exactly-once
 output). State that must outlive a batch lives in Parquet tables in the
 job's state folder, partitioned by a hash bucket of the file path, so each
-batch reads only the buckets its own files fall in (dynamic partition
-pruning on the bucket column).
+batch reads only the buckets its own files fall in.
 
 The unit of delivery is a file version: all rows of one
 (``source_path``, ``delivered_at``) arrive in the same micro-batch, as they
@@ -33,6 +32,11 @@ def _bucket(col: str = "source_path") -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
+def _buckets_of(batch: DataFrame) -> list[int]:
+    """Path buckets of a batch's files, at most ``BUCKETS``; as plain values they prune the state's folders."""
+    return [r["bucket"] for r in batch.select(_bucket().alias("bucket")).distinct().collect()]
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -150,12 +154,12 @@ SEEN_SCHEMA = ("source_path string, id string, first_delivered timestamp_ntz, ty
 
 
 def dedupe_event_stream(spark: SparkSession, source: DataFrame, job: StreamJob) -> DataFrame:
-    """Pass on each (file, event id) only the first time it is seen.
+    """Each (file, event id) once, with its earliest delivery.
 
-    Within a batch the earliest delivery of a key wins (``min_by`` over the
-    delivery time); keys already seen are dropped with an anti-join against
-    the seen table, read only for the path buckets present in the batch.
-    The output is append-only; its rows are the seen table.
+    A batch passes on the keys not seen before, looked up only in the path
+    buckets its own files fall in. Files are read by modification time, so an
+    older delivery can come later: it is then appended too, and the result
+    takes the earliest. The log of passed-on rows is the state; it only grows.
     """
     seen_path = f"{job.state}/seen"
 
@@ -166,13 +170,17 @@ def dedupe_event_stream(spark: SparkSession, source: DataFrame, job: StreamJob)
                                F.col("delivered_at")).alias("f"))
                  .select("source_path", "id", "f.first_delivered", "f.type_name")
                  .withColumn("bucket", _bucket()))
-        seen = _existing(spark, seen_path, SEEN_SCHEMA)
-        earlier = seen.where(F.col("batch_id") < batch_id).select("bucket", "source_path", "id")
-        new = first.join(earlier, ["bucket", "source_path", "id"], "left_anti")
+        seen = (_existing(spark, seen_path, SEEN_SCHEMA)
+                .where((F.col("batch_id") < batch_id) & F.col("bucket").isin(_buckets_of(batch)))
+                .groupBy("bucket", "source_path", "id").agg(F.min("first_delivered").alias("seen_at")))
+        new = (first.join(seen, ["bucket", "source_path", "id"], "left")
+               .where(F.col("seen_at").isNull() | (F.col("first_delivered") < F.col("seen_at"))).drop("seen_at"))
         _write_batch(new, seen_path, batch_id, ["bucket"])
 
     run_to_completion(source.select("source_path", "id", "delivered_at", "type"), handle, job.checkpoint)
-    return _existing(spark, seen_path, SEEN_SCHEMA).select("source_path", "id", "first_delivered", "type_name")
+    return (_existing(spark, seen_path, SEEN_SCHEMA).groupBy("source_path", "id")
+            .agg(F.min("first_delivered").alias("first_delivered"),
+                 F.min_by("type_name", "first_delivered").alias("type_name")))
 
 
 def stream_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,8 +200,9 @@ def live_scores(spark: SparkSession, source: DataFrame, job: StreamJob) -> DataF
 
     State is keyed by file: each batch writes, for every file version it
     holds, the goals of each team acting in it (rows repeated in the file
-    counted once). The score table takes, per file, the latest version
-    written so far; it is rewritten after each batch.
+    counted once), and then the scores of the batch's own files, from the latest
+    version of each seen so far. In the score table a match's highest batch
+    replaces its earlier ones.
     """
     versions_path = f"{job.state}/file_versions"
     scores_path = f"{job.state}/scores"
@@ -207,8 +216,10 @@ def live_scores(spark: SparkSession, source: DataFrame, job: StreamJob) -> DataF
                        .agg(F.count(F.when(F.col("is_goal"), 1)).alias("goals"))
                        .withColumn("bucket", _bucket()))
         _write_batch(per_version, versions_path, batch_id, ["bucket"])
-        current_scores(_existing(spark, versions_path, VERSION_SCHEMA)).write.mode("overwrite").parquet(
-            f"{scores_path}/batch_id={batch_id}")
+        versions = (_existing(spark, versions_path, VERSION_SCHEMA)
+                    .where(F.col("bucket").isin(_buckets_of(batch)))
+                    .join(batch.select("source_path").distinct(), "source_path", "left_semi"))
+        current_scores(versions).write.mode("overwrite").parquet(f"{scores_path}/batch_id={batch_id}")
 
     run_to_completion(source.select("source_path", "delivered_at", "id", "team", "type", "shot"),
                       handle, job.checkpoint)
