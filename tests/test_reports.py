@@ -9,8 +9,10 @@ import pandas as pd
 import pytest
 
 from given_tables import data_dir, duck_views
-from touchline.plans import event_files, networks, sketches
+from touchline.operators.raw_zone import latest_file_versions
+from touchline.plans import etl, event_files, networks, profile, sketches
 from touchline.plans.sql_common import RAW_EVENTS_CTE
+from touchline.session import read_table
 
 SCALES = ["sf0.01", "odd"]
 
@@ -182,3 +184,41 @@ def test_expected_threat_by_brute_force(spark, scale):
     got = {(r["zone_x"], r["zone_y"]): r["xt"] for r in networks.expected_threat_grid(spark, data_dir(scale)).collect()}
     for (x, y), v in got.items():
         assert abs(v - xt[x, y]) < 1e-9
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_threat_added_by_brute_force(spark, scale):
+    grid = {(r["zone_x"], r["zone_y"]): r["xt"] for r in networks.expected_threat_grid(spark, data_dir(scale)).collect()}
+    moves = _raw(duck_views(scale), "e.player.id AS player, e.\"type\".name AS kind, e.location AS a, "
+                 "CASE WHEN e.\"type\".name = 'Carry' THEN e.carry.end_location "
+                 "WHEN e.\"type\".name = 'Pass' AND e.pass.outcome IS NULL THEN e.pass.end_location END AS b")
+    expected = {}
+    for player, kind, *ends in moves.dropna().itertuples(index=False):
+        if all(len(p) >= 2 and 0 <= p[0] <= 120 and 0 <= p[1] <= 80 for p in ends):
+            start, end = (grid[min(int(p[0] // 10), 11), min(int(p[1] // 10), 7)] for p in ends)
+            sums = expected.setdefault(int(player), [0, 0, 0.0, 0.0])
+            sums[kind == "Carry"] += 1
+            sums[2 + (kind == "Carry")] += end - start
+    got = {r[0]: r[1:] for r in networks.player_threat_added(spark, data_dir(scale)).collect()}
+    assert set(got) == set(expected)
+    assert all(got[player] == pytest.approx(sums, abs=1e-9) for player, sums in expected.items())
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_profile_by_pandas(spark, scale):
+    flat = etl.flatten_events(latest_file_versions(read_table(spark, data_dir(scale), "match_event_rows")))
+    rows = flat.toPandas()
+    got = {r[0]: r[1:] for r in profile.flat_event_profile(spark, data_dir(scale)).collect()}
+    assert len(got) == 145
+    for name in flat.columns:
+        filled = rows[name].dropna()
+        assert got[name] == (len(rows), len(filled), len({tuple(v) if isinstance(v, (list, np.ndarray)) else v for v in filled}))
+
+
+def test_profile_of_odd_values(spark):
+    table = spark.createDataFrame([(0.0, [1.0, -0.0], "a"), (-0.0, [1.0, 0.0], "A"), (None, [], "a ")],
+                                  "x double, points array<double>, name string")
+    assert sorted(map(tuple, profile.profile_columns(table).collect())) == [
+        ("name", 3, 3, 3), ("points", 3, 3, 2), ("x", 3, 2, 1)]
+    assert sorted(map(tuple, profile.profile_columns(table.limit(0)).collect())) == [
+        ("name", 0, 0, 0), ("points", 0, 0, 0), ("x", 0, 0, 0)]

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.casts import to_int
 from touchline.functions.paths import match_id_from_path
-from touchline.plans.sync import is_one_json_value
-from touchline.session import new_work_dir, read_table
-from touchline.sources.sinks import write_parquet
+from touchline.plans.served_files import checked_json_files, write_flat_files
+from touchline.session import read_table
 
 LINEUP_FOLDER = "data/lineups/"
 
@@ -18,21 +17,13 @@ TEAM_SHEETS = ("array<struct<team_id: string, team_name: string, "
                "lineup: array<struct<player_id: string, player_name: string, jersey_number: string>>>>")
 
 
-def checked_lineup_files(objects: DataFrame) -> DataFrame:
-    """Text of each served lineup file, and whether it is valid JSON."""
-    text = F.col("content").cast("string")
-    valid = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & is_one_json_value(text)
-    return (objects.where(F.col("path").startswith(LINEUP_FOLDER) & F.col("path").endswith(".json"))
-            .select("path", text.alias("text"), valid.alias("valid")))
-
-
 def flat_lineups(files: DataFrame) -> DataFrame:
-    """One row per player entry of the valid files, repeats kept.
+    """One row per player entry of valid lineup files, repeats kept.
 
     A number that is missing, malformed or out of range becomes NULL; names
     stay as they are. Teams without players give no row.
     """
-    return (files.where("valid")
+    return (files
             .select(to_int(match_id_from_path(F.col("path"))).alias("match_id"),
                     F.explode(F.from_json("text", TEAM_SHEETS)).alias("team"))
             .select("match_id", "team", F.explode("team.lineup").alias("player"))
@@ -43,14 +34,6 @@ def flat_lineups(files: DataFrame) -> DataFrame:
 
 def lineups_etl(spark: SparkSession, tables_dir: str, target: str | None = None, rejected: str | None = None,
                 mode: str = "errorifexists") -> DataFrame:
-    """Write the flat table of all players on team sheets; returns the written table.
-
-    Paths of files that are not valid JSON are written to ``rejected`` and do
-    not stop the others.
-    """
-    work = new_work_dir(spark, "lineups")
-    target, rejected = target or f"{work}/flat", rejected or f"{work}/rejected"
-    files = checked_lineup_files(read_table(spark, tables_dir, "source_objects"))
-    write_parquet(flat_lineups(files), target, mode)
-    write_parquet(files.where("NOT valid").select("path"), rejected, mode)
-    return spark.read.parquet(target)
+    """Write the flat table of all players on team sheets; returns the written table."""
+    files = checked_json_files(read_table(spark, tables_dir, "source_objects"), LINEUP_FOLDER)
+    return write_flat_files(spark, files, flat_lineups, target, rejected, mode)

@@ -82,6 +82,23 @@ def solve_expected_threat(zone_stats: pd.DataFrame, moves: pd.DataFrame, tol: fl
     raise RuntimeError(f"expected threat has not settled after {max_iter} iterations")
 
 
+def zoned_actions(events: DataFrame, *keep) -> DataFrame:
+    """Events on the pitch with the zones they start and end in, and whether they are moves, shots or goals.
+
+    Moves are completed passes and carries; other events, and moves that end
+    off the pitch, have no end zone. ``keep`` are further columns to carry.
+    """
+    zx, zy = _zone(*ev.location_xy(F.col("location")))
+    end = (F.when(ev.is_completed_pass(), F.col("pass.end_location"))
+           .when(ev.is_type("Carry"), F.col("carry.end_location")))
+    ex, ey = _zone(*ev.location_xy(end))
+    return (events.select(*keep, zx.alias("zone_x"), zy.alias("zone_y"), ex.alias("end_x"), ey.alias("end_y"),
+                          (ev.is_completed_pass() | ev.is_type("Carry")).alias("is_move"),
+                          (ev.is_shot() & F.col("location").isNotNull()).alias("is_shot"),
+                          ev.is_shot_goal().alias("is_goal"))
+            .where(F.col("zone_x").isNotNull()))
+
+
 def threat_grid(events: DataFrame) -> DataFrame:
     """Expected-threat value of every zone of a 12 by 8 grid from moves and shots.
 
@@ -89,19 +106,7 @@ def threat_grid(events: DataFrame) -> DataFrame:
     at most 96 zone rows and 96 x 96 transition rows); the fixed point is
     then solved on that bounded grid in a single task.
     """
-    x, y = ev.location_xy(F.col("location"))
-    zx, zy = _zone(x, y)
-    pass_end = F.col("pass.end_location")
-    carry_end = F.col("carry.end_location")
-    end = (F.when(ev.is_completed_pass(), pass_end)
-           .when(ev.is_type("Carry"), carry_end))
-    ex, ey = ev.location_xy(end)
-    ezx, ezy = _zone(ex, ey)
-    base = events.select(zx.alias("zone_x"), zy.alias("zone_y"), ezx.alias("end_x"), ezy.alias("end_y"),
-                         (ev.is_completed_pass() | ev.is_type("Carry")).alias("is_move"),
-                         (ev.is_shot() & F.col("location").isNotNull()).alias("is_shot"),
-                         ev.is_shot_goal().alias("is_goal"))
-    base = base.where(F.col("zone_x").isNotNull())
+    base = zoned_actions(events)
     move_ok = F.col("is_move") & F.col("end_x").isNotNull()
     zone_stats = (base.groupBy("zone_x", "zone_y")
                   .agg(F.count(F.when(F.col("is_shot"), 1)).alias("shots"),
@@ -146,6 +151,36 @@ def expected_threat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected threat of each zone of a twelve by eight pitch grid."""
     return threat_grid(load_raw_events(spark, tables_dir, EXPECTED_THREAT_GRID_FIELDS))
 
+
+
+def threat_added(events: DataFrame, grid: DataFrame) -> DataFrame:
+    """What each player's passes and carries added in expected threat, by a grid from :func:`threat_grid`.
+
+    A move adds the value of the zone it ends in less that of the zone it
+    starts in. The grid's 96 values go into the plan as constants, so the
+    events are read once and only each player's sums are shuffled.
+    """
+    cells = {(r["zone_x"], r["zone_y"]): r["xt"] for r in grid.collect()}
+    values = F.array(*(F.lit(cells[x, y]) for x in range(GRID_X) for y in range(GRID_Y)))
+
+    def value(x: str, y: str):
+        return F.get(values, F.col(x) * GRID_Y + F.col(y))
+
+    is_pass = F.col("kind") == "Pass"
+    added = value("end_x", "end_y") - value("zone_x", "zone_y")
+    return (zoned_actions(events, ev.player_id().alias("player_id"), ev.type_name().alias("kind"))
+            .where("player_id IS NOT NULL AND is_move AND end_x IS NOT NULL")
+            .groupBy("player_id")
+            .agg(ev.count_if(is_pass).alias("passes"), ev.count_if(~is_pass).alias("carries"),
+                 F.sum(F.when(is_pass, added).otherwise(0.0)).alias("pass_threat"),
+                 F.sum(F.when(~is_pass, added).otherwise(0.0)).alias("carry_threat")))
+
+
+def player_threat_added(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected threat that each player's passes and carries added."""
+    events = load_raw_events(spark, tables_dir, [*EXPECTED_THREAT_GRID_FIELDS, "player.id"])
+    return threat_added(events, threat_grid(events))
+
 # ---------------------------------------------------------------- Elo
 
 

@@ -110,23 +110,29 @@ def count_delivery_hours(spark: SparkSession, source: DataFrame, job: StreamJob)
     Each batch writes partial counts per (hour, file version); the per-window
     totals sum the partials and count distinct file versions, so a version
     split over batches is still one file. A window is emitted to the
-    ``complete`` table once the stream has moved past its end.
+    ``complete`` table once the stream has moved past its end, and again if
+    rows for it come later: its highest batch replaces the earlier ones.
+    Partials are stored by day, and a batch reads only its own days and the
+    last day before, which holds the windows that were still open.
     """
     partials = f"{job.state}/partials"
     complete = f"{job.state}/complete"
-    partial_schema = "window_start timestamp_ntz, source_path string, delivered_at timestamp_ntz, n_rows bigint, batch_id int"
+    partial_schema = ("window_start timestamp_ntz, source_path string, delivered_at timestamp_ntz, n_rows bigint, "
+                      "day date, batch_id int")
+    complete_schema = "window_start timestamp_ntz, window_end timestamp_ntz, n_rows bigint, n_files bigint, batch_id int"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = (batch.groupBy(F.date_trunc("hour", F.col("delivered_at")).alias("window_start"),
                               "source_path", "delivered_at")
-                .agg(F.count(F.lit(1)).alias("n_rows")))
-        _write_batch(part, partials, batch_id)
-        written = _existing(spark, partials, partial_schema)
-        totals = _hour_totals(written)
+                .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("day", F.to_date("window_start")))
+        last_day = _existing(spark, partials, partial_schema).where(F.col("batch_id") < batch_id).agg(F.max("day")).first()[0]
+        days = {r["day"] for r in batch.select(F.to_date("delivered_at").alias("day")).distinct().collect()}
+        _write_batch(part, partials, batch_id, ["day"])
+        written = _existing(spark, partials, partial_schema).where(F.col("day").isin([*days, *filter(None, [last_day])]))
         horizon = written.agg(F.max("delivered_at")).first()[0]
-        done = _existing(spark, complete, "window_start timestamp_ntz, batch_id int")
-        fresh = (totals.where(F.col("window_end") <= F.lit(horizon))
-                 .join(done.select("window_start"), "window_start", "left_anti"))
+        done = _existing(spark, complete, complete_schema).where(F.col("batch_id") < batch_id)
+        fresh = (_hour_totals(written).where(F.col("window_end") <= F.lit(horizon))
+                 .join(done, ["window_start", "n_rows", "n_files"], "left_anti"))
         _write_batch(fresh, complete, batch_id)
 
     run_to_completion(source.select("source_path", "delivered_at"), handle, job.checkpoint)
