@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from given_tables import data_dir
@@ -59,15 +61,18 @@ def test_pass_model_beats_base_rate_on_held_out_matches(spark):
     assert ratio <= 0.97
 
 
-def test_shot_model_scores_held_out_shots_only(spark):
-    d = data_dir("sf0.01")
-    path = tempfile.mkdtemp(prefix="touchline-model-") + "/model"
-    scored = models.shot_goal_model(spark, d, model_path=path)
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_each_shot_is_scored_by_a_model_of_other_matches(spark, scale, tmp_path):
+    d = data_dir(scale)
+    scored = models.shot_goal_model(spark, d, model_path=str(tmp_path / "models"))
+    features = models.shot_features(load_raw_events(spark, d, models.SHOT_GOAL_MODEL_FIELDS))
     rows = scored.collect()
-    assert rows and all(r["match_id"] % 5 == 0 and 0.0 <= r["p_goal"] <= 1.0 for r in rows)
-    from pyspark.ml import PipelineModel
-
-    assert len(PipelineModel.load(path).stages) > 0
+    assert sorted((r["match_id"], r["id"]) for r in rows) == sorted(map(tuple, features.select("match_id", "id").collect()))
+    assert all(0.0 <= r["p_goal"] <= 1.0 for r in rows)
+    assert sorted(p.name for p in (tmp_path / "models").iterdir()) == [f"group-{g}" for g in range(5)]
+    if len(rows) >= 500:  # fewer say little about a model
+        ratio = models.log_loss(scored, features, "p_goal") / models.baseline_log_loss(features, tuple(range(5)))
+        assert ratio <= 0.97
 
 
 def test_player_roles_cover_each_player_once(spark):

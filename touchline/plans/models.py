@@ -2,15 +2,17 @@
 
 Models are Spark ML pipelines (feature encoding, assembly, then logistic
 regression or k-means), trained distributed over the training matches and
-saved to the shared work folder. Matches are split by id: a match whose id
-is divisible by 5 is held out.
+saved to the shared work folder. Matches form five groups by id. Passes are
+scored in the group of ids divisible by 5 by a model of the others; shots are
+few, so each group is scored by a model of its own, trained on the other four.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -26,8 +28,16 @@ GOAL_X, GOAL_Y = 120.0, 40.0
 POST_HALF_WIDTH = 4.0
 
 
+GROUPS = 5
+
+
+def match_group(match_id) -> F.Column:
+    """Group of a match, 0 to 4; files whose name is no id are in group 0."""
+    return F.coalesce(F.pmod(match_id, F.lit(GROUPS)), F.lit(0))
+
+
 def is_held_out(match_id) -> F.Column:
-    return (match_id % 5) == 0
+    return match_group(match_id) == 0
 
 
 def _flag(col) -> F.Column:
@@ -81,32 +91,36 @@ def pass_features(events: DataFrame) -> DataFrame:
         _flag(F.col("under_pressure")).alias("under_pressure"))
 
 
-def _classifier(numeric: list[str], categorical: list[str]) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
-                            outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in categorical], outputCol="raw",
-                                handleInvalid="keep")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001,
-                            elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, lr])
-
-
-def fit_and_score(features: DataFrame, numeric: list[str], categorical: list[str], out_col: str,
-                  model_path: str) -> DataFrame:
-    """Train on training matches, save the fitted pipeline, score the held-out matches."""
-    train = features.where(~is_held_out(F.col("match_id")))
-    test = features.where(is_held_out(F.col("match_id")))
-    model = _classifier(numeric, categorical).fit(train)
+def _classifier(numeric: list[str], categorical: list[str], penalty: float) -> Pipeline:
+    indexed, encoded = [f"{c}_ix" for c in categorical], [f"{c}_oh" for c in categorical]
+    return Pipeline(stages=[
+        StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=numeric + encoded, outputCol="raw", handleInvalid="keep"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=penalty, elasticNetParam=0.0),
+    ])
+
+
+def _stored(features: DataFrame, name: str) -> DataFrame:
+    """The features written once, so that training does not derive them from the events in every pass."""
+    path = new_work_dir(features.sparkSession, name) + "/features"
+    features.write.parquet(path)
+    return features.sparkSession.read.parquet(path)
+
+
+def fit_and_score(features: DataFrame, group: int, classifier: Pipeline, out_col: str, model_path: str) -> DataFrame:
+    """Train on the matches of the other groups, save the fitted pipeline, score the matches of ``group``."""
+    held_out = match_group(F.col("match_id")) == group
+    model = classifier.fit(features.where(~held_out))
     model.write().overwrite().save(model_path)
-    fitted = PipelineModel.load(model_path)
-    scored = fitted.transform(test)
-    return scored.select("match_id", "id", vector_to_array("probability")[1].alias(out_col))
+    return model.transform(features.where(held_out)).select("match_id", "id", vector_to_array("probability")[1].alias(out_col))
 
 
 SHOT_NUMERIC = ["x", "y", "distance", "goal_angle", "log_distance", "first_time", "under_pressure"]
 SHOT_CATEGORICAL = ["body_part", "technique", "shot_type", "play_pattern"]
+#: Goals are rare and the features overlap, so weights are held close to zero.
+SHOT_PENALTY = 0.1
 
 
 # Event fields the report reads.
@@ -117,14 +131,20 @@ SHOT_GOAL_MODEL_FIELDS = [
 
 
 def shot_goal_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Goal probability of each held-out shot from a model trained on the other matches."""
-    model_path = model_path or new_work_dir(spark, "shot-model") + "/model"
-    feats = shot_features(load_raw_events(spark, tables_dir, SHOT_GOAL_MODEL_FIELDS))
-    return fit_and_score(feats, SHOT_NUMERIC, SHOT_CATEGORICAL, "p_goal", model_path)
+    """Goal probability of each shot, from a model that saw no match of the shot's group.
+
+    The fitted models are saved as ``<model_path>/group-<n>``.
+    """
+    model_path = model_path or new_work_dir(spark, "shot-model") + "/models"
+    features = _stored(shot_features(load_raw_events(spark, tables_dir, SHOT_GOAL_MODEL_FIELDS)), "shots")
+    classifier = _classifier(SHOT_NUMERIC, SHOT_CATEGORICAL, SHOT_PENALTY)
+    return functools.reduce(DataFrame.unionByName, (
+        fit_and_score(features, group, classifier, "p_goal", f"{model_path}/group-{group}") for group in range(GROUPS)))
 
 
 PASS_NUMERIC = ["x", "y", "end_x", "end_y", "dx", "dy", "length", "angle", "under_pressure"]
 PASS_CATEGORICAL = ["height", "body_part", "pass_type", "play_pattern"]
+PASS_PENALTY = 0.001
 
 
 # Event fields the report reads.
@@ -138,8 +158,8 @@ PASS_COMPLETION_MODEL_FIELDS = [
 def pass_completion_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Completion probability of each held-out pass from a model trained on the other matches."""
     model_path = model_path or new_work_dir(spark, "pass-model") + "/model"
-    feats = pass_features(load_raw_events(spark, tables_dir, PASS_COMPLETION_MODEL_FIELDS))
-    return fit_and_score(feats, PASS_NUMERIC, PASS_CATEGORICAL, "p_complete", model_path)
+    features = _stored(pass_features(load_raw_events(spark, tables_dir, PASS_COMPLETION_MODEL_FIELDS)), "passes")
+    return fit_and_score(features, 0, _classifier(PASS_NUMERIC, PASS_CATEGORICAL, PASS_PENALTY), "p_complete", model_path)
 
 
 def log_loss(scored: DataFrame, labels: DataFrame, p_col: str) -> float:
@@ -150,12 +170,17 @@ def log_loss(scored: DataFrame, labels: DataFrame, p_col: str) -> float:
     return j.agg(F.avg(-(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p)))).first()[0]
 
 
-def baseline_log_loss(features: DataFrame) -> float:
-    """Log loss on held-out rows of always predicting the training base rate."""
-    rate = features.where(~is_held_out(F.col("match_id"))).agg(F.avg("label")).first()[0]
-    test = features.where(is_held_out(F.col("match_id")))
-    ll = test.agg(F.avg(-(F.col("label") * math.log(rate) + (1 - F.col("label")) * math.log(1 - rate)))).first()[0]
-    return ll
+def baseline_log_loss(features: DataFrame, groups: tuple[int, ...] = (0,)) -> float:
+    """Log loss on the rows of some groups of giving each the base rate of the groups other than its own."""
+    counts = {r["g"]: (r["n"], r["hits"]) for r in features.groupBy(match_group(F.col("match_id")).alias("g"))
+              .agg(F.count("*").alias("n"), F.sum("label").alias("hits")).collect()}
+    n_all, hits_all = (sum(values) for values in zip(*counts.values()))
+    loss = scored = 0
+    for n, hits in (counts[g] for g in groups if g in counts):
+        rate = (hits_all - hits) / (n_all - n)
+        loss -= hits * math.log(rate) + (n - hits) * math.log(1 - rate)
+        scored += n
+    return loss / scored
 
 # ---------------------------------------------------------------- roles
 
