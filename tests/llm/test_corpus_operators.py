@@ -185,6 +185,21 @@ def test_licence_notices():
     assert licences.find_notices("", model) == []
 
 
+def test_licence_notices_over_several_lines_and_in_short():
+    model = licences.train([" ".join(_words(12, k)) for k in range(200)])
+    notice = (" * This program is free software: you can redistribute it and/or modify\n"
+              " * it under the terms of the GNU General Public License as published by\n"
+              " * the Free Software Foundation, either version 3 of the License, or")
+    text = f"/*\n * A tool that works under the sea.\n *\n{notice}\n * (at your option) any later version.\n */\nint main"
+    assert [(x[0], text[x[1]:x[2]]) for x in licences.find_notices(text, model)] == [("gpl", notice)]
+    twice = "Released under\nthe MIT License.\nReleased under\nthe MIT License."
+    assert [(x[0], twice[x[1]:x[2]]) for x in licences.find_notices(twice, model)] == [("mit", twice[:31])] * 2
+    short = {"Licensed under the GNU General Public License v3.0": ["gpl"], "The MIT License (MIT)": ["mit"],
+             "SPDX-License-Identifier: GPL-2.0-only": ["gpl"], "SPDX-License-Identifier: BSD-2-Clause": ["bsd"],
+             "BSD-2-Clause": ["bsd"], "free of charge": [], "under the terms of the": []}
+    assert {line: [x[0] for x in licences.find_notices(line, model)] for line in short} == short
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.exact_duplicates, near_dedup.near_duplicates, secrets.find_secrets,
                                       personal_data.find_personal_data])
 def test_empty_tables(spark, operator):

@@ -1,10 +1,10 @@
 """Licence notices in texts, by a trained paragraph classifier.
 
-Each paragraph (a line of text) is classified by logistic regression on its
-words and word pairs, one model per licence family. What fits none of them is
-of the unknown class; a temperature fitted on held-out paragraphs makes the
-probabilities match how often they are right. A found family counts only if the
-paragraph also shares enough word pairs with one of that family's notices.
+A paragraph is a line of text, or a run of lines over which a notice is wrapped.
+Those that share enough word pairs with a known notice are classified by
+logistic regression on their words and word pairs, one model per licence family.
+What fits none of them is of the unknown class; a temperature fitted on held-out
+paragraphs makes the probabilities match how often they are right.
 """
 
 from __future__ import annotations
@@ -21,53 +21,84 @@ from pyspark.sql import functions as F
 from touchline.llm.logistic import Features, fit, probability
 from touchline.session import read_table, ship_library
 
-#: Usual notices of each family.
+#: Usual notices of each family. An SPDX identifier stands for all versions of its licence.
 NOTICES = {
     "apache": ["Licensed under the Apache License, Version 2.0 (the \"License\")",
                "Licensed under the Apache License, Version 2.0.",
-               "Distributed under the Apache License 2.0", "SPDX-License-Identifier: Apache-2.0"],
+               "Distributed under the Apache License 2.0", "SPDX-License-Identifier: Apache-2.0", "License: Apache-2.0",
+               "Apache-2.0"],
     "mit": ["Released under the MIT License.", "This project is licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-            "SPDX-License-Identifier: MIT"],
+            "The MIT License (MIT)", "SPDX-License-Identifier: MIT", "SPDX-License-Identifier: MIT-0", "License: MIT"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation",
-            "Released under the GPL v3", "SPDX-License-Identifier: GPL-3.0-or-later"],
+            "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+            "Lesser General Public License as published by the Free Software Foundation",
+            "Licensed under the GNU General Public License v2.0", "Licensed under the GNU Affero General Public License",
+            "Released under the GPL v3", "Released under the GPL v2", "SPDX-License-Identifier: GPL-3.0-or-later",
+            "License: GPL-3.0-or-later", "GPL-3.0-or-later"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
-            "Released under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause"],
+            "Released under the BSD 3-Clause License.", "Released under the BSD 2-Clause License.",
+            "SPDX-License-Identifier: BSD-3-Clause", "License: BSD-3-Clause", "BSD-3-Clause"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-            "SPDX-License-Identifier: MPL-2.0"],
+            "The contents of this file are subject to the Mozilla Public License Version 1.1",
+            "Licensed under the Mozilla Public License 2.0", "SPDX-License-Identifier: MPL-2.0", "License: MPL-2.0",
+            "MPL-2.0"],
     "creative commons": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY 4.0.",
+                         "Licensed under CC BY-ND 4.0.", "Licensed under CC BY-NC-SA 4.0.",
+                         "Licensed under CC BY-NC-ND 4.0.",
                          "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-                         "SPDX-License-Identifier: CC-BY-4.0"],
+                         "SPDX-License-Identifier: CC-BY-4.0", "License: CC-BY-4.0", "CC-BY-4.0"],
 }
 FAMILIES = tuple(NOTICES)
+#: Words that name a licence of each family. The GNU licences are one family.
+NAMES = {"apache": {"apache", "apache-#"}, "mit": {"mit", "mit-0"}, "gpl": {"gnu", "gpl", "gpl-#"}, "bsd": {"bsd", "bsd-#"},
+         "mpl": {"mozilla", "mpl-#"}, "creative commons": {"commons", "cc", "cc-#"}}
 #: Documents whose paragraphs show what is no licence, the first ones of the table.
 TRAINING_DOCS = 500
 #: Varied copies of each notice for training.
 VARIANTS = 12
 #: Features of one family's model.
 FEATURES = 300
-#: Share of a notice's word pairs that a paragraph must have, or of its own if it is shorter.
+#: Share of a notice's word pairs that a paragraph must have, or of its own if it is shorter and names the licence.
 LEAST_SHARED = 0.6
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
+#: SPDX identifiers of each licence, whatever the version. That of MIT is also a common word.
+_IDENTIFIER = re.compile(r"(?P<apache>apache-\d.*)|(?P<gpl>[al]?gpl-\d.*)|(?P<bsd>0bsd|bsd-\d-clause.*)|(?P<mpl>mpl-\d.*)|"
+                         r"(?P<cc>cc0-\d.*|cc-by-.*)")
 
 
 def _words(paragraph: str) -> list[str]:
-    return _WORD.findall(paragraph.lower())
+    """The words in lower case; an SPDX identifier becomes its licence's name and ``-#``."""
+    words = _WORD.findall(paragraph.lower())
+    for k, word in enumerate(words):
+        if ("-" in word or word == "0bsd") and (known := _IDENTIFIER.fullmatch(word)):
+            words[k] = f"{known.lastgroup}-#"
+    return words
 
 
 def _pairs(words: list[str]) -> set[str]:
     return {f"{a} {b}" for a, b in zip(words, words[1:])}
 
 
-_NOTICE_PAIRS = {family: [_pairs(_words(notice)) for notice in notices] for family, notices in NOTICES.items()}
+def _neighbours(words: list[str]) -> Iterable[tuple[str, ...]]:
+    """Each word with the next one; a single word stands alone."""
+    return zip(words, words[1:]) if len(words) > 1 else [tuple(words)]
 
 
-def shared(words: list[str], family: str) -> float:
-    """The largest share of a notice's word pairs that is found among the words."""
-    own = _pairs(words)
-    return max(len(own & notice) / max(1, len(notice)) for notice in _NOTICE_PAIRS[family])
+_NOTICES = [(family, frozenset(_neighbours(_words(notice)))) for family in FAMILIES for notice in NOTICES[family]]
+#: The notices that have a pair, by their places in the list.
+_HOLDERS: dict[tuple[str, ...], list[int]] = {}
+for _k, (_, _notice) in enumerate(_NOTICES):
+    for _pair in _notice:
+        _HOLDERS.setdefault(_pair, []).append(_k)
+
+
+def _resembles_notice(words: list[str]) -> bool:
+    """Whether words are a notice or a piece of one."""
+    own = set(_neighbours(words))
+    return any(len(own & notice) >= LEAST_SHARED * min(len(own), len(notice)) for _, notice in _NOTICES)
 
 
 @dataclass
@@ -96,11 +127,11 @@ def _varied(notice: str, other: list[str], draw: np.random.Generator) -> list[st
 def train(paragraphs: Iterable[str]) -> Classifier:
     """Train on varied notices and on paragraphs of a corpus.
 
-    Those of the paragraphs that share enough with a notice are left out. One
+    Those of the paragraphs that are a notice or a piece of one are left out. One
     in four examples is held out to fit the temperature, and all are used then.
     """
     plain = [words for words in map(_words, dict.fromkeys(paragraphs))
-             if words and all(shared(words, family) < LEAST_SHARED for family in FAMILIES)]
+             if words and not _resembles_notice(words)]
     draw = np.random.default_rng(1)
     examples, target = list(plain), [len(FAMILIES)] * len(plain)
     for k, family in enumerate(FAMILIES):
@@ -136,18 +167,83 @@ def train(paragraphs: Iterable[str]) -> Classifier:
     return final
 
 
+@dataclass
+class _Line:
+    start: int
+    end: int
+    words: list[str]
+    #: Word pairs that stand in notices, and the one made with the last word of the line before.
+    pairs: set[tuple[str, ...]]
+    edge: tuple[str, str] | None
+
+
+def _lines(text: str) -> list[_Line]:
+    """The lines that have words."""
+    lines, at, last = [], 0, None
+    for line in text.split("\n"):
+        if words := _words(line):
+            lines.append(_Line(at, at + len(line), words, _HOLDERS.keys() & set(_neighbours(words)),
+                               (last, words[0]) if last else None))
+            last = words[-1]
+        at += len(line) + 1
+    return lines
+
+
+def _runs(lines: list[_Line], first: int) -> list[tuple[int, int, str]]:
+    """Runs of lines from ``first`` on that share enough with a notice: (pairs shared, last line, family).
+
+    Those that share most come first, and the shorter of equal ones. A notice
+    goes on in the next line if the words around the line's end are a further
+    pair of it, or if the next line has two further ones. The first line has to
+    add as much to the others.
+    """
+    out = []
+    pairs = set(lines[first].pairs)
+    if first + 1 < len(lines):
+        pairs.add(lines[first + 1].edge)
+    for k in {k for pair in pairs for k in _HOLDERS.get(pair, ())}:
+        family, notice = _NOTICES[k]
+        begun, later, size = lines[first].pairs & notice, set(), len(lines[first].words) - 1
+        goes_on = False
+        for last in range(first, len(lines)):
+            line = lines[last]
+            if last > first:
+                more, joined = line.pairs & notice, line.edge in notice - later - begun
+                if not joined and len(more - later - begun) < 2:
+                    break
+                goes_on |= joined and last == first + 1
+                later |= more | ({line.edge} if joined else set())
+                size += len(line.words)
+                if not goes_on and len(begun - later) < 2:
+                    continue
+            found = begun | later
+            named = any(not NAMES[family].isdisjoint(pair) for pair in found)
+            if found and len(found) >= LEAST_SHARED * (min(max(size, 1), len(notice)) if named else len(notice)):
+                out.append((len(found), last, family))
+    return sorted(out, key=lambda run: (-run[0], run[1], run[2]))
+
+
 def find_notices(text: str, classifier: Classifier) -> list[tuple[str, int, int, float]]:
-    """Licence notices of a text: (family, start, end, probability), in code points, end exclusive."""
+    """Licence notices of a text: (family, start, end, probability), in code points, end exclusive.
+
+    A notice reaches from the start of its first line to the end of its last.
+    """
     out, at = [], 0
-    for line in text.split("\n"):
-        words = _words(line)
-        # without any telling word a paragraph is of the unknown class
-        if not classifier.weights.keys().isdisjoint(words):
+    lines = _lines(text)
+    while at < len(lines):
+        after = at + 1
+        for _, last, family in _runs(lines, at):
+            words = [word for line in lines[at:last + 1] for word in line.words]
+            # without any telling word a paragraph is of the unknown class
+            if classifier.weights.keys().isdisjoint(words):
+                continue
             chances = classifier.probabilities(words)
             best = int(chances.argmax())
-            if best < len(FAMILIES) and shared(words, FAMILIES[best]) >= LEAST_SHARED:
-                out.append((FAMILIES[best], at, at + len(line), float(chances[best])))
-        at += len(line) + 1
+            if best < len(FAMILIES) and FAMILIES[best] == family:
+                out.append((family, lines[at].start, lines[last].end, float(chances[best])))
+                after = last + 1
+                break
+        at = after
     return out
 
 
