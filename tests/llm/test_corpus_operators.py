@@ -174,6 +174,8 @@ def test_main_text_of_pages():
     page = ("<body><nav><p>Home</p></nav><article><h1>A &amp; B</h1><p>One\n <b>two<br>three<p>Four</p>"
             "<div class='comments'><p>Reader</p></div></article><script>var x='<p>';</script><footer>Legal</footer>")
     assert html_text.main_text(page, model) == "A & B\n\nOne two three\n\nFour"
+    closed = "<body><article><p>One</p><svg class='x' /><p>Two</p><svg/><p>Three</p></article></body>"
+    assert html_text.main_text(closed, model) == "One\n\nTwo\n\nThree"
     assert html_text.main_text("", model) == "" and html_text.main_text("<p", model) == ""
 
 

@@ -120,6 +120,8 @@ def parse(source: str) -> Page:
             if depth:
                 del open_tags[depth:]
             new_block |= tag not in _INLINE
+        elif tag == "svg" and attributes.endswith("/"):
+            new_block = True  # a closed picture holds nothing
         elif tag in _RAW:
             end = re.compile(rf"(?i)</{tag}\s*>").search(source, at)
             at = end.end() if end else len(source)
