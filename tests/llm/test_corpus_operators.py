@@ -179,6 +179,16 @@ def test_main_text_of_pages():
     assert html_text.main_text("", model) == "" and html_text.main_text("<p", model) == ""
 
 
+def test_pages_that_mark_their_article_are_learnt_from(spark, tmp_path):
+    plain = [(k, f"u{k}", f"<body><div class=box><p>Text {k}</p></div></body>") for k in range(400)]
+    marked = [(k, f"u{k}", f"<body><article><center><p>Text {k}</p></center></article></body>") for k in range(400, 420)]
+    pages = spark.createDataFrame(plain + marked, "page_id bigint, url string, html string").coalesce(1)
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    assert sorted(html_text.training_pages(pages)) == [html for _, _, html in marked]
+    texts = {row.page_id: row.text for row in html_text.page_texts(spark, str(tmp_path)).collect()}
+    assert len(texts) == 420 and all(texts[k] == f"Text {k}" for k in range(400, 420))
+
+
 def test_licence_notices():
     plain = [" ".join(_words(12, k)) for k in range(200)] + ["the terms of this work are under discussion"]
     model = licences.train(plain)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline.session import read_table, ship_library
 
-#: Pages that are used for training, the first ones of the table.
+#: About as many pages with an article element are used for training, picked by a hash.
 TRAINING_PAGES = 300
 #: How many times an example page counts.
 EXAMPLE_WEIGHT = 5
@@ -262,8 +262,15 @@ def extract(pages: DataFrame, model: Model) -> DataFrame:
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
 
 
+def training_pages(pages: DataFrame) -> list[str]:
+    """About TRAINING_PAGES different pages that mark their article, whatever the order of the table."""
+    marked = pages.where(F.col("html").rlike(r"(?i)<article[\s/>]")).select("page_id", "html")
+    bound = int(2**31 * min(1.0, TRAINING_PAGES / max(marked.count(), 1)))
+    picked = marked.where(F.pmod(F.xxhash64("page_id", "html"), F.lit(2**31)) < bound)
+    return [row["html"] for row in picked.select("html").distinct().collect()]
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page, by a model trained on a bounded number of the same pages."""
     pages = read_table(spark, tables_dir, "pages")
-    sample = pages.where("html IS NOT NULL").select("html").limit(TRAINING_PAGES).collect()
-    return extract(pages, train([row["html"] for row in sample]))
+    return extract(pages, train(training_pages(pages)))
