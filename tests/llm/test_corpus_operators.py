@@ -48,6 +48,19 @@ def test_exact_copies(spark, odd_docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [1, 3, 5, 6]
 
 
+def test_only_the_copied_or_contaminated_rows_go(spark):
+    passage = " ".join(_words(20, 3))
+    docs = spark.createDataFrame([(None, "a copy"), (1, "a copy"), (None, "only here"), (2, "a copy"), (1, "other text"),
+                                  (None, None)], "doc_id bigint, text string")
+    kept = [(None, "only here"), (2, "a copy"), (1, "other text"), (None, None)]
+    assert sorted(map(tuple, exact_dedup.keep_one_copy(docs).collect()), key=str) == sorted(kept, key=str)
+    docs = spark.createDataFrame([(None, passage), (None, "clean"), (3, passage), (3, "clean too"), (None, None)],
+                                 "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, passage)], "item_id bigint, text string")
+    left = benchmark_overlap.without_contaminated(docs, items).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(None, "clean"), (3, "clean too"), (None, None)], key=str)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_exact_copies_match_sql(spark, scale):
     got = exact_dedup.document_copies(spark, data_dir(scale)).collect()

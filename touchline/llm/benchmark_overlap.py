@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import saved
+from touchline.llm.tables import saved, text_digest, without_rows
 from touchline.session import read_table
 
 WINDOW = 13
@@ -62,6 +62,11 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
     documents are judged one by one, whatever their id. Other columns are not
     read.
     """
+    return _judged(docs, items, id_column, text_column).drop("digest")
+
+
+def _judged(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The result of ``benchmark_overlap`` with the digest of each text."""
     rows = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"))
     items = saved(items.where("item_id IS NOT NULL")
                   .select(F.col("item_id").cast("string").alias("item_id"), _words(F.col("text")).alias("words"))
@@ -69,7 +74,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
                   .select(F.xxhash64("item_id", "words").alias("item"), "item_id", "words"), "items")
     windows = saved(_windows(items), "windows")
 
-    texts = rows.select(F.unhex(F.sha2("text", 256)).alias("digest"), _words(F.col("text")).alias("words"))
+    texts = rows.select(text_digest(F.col("text")).alias("digest"), _words(F.col("text")).alias("words"))
     known = windows.select("word").distinct()
     counts = (texts.select(F.explode("words").alias("word")).join(saved(known, "item-words"), "word", "left_semi")
               .groupBy("word").count())
@@ -85,13 +90,13 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
              .groupBy("digest")
              .agg(F.collect_list(F.struct("item_id", "shift", "firsts", F.col("words").alias("item_words"),
                                           F.expr(f"least(size(words), {WINDOW})").alias("length"))).alias("found")))
-    judged = (rows.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), _words(F.col("text")).alias("words"))
+    judged = (rows.select("doc_id", text_digest(F.col("text")).alias("digest"), _words(F.col("text")).alias("words"))
               .join(saved(found, "found"), "digest", "left")
-              .select("doc_id", F.size("words").alias("n_words"), F.coalesce(_hits(), F.array()).alias("hits")))
+              .select("doc_id", "digest", F.size("words").alias("n_words"), F.coalesce(_hits(), F.array()).alias("hits")))
     covered = F.expr("size(array_distinct(flatten(transform(hits, h -> sequence(h.start, h.start + h.length - 1)))))")
-    return (judged.select("doc_id", F.col("n_words").cast("long").alias("n_words"), covered.cast("long").alias("n_hit"),
+    return (judged.select("doc_id", "digest", F.col("n_words").cast("long").alias("n_words"), covered.cast("long").alias("n_hit"),
                           F.array_sort(F.array_distinct("hits.item_id")).alias("item_ids"))
-            .select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), "item_ids",
+            .select("doc_id", "digest", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), "item_ids",
                     F.expr(f"n_hit > 0 AND {ONE_WORD_IN} * n_hit >= n_words").alias("contaminated")))
 
 
@@ -103,5 +108,4 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that are not contaminated by the benchmark items."""
-    gone = benchmark_overlap(docs, items).where("contaminated").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+    return without_rows(docs, _judged(docs, items).where("contaminated").select("doc_id", "digest").distinct())

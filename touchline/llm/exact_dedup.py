@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.tables import without_rows
 from touchline.session import read_table
 
 #: Groups into which the copies of one text are salted.
@@ -69,5 +70,5 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_one_copy(docs: DataFrame) -> DataFrame:
     """The documents without those that copy another one exactly."""
-    copies = exact_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("gone_id"))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["gone_id"]), "left_anti")
+    copies = exact_duplicates(docs).where("NOT kept")
+    return without_rows(docs, copies.select("doc_id", F.unhex("text_sha256").alias("digest")))
