@@ -98,6 +98,16 @@ def test_near_copies_of_odd_rows(spark, odd_docs):
         (0, 0), (1, 1), (2, 2), (3, 2), (4, 4), (5, 4), (6, 6), (None, None)}
 
 
+def test_near_copies_under_a_repeated_id(spark):
+    texts = [_words(60, k) for k in range(4)]
+    rows = [(k, " ".join(text)) for k, text in enumerate(texts)] + [(9, " ".join([*text, "end"])) for text in texts]
+    docs = spark.createDataFrame([*rows, (9, "only here")], "doc_id bigint, text string")
+    got = sorted((r.doc_id, r.component_id) for r in near_dedup.near_duplicates(docs).collect())
+    assert got == [(0, 0), (1, 1), (2, 2), (3, 3), (9, 0), (9, 1), (9, 2), (9, 3), (9, 9)]
+    kept = near_dedup.keep_one_of_each_group(docs).collect()
+    assert sorted(map(tuple, kept)) == [*rows[:4], (9, "only here")]
+
+
 def test_benchmark_overlap(spark):
     item = _words(20, 3)
     docs = spark.createDataFrame([

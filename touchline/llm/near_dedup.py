@@ -2,9 +2,9 @@
 
 Two documents are linked when their sets of word shingles overlap by at least
 ``SIMILARITY`` of their union. Documents with equal sets are first folded into
-one. Sketches (see ``shingles``) are cut into bands; documents that agree in a
+one, and each set has a number, in the order of ids. Sketches (see ``shingles``) are cut into bands; documents that agree in a
 whole band share a bucket. Within a bucket everyone is compared with the
-bucket's smallest id, so a group of copies costs a number of comparisons in
+bucket's smallest number, so a group of copies costs a number of comparisons in
 proportion to its size. Buckets whose documents are not all connected by that
 are looked through in blocks of bounded size, and only pairs that the sketches
 cannot rule out come back for an exact comparison. Every link is confirmed on
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
 from touchline.llm.shingles import band_keys, shingle_sets, sketch
-from touchline.llm.tables import saved
+from touchline.llm.tables import saved, text_digest, without_rows
 from touchline.session import read_table, ship_library
 
 #: Least share of the union of two sets that both have, in percent.
@@ -39,7 +39,7 @@ LEAST_OF_FIRST, LEAST_OF_ALL = 173, 757
 #: Documents of one bucket that a task compares with each other at once.
 BLOCK = 1000
 
-_SKETCHED = "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>"
+_SKETCHED = "doc_id bigint, digest binary, n_shingles bigint, set_key binary, bands array<bigint>"
 
 
 def _sketcher(words: int):
@@ -55,9 +55,9 @@ def _sketcher(words: int):
                     digests[k] = hashlib.blake2b(sets[k].tobytes(), digest_size=16).digest()
                     bands[k] = key
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([len(x) for x in sets], pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(bands, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "set_key", "bands"])
+                    [part["doc_id"], part["digest"], pa.array([len(x) for x in sets], pa.int64()),
+                     pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                    names=["doc_id", "digest", "n_shingles", "set_key", "bands"])
     return run
 
 
@@ -70,8 +70,8 @@ def _long_sketcher(words: int):
                 rows = sketch(sets, ALL_COORDINATES).astype(np.uint8)
                 keys = band_keys(sketch(sets, BANDS * BAND_SIZE), BANDS)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], *(pa.array([x.tobytes() for x in values], pa.binary()) for values in (rows, keys))],
-                    names=["doc_id", "sketch", "keys"])
+                    [part["vertex"], *(pa.array([x.tobytes() for x in values], pa.binary()) for values in (rows, keys))],
+                    names=["vertex", "sketch", "keys"])
     return run
 
 
@@ -104,7 +104,7 @@ def _unconnected_pairs(rows: pd.DataFrame) -> pd.DataFrame:
     found = []
     marks = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, ALL_COORDINATES)
     first = np.ascontiguousarray(marks[:, :FIRST_COORDINATES])
-    ids, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
+    ids, component = rows["vertex"].to_numpy(), rows["component"].to_numpy()
     for k in range(len(rows) - 1):
         other = np.flatnonzero((component[k + 1:] != component[k]) & (within | (blocks[k + 1:] != blocks[k]))) + k + 1
         near = other[np.count_nonzero(first[other] == first[k], axis=1) >= LEAST_OF_FIRST]
@@ -117,7 +117,7 @@ def _unconnected_pairs(rows: pd.DataFrame) -> pd.DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """The pairs (u, v) whose full sets are similar enough."""
     for side in ("u", "v"):
-        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")), side)
+        pairs = pairs.join(texts.select(F.col("vertex").alias(side), F.col("text").alias(f"{side}_text")), side)
     return pairs.select("u", "v", "u_text", "v_text").mapInArrow(_confirmer(words), "u bigint, v bigint")
 
 
@@ -132,48 +132,63 @@ def near_duplicates(docs: DataFrame, words: int = 5, id_column: str = "doc_id",
     component_id (smallest id of its group) and kept (whether it is that one).
     A null text counts as empty; texts without words are linked with nothing.
     A row without an id cannot stand for a group: it has no component and is
-    kept. Rows that repeat an id share its group. Other columns are not read.
+    kept. Rows that repeat an id are grouped by their own texts. Other columns are
+    not read.
     """
+    return _grouped(docs, words, id_column, text_column).drop("digest")
+
+
+def _grouped(docs: DataFrame, words: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The result of ``near_duplicates`` with the digest of each text."""
     ship_library(docs.sparkSession)
-    rows = docs.select(docs[id_column].cast("bigint").alias("doc_id"), _text(docs[text_column]).alias("text"))
+    rows = docs.select(docs[id_column].cast("bigint").alias("doc_id"), text_digest(docs[text_column]).alias("digest"),
+                       _text(docs[text_column]).alias("text"))
     everyone = saved(rows.mapInArrow(_sketcher(words), _SKETCHED), "sketches")
 
     sets = (everyone.where("doc_id IS NOT NULL AND n_shingles > 0")
             .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
-    folded = everyone.join(sets, ["doc_id", "set_key"]).select("doc_id", "bands")
-    members = folded.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    # ids can repeat with other texts, the numbers cannot; the smallest of a group has its smallest id
+    sets = saved(sets.repartitionByRange("doc_id", "set_key").sortWithinPartitions("doc_id", "set_key")
+                 .withColumn("vertex", F.monotonically_increasing_id()), "sets")
+    folded = everyone.join(sets, ["doc_id", "set_key"])
+    members = folded.select("vertex", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.min("vertex").alias("first"), F.max("vertex").alias("last"))
     members = saved(members.join(shared.where("first < last").drop("last"), "bucket"), "buckets")
 
-    wanted = members.select("doc_id").distinct()
-    texts = saved(rows.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-    pairs = members.where("first < doc_id").select(F.col("first").alias("u"), F.col("doc_id").alias("v")).distinct()
+    wanted = (folded.select("vertex", "doc_id", "digest").join(members.select("vertex").distinct(), "vertex", "left_semi")
+              .groupBy("vertex").agg(F.min(F.struct("doc_id", "digest")).alias("row"))
+              .select("vertex", "row.doc_id", "row.digest"))
+    texts = saved(rows.join(wanted, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]).select("vertex", "text"),
+                  "texts")
+    pairs = members.where("first < vertex").select(F.col("first").alias("u"), F.col("vertex").alias("v")).distinct()
     links = saved(_confirmed(pairs, texts, words), "links")
     groups = connected_components(links)
 
     labelled = saved(
-        members.join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
-        .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")), "labelled")
+        members.join(groups, "vertex", "left")
+        .select("bucket", "vertex", F.coalesce("component", "vertex").alias("component")), "labelled")
     mixed = (labelled.groupBy("bucket")
              .agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("size"))
              .where("a < b").select("bucket", F.ceil(F.col("size") / BLOCK).alias("blocks")))
     unsettled = labelled.join(mixed, "bucket")
-    sketches = (texts.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
-                .mapInArrow(_long_sketcher(words), "doc_id bigint, sketch binary, keys binary"))
+    sketches = (texts.join(unsettled.select("vertex").distinct(), "vertex", "left_semi").select("vertex", "text")
+                .mapInArrow(_long_sketcher(words), "vertex bigint, sketch binary, keys binary"))
     # each pair of a bucket's blocks meets in one group; a small bucket is one group
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    own = F.pmod(F.xxhash64("vertex"), F.col("blocks"))
     blocks = (unsettled.withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("bucket", "doc_id", "component", "own", F.least("own", "other").alias("low"),
+              .select("bucket", "vertex", "component", "own", F.least("own", "other").alias("low"),
                       F.greatest("own", "other").alias("high"))
-              .join(saved(sketches, "long-sketches"), "doc_id"))
+              .join(saved(sketches, "long-sketches"), "vertex"))
     rest = blocks.groupBy("bucket", "low", "high").applyInPandas(_unconnected_pairs, "u bigint, v bigint")
     more = _confirmed(rest, texts, words)
-    groups = connected_components(groups.toDF("u", "v").union(more)).withColumnRenamed("vertex", "doc_id")
+    groups = connected_components(groups.toDF("u", "v").union(more))
 
-    named = sets.join(groups, "doc_id", "left").select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
-    return (everyone.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles",
+    firsts = sets.select(F.col("vertex").alias("component"), F.col("doc_id").alias("component_id"))
+    named = (sets.join(groups.join(firsts, "component"), "vertex", "left")
+             .select("set_key", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return (everyone.select("doc_id", "digest", "n_shingles", "set_key").join(named, "set_key", "left")
+            .select("doc_id", "digest", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
@@ -185,5 +200,4 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without near copies of others: the smallest id of each group stays."""
-    gone = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    return without_rows(docs, _grouped(docs).where("NOT kept").select("doc_id", "digest").distinct())
