@@ -6,7 +6,7 @@ import os
 
 TABLES = [
     "match_event_rows", "match_records", "match_lineups", "competition_seasons",
-    "repo_tree_snapshots", "source_objects", "synced_manifest", "documents",
+    "repo_tree_snapshots", "source_objects", "synced_manifest", "documents", "benchmark",
 ]
 
 
