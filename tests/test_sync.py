@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import json
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from given_tables import data_dir
+from touchline.operators.joins import join_in_place
 from touchline.plans import sync
+from touchline.sources import openers
+from touchline.sources.files import copy_files, deal_by_size
 from touchline.sources.manifest import (
     load_manifest,
     load_manifest_json,
     save_manifest,
     save_manifest_json,
 )
+from touchline.sources.openers import Answer
 
 # Listing entries made up for the test: (path, type, listed hash).
 LISTING = [
@@ -193,6 +199,103 @@ def test_sync_of_a_listed_folder_without_a_manifest(spark, tmp_path):
     assert sync.sync_source_tree(spark, source, raw, manifest).count() == 0
 
 
+def test_last_entry_of_a_repeated_path_counts(spark, tmp_path):
+    # A tree document made up for the test.
+    entries = [("data/a.json", "blob", "1"), ("data/b.json", "blob", "2"), ("data/a.json", "blob", "3"), ("data/a.json", "tree", "4")]
+    (tmp_path / "tree.json").write_text(json.dumps({"tree": [dict(zip(("path", "type", "sha"), entry)) for entry in entries]}))
+    selected = sync.select_json_files(sync.read_tree_document(spark, str(tmp_path / "tree.json")))
+    assert sorted((r.path, r.sha) for r in sync.next_manifest_snapshot(selected).collect()) == [("data/a.json", "3"), ("data/b.json", "2")]
+
+
+@pytest.mark.parametrize("text", [
+    '{"data/a.json": "x", "data/b.json": "y"', '{\n"data/a.json": "x",\n"data/b.json": "y"', '{\n"data/a.json": "x",\n"data/b.js', "", "null",
+    '[{"data/a.json": "x"}]', '{"data/a.json": "x"} {"data/b.json": "y"}', '{"data/a.json": "x"}\n{"data/b.json": "y"}', '{"a": "x",}',
+    '{\n"a": "x"\n"b": "y"\n}', '{\n"a": "x"\n"b": "y",\n}', '{\n"a": "x",\n,"b": "y"\n}', '{"a": "x"}\nend', '"a": "x"', '{\n,"a": "x"\n}'])
+def test_broken_manifest_stops_the_sync(spark, tmp_path, text):
+    source, raw, manifest, tree = _source_folder(tmp_path)
+    (tmp_path / "manifest.json").write_text(text)  # broken on purpose
+    with pytest.raises(ValueError, match="not one whole JSON object"):
+        sync.sync_source_tree(spark, source, raw, manifest, tree)
+    assert not os.path.exists(raw) and (tmp_path / "manifest.json").read_text() == text
+
+
+@pytest.mark.parametrize("indent", [None, 0, 2])
+def test_whole_manifests_of_other_writers(spark, tmp_path, indent):
+    for entries in ({}, {"data/a,}.json": "x"}, {"data/{a.json": "x,", "data/b.json": "}", "c": "y"}):
+        (tmp_path / "m.json").write_text(json.dumps(entries, indent=indent))
+        assert dict(load_manifest_json(spark, str(tmp_path / "m.json")).collect()) == entries
+
+
+def _stand_in_source():
+    """Answers made up for the test: some files are busy at first, missing, cut off or out of reach."""
+    asked = []
+
+    def answer(address):  # a local function, so that it is sent to the tasks by value
+        asked.append(address)
+        name = address.rsplit("/", 1)[1]
+        if name == "busy%20now.json" or (name == "once.json" and asked.count(address) == 1):
+            return Answer(503)
+        if name == "gone.json":
+            return Answer(404)
+        if name == "dead.json":
+            raise ConnectionResetError("connection lost")
+        return Answer(200, io.BytesIO(b"{}"), 5 if name == "cut.json" else 2)
+
+    return answer
+
+
+def test_web_addresses(spark, tmp_path):
+    names = ["busy now.json", "once.json", "gone.json", "dead.json", "cut.json", "fine.json"]
+    files = spark.createDataFrame([(f"data/{name}", name) for name in names], "path string, target_path string")
+    copied = copy_files(files, "https://source.example/", str(tmp_path), _stand_in_source(), pause=0).collect()
+    got = {r.target_path: (r.ok, r.status, r.attempts, r.n_bytes) for r in copied}
+    assert got == {"busy now.json": (False, 503, 2, None), "once.json": (True, 200, 2, 2), "gone.json": (False, 404, 1, None),
+                   "dead.json": (False, None, 1, None), "cut.json": (False, 200, 1, None), "fine.json": (True, 200, 1, 2)}
+    assert all(r.ok == (r.error is None) for r in copied)
+    assert sorted(os.listdir(tmp_path)) == ["fine.json", "once.json"]
+
+
+def test_opener_is_chosen_by_scheme(monkeypatch, tmp_path):
+    assert openers.opener_for("https://source.example/x") is openers.open_web
+    (tmp_path / "a b.json").write_bytes(b"[]")
+    answer = openers.opener_for(str(tmp_path))(openers.address_of(str(tmp_path), "a b.json"))
+    assert (answer.status, answer.size, answer.body.read()) == (None, 2, b"[]")
+
+    class Response(io.BytesIO):
+        status, headers = 200, {}
+
+    monkeypatch.setattr(openers, "urlopen", lambda request, timeout: Response(b"sent in pieces"))
+    assert openers.open_web("https://source.example/x").size == 14
+
+    def refuse(request, timeout):
+        raise openers.HTTPError(request.full_url, 429, "too many", {}, io.BytesIO())
+
+    monkeypatch.setattr(openers, "urlopen", refuse)
+    assert openers.open_web("https://source.example/x") == openers.Answer(429)
+
+
+def test_a_large_file_has_a_task_of_its_own(spark):
+    files = spark.createDataFrame([(f"{k}.json", 10) for k in range(200)] + [("large.json", 5000), ("unknown.json", None)],
+                                  "path string, n_bytes bigint")
+    dealt = deal_by_size(files, 8).withColumn("task", F.spark_partition_id()).collect()
+    assert len(dealt) == 202
+    task = next(r.task for r in dealt if r.path == "large.json")
+    assert [r.path for r in dealt if r.task == task] == ["large.json"]
+
+
+def test_file_contents_are_not_shuffled(spark, tmp_path):
+    snapshots, manifest = sync._tables(spark, data_dir("sf0.001"))
+    changed = sync.changed_against(sync.select_json_files(sync.commit_listing(snapshots)), manifest)
+    objects = spark.read.parquet(f"{data_dir('sf0.001')}/source_objects.parquet")
+    for max_rows in (1_000_000, 3):
+        joined = join_in_place(objects, changed.select("path"), "path", max_rows)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        exchanges = [line for line in plan.splitlines() if "Exchange hash" in line or "Exchange Round" in line]
+        assert exchanges == [] or all("content" not in line for line in exchanges)
+        assert "SortMergeJoin" not in plan.split("BroadcastExchange")[0]
+        assert joined.count() == objects.join(changed, "path").count()
+
+
 def test_tree_document_without_a_tree_is_an_error(spark, tmp_path):
     (tmp_path / "tree.json").write_text('{"message": "not found"}')
     with pytest.raises(ValueError, match="no array 'tree'"):

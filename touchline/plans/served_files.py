@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.plans.sync import is_one_json_value
+from touchline.functions.json_text import is_one_json_value
 from touchline.session import new_work_dir
 from touchline.sources.sinks import write_parquet
 

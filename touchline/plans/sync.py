@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.hashing import git_blob_sha
+from touchline.functions.json_text import is_one_json_value
 from touchline.functions.paths import is_selected_json, parent_folder, target_path
-from touchline.operators.joins import maybe_broadcast
+from touchline.operators.joins import join_in_place, maybe_broadcast
 from touchline.session import new_work_dir, read_table
 from touchline.sources.files import copy_files, list_files_with_hashes, write_objects
 from touchline.sources.json_files import read_json_documents
+from touchline.sources.openers import Opener
 from touchline.sources.manifest import (
     load_manifest,
     load_manifest_json,
@@ -51,8 +53,17 @@ def commit_listing(snapshots: DataFrame, commit: DataFrame | None = None) -> Dat
 
 
 def select_json_files(listing: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Blobs whose path starts with ``prefix`` (plain text) and ends with ``.json``."""
-    return listing.where(is_selected_json(F.col("type"), F.col("path"), prefix)).select("path", "sha")
+    """Blobs whose path starts with ``prefix`` (plain text) and ends with ``.json``, with their hash.
+
+    A listing may hold a path more than once if it has a column ``place``: the
+    last of the path's blobs counts. A column ``n_bytes`` is passed on.
+    """
+    columns = ["sha", *(c for c in ("n_bytes",) if c in listing.columns)]
+    selected = listing.where(is_selected_json(F.col("type"), F.col("path"), prefix))
+    if "place" in listing.columns:
+        selected = (selected.groupBy("path").agg(F.max_by(F.struct(*columns), "place").alias("entry"))
+                    .select("path", "entry.*"))
+    return selected.select("path", *columns)
 
 
 def changed_against(selected: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -276,31 +287,6 @@ FROM b LEFT JOIN o ON o.path = b.path
 """
 
 
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    # No limits on depth and length: they are no fault of the text.
-    "maxNestingDepth": str(2**31 - 1),
-    "maxNumLen": str(2**31 - 1),
-    "maxStringLen": str(2**31 - 1),
-}
-
-
-def is_one_json_value(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value, white space around it allowed.
-
-    The text is put in two places, as a field's value and as an array's only
-    element, each followed by a marker field. Text after the first value
-    would have to go on with a field name in one place and must not in the
-    other, so the marker is found in both only when nothing follows. Spark's
-    parser skips the value without building it, at any depth.
-    """
-    def marked(before: str, after: str) -> Column:
-        return F.from_json(F.concat(F.lit(before), text, F.lit(after)), "marker int", STRICT_JSON)["marker"]
-
-    return F.coalesce((marked('{"v":', ',"marker":1}') == 1) & (marked('{"v":[0,', '],"marker":1}') == 1), F.lit(False))
-
-
 def check_json_validity(objects: DataFrame) -> DataFrame:
     """Whether each served ``.json`` object is UTF-8 text holding exactly one JSON value."""
     js = objects.where(F.col("path").endswith(".json"))
@@ -334,32 +320,26 @@ def raw_json_validity(spark: SparkSession, tables_dir: str, quarantine: str | No
 # ---------------------------------------------------------------- copying
 
 
-def attach_content(changed: DataFrame, objects: DataFrame) -> DataFrame:
-    """Attach served bytes to the change set; NULL content where the source does not serve a path.
-
-    The source table is first cut to the changed paths with a left-semi join
-    (the change set broadcast when its checked size allows), so only the
-    bytes of changed files reach the outer join.
-    """
-    needed = objects.select("path", "content").join(
-        maybe_broadcast(changed.select("path")), "path", "left_semi")
-    return changed.join(needed, "path", "left")
-
-
-def transfer(changed: DataFrame, objects: DataFrame, raw_root: str, status_path: str,
-             parallelism: int | None = None) -> DataFrame:
+def transfer(changed: DataFrame, objects: DataFrame, raw_root: str, status_path: str) -> DataFrame:
     """Copy each changed file to ``<raw_root>/<target_path>``; one status row per file.
 
-    The copy runs once: its status rows are written to ``status_path`` and
-    read back, so later actions never write the files again. Task retries
-    rewrite the same bytes through an atomic rename.
+    The tasks that read the served bytes write them, so contents are never
+    shuffled; only status rows are joined with the change set. The copy runs
+    once: its status rows are stored under ``status_path``, so later actions never
+    write the files again. Task retries rewrite the same bytes through an atomic
+    rename.
     """
-    with_target = changed.withColumn("target_path", target_path(F.col("path")))
-    payload = attach_content(with_target, objects)
-    status = write_objects(payload, raw_root, parallelism)
-    status.join(with_target.select("path", "sha"), "path", "left") \
-        .write.mode("errorifexists").parquet(status_path)
-    return changed.sparkSession.read.parquet(status_path)
+    spark = changed.sparkSession
+    with_target = changed.select("path", "sha", target_path(F.col("path")).alias("target_path"))
+    served = join_in_place(objects.select("path", "content"), with_target.select("path", "target_path"), "path")
+    write_objects(served, raw_root).write.parquet(f"{status_path}/served")
+    written = spark.read.parquet(f"{status_path}/served").drop("target_path")
+    not_served = F.when(F.col("ok").isNull(), F.lit("not served")).otherwise(F.col("error"))
+    (with_target.join(written, "path", "left")
+     .select("path", "target_path", F.coalesce("ok", F.lit(False)).alias("ok"), "n_bytes", "written_sha",
+             not_served.alias("error"), "sha")
+     .write.parquet(f"{status_path}/all"))
+    return spark.read.parquet(f"{status_path}/all")
 
 
 def transfer_files(spark: SparkSession, tables_dir: str, raw_root: str | None = None) -> DataFrame:
@@ -412,40 +392,45 @@ def next_manifest(selected: DataFrame, previous: DataFrame, status: DataFrame) -
 
 
 def read_tree_document(spark: SparkSession, path: str) -> DataFrame:
-    """Entries ``(path, type, sha)`` of a tree document: one JSON object with an array ``tree``.
+    """Entries ``(path, type, sha, n_bytes, place)`` of a tree document: one JSON object with an array ``tree``.
 
-    Raises ``ValueError`` when the document has no such array.
+    ``place`` is an entry's place in the array. Raises ``ValueError`` when the
+    document has no such array.
     """
-    document = read_json_documents(spark, path, "tree array<struct<path: string, type: string, sha: string>>")
+    document = read_json_documents(spark, path, "tree array<struct<path: string, type: string, sha: string, size: bigint>>")
     if document.where(F.col("tree").isNotNull()).isEmpty():
         raise ValueError(f"{path} has no array 'tree'")
-    return document.select(F.inline("tree"))
+    return (document.select(F.posexplode("tree").alias("place", "entry"))
+            .select("entry.path", "entry.type", "entry.sha", F.col("entry.size").alias("n_bytes"), "place"))
 
 
 def sync_source_tree(spark: SparkSession, source_root: str, raw_root: str, manifest_json: str,
-                     tree_document: str | None = None, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """One whole sync of a source folder into the raw zone; one status row per new or changed file.
-
-    The tree document names the source's files and hashes; without one the
-    folder is listed and hashed. Files that the JSON manifest lacks (all of
-    them when there is no manifest) or holds with another hash are copied
-    by tasks, and a file that fails is reported and does not stop the
-    others. The manifest is replaced only afterwards, so a run that died
-    can simply be repeated.
+                     tree_document: str | None = None, prefix: str = DEFAULT_PREFIX, open_source: Opener | None = None,
+                     pause: float = 1.0) -> DataFrame:
+    """One whole sync of a source into the raw zone; one status row per new or changed file.
+
+    The source is a folder or an http(s) address. The tree document names its
+    files and hashes; without one the folder is listed and hashed. Files that
+    the JSON manifest lacks (all of them when there is no manifest) or holds
+    with another hash are copied by tasks, see
+    :func:`touchline.sources.files.copy_files`, and a file that fails is reported
+    and does not stop the others. A manifest that is not one whole JSON object
+    stops the run before anything is copied. The manifest is replaced only
+    after the copy, so a run that died can simply be repeated.
     """
+    previous = load_manifest_json(spark, manifest_json)
     work = new_work_dir(spark, "source-sync")
     listing = (read_tree_document(spark, tree_document) if tree_document
                else list_files_with_hashes(spark, source_root).withColumn("type", F.lit("blob")))
     # Stored, so that the copy and the manifest go by the same listing.
     select_json_files(listing, prefix).write.parquet(f"{work}/selected")
     selected = spark.read.parquet(f"{work}/selected")
-    previous = load_manifest_json(spark, manifest_json)
     changed = changed_against(selected, previous).withColumn("target_path", target_path(F.col("path")))
-    (copy_files(changed, source_root, raw_root).join(selected, "path")
-     .select("path", "sha", "target_path", "ok", "n_bytes", "written_sha", "error")
+    (copy_files(changed, source_root, raw_root, open_source, pause=pause).join(selected.select("path", "sha"), "path")
+     .select("path", "sha", "target_path", "ok", "n_bytes", "written_sha", "error", "status", "attempts")
      .write.parquet(f"{work}/status"))
     status = spark.read.parquet(f"{work}/status")
-    save_manifest_json(next_manifest(selected, previous, status), manifest_json)
+    save_manifest_json(next_manifest(selected.select("path", "sha"), previous, status), manifest_json)
     return status
 
 

@@ -1,9 +1,10 @@
-"""File-system access from executors: listing trees, reading and writing bytes.
+"""File access from executors: listing trees, reading and writing bytes.
 
 Paths are URIs understood by ``pyarrow.fs`` (local paths, ``file:``,
 ``hdfs://``, ``s3://``, ``gs://`` when the matching filesystem is
-available). Listing and byte transfer run inside Spark tasks, so the driver
-only sees small frontier lists, never file contents.
+available); files can also be copied from web addresses. Listing and byte
+transfer run inside Spark tasks: the driver never sees file contents, and
+they never pass through a shuffle.
 """
 
 from __future__ import annotations
@@ -11,17 +12,21 @@ from __future__ import annotations
 import contextlib
 import hashlib
 import posixpath
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.hashing import git_blob_sha_bytes
 from touchline.session import checkpoint_root, qualified_path, ship_library
+from touchline.sources.openers import Answer, Opener, address_of, is_web, opener_for
 
 _READ_CHUNK = 1 << 20
+#: Entries of a folder that a task hands on at once.
+_LISTED_AT_ONCE = 10_000
 
 
 def filesystem(uri: str):
@@ -42,22 +47,16 @@ def _list_level(batches: Iterator[pd.DataFrame], root: str) -> Iterator[pd.DataF
 
     filesys, base = filesystem(root)
     base = base.rstrip("/")
+    kinds = {pafs.FileType.Directory: True, pafs.FileType.File: False}
     for batch in batches:
-        out_rel, out_dir, out_size = [], [], []
         for rel in batch["rel"]:
             target = base if rel == "" else base + "/" + rel
-            for info in filesys.get_file_info(pafs.FileSelector(target, recursive=False)):
-                child = info.path[len(base) + 1:] if info.path.startswith(base + "/") else info.base_name
-                if info.type == pafs.FileType.Directory:
-                    out_rel.append(child)
-                    out_dir.append(True)
-                    out_size.append(None)
-                elif info.type == pafs.FileType.File:
-                    out_rel.append(child)
-                    out_dir.append(False)
-                    out_size.append(info.size)
-        yield pd.DataFrame({"rel": out_rel, "is_dir": out_dir,
-                            "n_bytes": pd.array(out_size, dtype="Int64")})
+            infos = filesys.get_file_info(pafs.FileSelector(target, recursive=False))
+            for at in range(0, len(infos), _LISTED_AT_ONCE):
+                rows = [(info.path[len(base) + 1:] if info.path.startswith(base + "/") else info.base_name,
+                         kinds[info.type], None if kinds[info.type] else info.size)
+                        for info in infos[at:at + _LISTED_AT_ONCE] if info.type in kinds]
+                yield pd.DataFrame(rows, columns=["rel", "is_dir", "n_bytes"]).astype({"n_bytes": "Int64"})
 
 
 def list_tree(spark: SparkSession, root: str, parallelism: int | None = None) -> DataFrame:
@@ -91,6 +90,23 @@ def list_tree(spark: SparkSession, root: str, parallelism: int | None = None) ->
     return out
 
 
+def deal_by_size(files: DataFrame, parts: int | None = None) -> DataFrame:
+    """Deal files (path, n_bytes) to tasks so that a very large one does not share its task with many others.
+
+    A file with more than a task's share of all bytes has a task of its own,
+    and there are fewer such files than shares; the others are dealt by hash.
+    Files of unknown size count as small. ``files`` is read three times, so it
+    should be stored.
+    """
+    parts = parts or files.sparkSession.sparkContext.defaultParallelism
+    share = (files.agg(F.sum("n_bytes")).first()[0] or 0) / parts
+    is_large = F.coalesce(F.col("n_bytes") > share, F.lit(False))
+    # fewer than ``parts`` rows, so numbering them in one task is safe
+    large = files.where(is_large).withColumn("task", F.row_number().over(Window.orderBy(F.desc("n_bytes"), "path")) + parts - 1)
+    small = files.where(~is_large).withColumn("task", F.pmod(F.hash("path"), F.lit(parts)))
+    return small.unionByName(large).repartitionById(2 * parts, "task").drop("task")
+
+
 def _hash_files(batches: Iterator[pd.DataFrame], root: str) -> Iterator[pd.DataFrame]:
     filesys, base = filesystem(root)
     base = base.rstrip("/")
@@ -113,12 +129,10 @@ def list_files_with_hashes(spark: SparkSession, root: str) -> DataFrame:
     """Files below ``root`` with byte size and Git blob id, hashed inside tasks.
 
     Files are streamed through SHA-1 in chunks, so memory does not grow with
-    file size, and spread over tasks by path.
+    file size, and dealt to tasks by size.
     """
     root = qualified_path(spark, root)
-    files = list_tree(spark, root)
-    n = spark.sparkContext.defaultParallelism
-    return (files.repartition(n, "path")
+    return (deal_by_size(list_tree(spark, root))
             .mapInPandas(lambda it: _hash_files(it, root), "path string, n_bytes bigint, sha string"))
 
 
@@ -171,8 +185,8 @@ WRITE_STATUS_SCHEMA = ("path string, target_path string, ok boolean, n_bytes big
                        "written_sha string, error string")
 
 
-def write_objects(objects: DataFrame, root: str, parallelism: int | None = None) -> DataFrame:
-    """Write each row's ``content`` unchanged to ``<root>/<target_path>`` inside tasks.
+def write_objects(objects: DataFrame, root: str) -> DataFrame:
+    """Write each row's ``content`` unchanged to ``<root>/<target_path>``, in the tasks that read the rows.
 
     Input columns: ``path``, ``target_path``, ``content`` (binary; NULL when
     the source did not serve the file). Returns one status row per input
@@ -183,47 +197,77 @@ def write_objects(objects: DataFrame, root: str, parallelism: int | None = None)
     spark = objects.sparkSession
     ship_library(spark)
     root = qualified_path(spark, root)
-    n = parallelism or spark.sparkContext.defaultParallelism
     return (objects.select("path", "target_path", "content")
-            .repartition(n, "path")
             .mapInPandas(lambda it: _write_objects(it, root), WRITE_STATUS_SCHEMA))
 
 
-def _copy_files(batches: Iterator[pd.DataFrame], source_root: str, root: str) -> Iterator[pd.DataFrame]:
-    source, source_base = filesystem(source_root)
+COPY_STATUS_SCHEMA = WRITE_STATUS_SCHEMA + ", status int, attempts int"
+
+#: Web statuses that say the source is only busy for now.
+PASSING_STATUSES = frozenset({503})
+
+
+def _asked(open_source: Opener, address: str, tries: int, pause: float) -> tuple[Answer, int]:
+    """The last answer for an address, and how often it was asked for."""
+    for attempt in range(1, tries + 1):
+        answer = open_source(address)
+        if answer.status not in PASSING_STATUSES or attempt == tries:
+            return answer, attempt
+        time.sleep(pause)
+    raise ValueError("a file has to be tried at least once")
+
+
+def _copy_files(batches: Iterator[pd.DataFrame], source_root: str, root: str, open_source: Opener | None, tries: int,
+                pause: float) -> Iterator[pd.DataFrame]:
+    open_source = open_source or opener_for(source_root)
     filesys, base = filesystem(root)
+    asked: list[tuple[int | None, int]] = []
 
     def write(file) -> tuple[int, str]:
-        with source.open_input_file(f"{source_base.rstrip('/')}/{file.path}") as stream:
-            size = stream.size()
-            digest = hashlib.sha1(b"blob %d\x00" % size)
-
-            def chunks() -> Iterator[bytes]:
-                n_read = 0
-                while chunk := stream.read(_READ_CHUNK):
-                    digest.update(chunk)
-                    n_read += len(chunk)
-                    yield chunk
-                if n_read != size:
-                    raise OSError(f"the file changed while it was read: {n_read} bytes instead of {size}")
-
+        asked.append((None, 1))
+        answer, attempts = _asked(open_source, address_of(source_root, file.path), tries, pause)
+        asked[-1] = (answer.status, attempts)
+        if answer.body is None:
+            raise OSError(f"answered with status {answer.status}")
+        digest = hashlib.sha1(b"blob %d\x00" % answer.size)
+
+        def chunks() -> Iterator[bytes]:
+            n_read = 0
+            while chunk := answer.body.read(_READ_CHUNK):
+                digest.update(chunk)
+                n_read += len(chunk)
+                yield chunk
+            if n_read != answer.size:
+                raise OSError(f"{n_read} bytes came instead of {answer.size}")
+
+        with contextlib.closing(answer.body):
             _put(filesys, f"{base.rstrip('/')}/{file.target_path}", chunks())
-        return size, digest.hexdigest()
+        return answer.size, digest.hexdigest()
 
     for batch in batches:
-        yield _statuses(batch, write)
+        asked.clear()
+        rows = _statuses(batch, write)
+        yield rows.assign(status=pd.array([x[0] for x in asked], "Int32"), attempts=[x[1] for x in asked])
 
 
-def copy_files(files: DataFrame, source_root: str, root: str) -> DataFrame:
+def copy_files(files: DataFrame, source_root: str, root: str, open_source: Opener | None = None, tries: int = 2,
+               pause: float = 1.0) -> DataFrame:
     """Copy ``<source_root>/<path>`` unchanged to ``<root>/<target_path>`` for each row, inside tasks.
 
-    The bytes go from one store to the other in pieces, so no file is held
-    whole and none passes through a shuffle. Returns the same status rows as
-    :func:`write_objects`, and like there the result is lazy: run it once.
+    ``source_root`` is a folder on a file system or an http(s) address;
+    ``open_source`` replaces the opener chosen by its scheme. The bytes go to
+    the raw zone in pieces, so no file is held whole and none passes through a
+    shuffle. With a column ``n_bytes`` the files are dealt to tasks by size. A
+    busy source (status 503) is asked again after ``pause`` seconds, ``tries``
+    times in all. Returns the same status rows as :func:`write_objects`, with the
+    last web status (NULL for a file system and when no answer came) and the
+    number of attempts; like there the result is lazy: run it once.
     """
     spark = files.sparkSession
     ship_library(spark)
-    source_root, root = qualified_path(spark, source_root), qualified_path(spark, root)
-    return (files.select("path", "target_path")
-            .repartition(spark.sparkContext.defaultParallelism, "path")
-            .mapInPandas(lambda it: _copy_files(it, source_root, root), WRITE_STATUS_SCHEMA))
+    root = qualified_path(spark, root)
+    source_root = source_root if is_web(source_root) else qualified_path(spark, source_root)
+    dealt = (deal_by_size(files.select("path", "target_path", "n_bytes")) if "n_bytes" in files.columns
+             else files.repartition(spark.sparkContext.defaultParallelism, "path"))
+    return (dealt.select("path", "target_path")
+            .mapInPandas(lambda it: _copy_files(it, source_root, root, open_source, tries, pause), COPY_STATUS_SCHEMA))
