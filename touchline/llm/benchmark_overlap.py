@@ -34,21 +34,25 @@ def _words(text: Column) -> Column:
 
 
 def _windows(items: DataFrame) -> DataFrame:
-    """One row per word of each window: item, first (position of the window), at and word (positions in the item)."""
+    """One row per word of each window: item, first (position of the window), at and word (positions in the item).
+
+    Of equal windows of an item only the first one counts, as one is found where the other is.
+    """
     length = F.least(F.size("words"), F.lit(WINDOW))
     return (items.withColumn("length", length)
             .withColumn("first", F.explode(F.expr("sequence(1, size(words) - length + 1)")))
-            .withColumn("at", F.explode(F.expr("sequence(first, first + length - 1)")))
-            .select("item", "first", "at", F.expr("words[at - 1]").alias("word")))
+            .groupBy("item", "length", F.expr("slice(words, first, length)").alias("window")).agg(F.min("first").alias("first"))
+            .select("item", "first", F.posexplode("window").alias("at", "word"))
+            .withColumn("at", F.col("at") + F.col("first")))
 
 
 def _hits() -> Column:
     """Each window of the found items that stands in ``words``, as (item_id, start, length)."""
     return F.expr("""
-        flatten(transform(found, f -> transform(
-            filter(f.firsts, s -> s + f.shift >= 1 AND s + f.shift + f.length - 1 <= size(words)
-                   AND slice(words, s + f.shift, f.length) = slice(f.item_words, s, f.length)),
-            s -> named_struct('item_id', f.item_id, 'start', s + f.shift, 'length', f.length))))""")
+        flatten(flatten(transform(found, f -> transform(f.shifts, shift -> transform(
+            filter(f.firsts, s -> s + shift >= 1 AND s + shift + f.length - 1 <= size(words)
+                   AND slice(words, s + shift, f.length) = slice(f.item_words, s, f.length)),
+            s -> named_struct('item_id', f.item_id, 'start', s + shift, 'length', f.length))))))""")
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
@@ -84,11 +88,12 @@ def _judged(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_c
     anchors = saved(rarest.groupBy("item", "least.word", "least.at").agg(F.collect_list("first").alias("firsts")),
                     "anchors")
 
+    # an item's words come once for all places where it is laid over a document
     places = (texts.select("digest", F.posexplode("words").alias("place", "word")).join(anchors, "word")
-              .select("digest", "item", (F.col("place") + 1 - F.col("at")).alias("shift"), "firsts").distinct())
+              .groupBy("digest", "item", "firsts").agg(F.collect_set(F.col("place") + 1 - F.col("at")).alias("shifts")))
     found = (places.join(items, "item")
              .groupBy("digest")
-             .agg(F.collect_list(F.struct("item_id", "shift", "firsts", F.col("words").alias("item_words"),
+             .agg(F.collect_list(F.struct("item_id", "shifts", "firsts", F.col("words").alias("item_words"),
                                           F.expr(f"least(size(words), {WINDOW})").alias("length"))).alias("found")))
     judged = (rows.select("doc_id", text_digest(F.col("text")).alias("digest"), _words(F.col("text")).alias("words"))
               .join(saved(found, "found"), "digest", "left")
@@ -103,7 +108,8 @@ def _judged(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_c
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document stands in the benchmark."""
     found = benchmark_overlap(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
-    return found.withColumn("items_sha256", F.sha2(F.array_join("item_ids", ","), 256)).drop("item_ids")
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        "contaminated")
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -39,7 +39,12 @@ _NAMES = {
                        r"head(?:er)?|masthead|share|social|related|recommend\w*|subscribe|newsletter|login|search)\b"),
     "main": re.compile(r"(?i)\b(?:article|content|main|post|entry|story|body|text)\b"),
 }
-_MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: A comment, another declaration, or a tag. A quote belongs to the markup only around a value behind
+#: an equals sign; one that is never closed counts as a plain character.
+_MARKUP = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|$))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)
+                         ((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+|(?=>)))?+)*+)>""", re.S | re.X)
+#: What begins markup; any other "<" is text.
+_BEGINS = re.compile(r"<[a-zA-Z/!?]")
 _NAMED = re.compile(r"""(?i)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 _HIDDEN = re.compile(r"(?i)\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true")
 
@@ -88,17 +93,54 @@ class Page:
     blocks: list[tuple[int, list[str]]] = field(default_factory=list)
 
 
+class _OpenTags:
+    """The open elements from the outermost to the innermost, each as (tag, the element that its text belongs to)."""
+
+    def __init__(self) -> None:
+        self.tags: list[tuple[str, int]] = [("html", 0)]
+        self.count = Counter(["html"])
+
+    def push(self, tag: str, owner: int) -> None:
+        self.tags.append((tag, owner))
+        self.count[tag] += 1
+
+    def close_from(self, depth: int) -> None:
+        for tag, _ in self.tags[depth:]:
+            self.count[tag] -= 1
+        del self.tags[depth:]
+
+    def close(self, tag: str) -> None:
+        """Close the innermost element of this kind with all in it; without one, nothing."""
+        if self.count[tag] and tag != "html":
+            self.close_from(next(k for k in range(len(self.tags) - 1, 0, -1) if self.tags[k][0] == tag))
+
+    def make_room(self, tag: str) -> None:
+        """Close what a new block element ends, up to the block around it."""
+        ends = _ENDS.get(tag, {"p"})
+        k = len(self.tags) - 1
+        while k > 0 and any(self.count[end] for end in ends):
+            if self.tags[k][0] in ends:
+                self.close_from(k)
+            elif self.tags[k][0] not in _INLINE and self.tags[k][0] != "p":
+                break
+            k -= 1
+
+
 def parse(source: str) -> Page:
-    """Read HTML as it comes: unclosed and stray tags are allowed. Inline elements belong to the block around them."""
+    """Read HTML as it comes: unclosed and stray tags are allowed. Inline elements belong to the block around them.
+
+    The page is read once from start to end. A tag that is never closed takes
+    the rest of the page with it, as in a browser.
+    """
     page = Page()
-    open_tags: list[tuple[str, int]] = [("html", 0)]
+    open_tags = _OpenTags()
     at, new_block = 0, True
 
     def add_text(raw: str) -> None:
         nonlocal new_block
         if not raw:
             return
-        owner = open_tags[-1][1]
+        owner = open_tags.tags[-1][1]
         text = html.unescape(raw)
         if new_block or page.blocks[-1][0] != owner:
             page.blocks.append((owner, []))
@@ -106,24 +148,25 @@ def parse(source: str) -> Page:
         page.blocks[-1][1].append(text)
         size = len(text.strip())
         page.elements[owner].length += size
-        if any(tag == "a" for tag, _ in open_tags[-4:]):
+        if open_tags.count["a"]:
             page.elements[owner].linked += size
 
-    while found := _MARKUP.search(source, at):
-        add_text(source[at:found.start()])
+    while begin := _BEGINS.search(source, at):
+        add_text(source[at:begin.start()])
+        found = _MARKUP.match(source, begin.start())
+        if not found:
+            return page
         at = found.end()
         closing, tag, attributes = found[1], (found[2] or "").lower(), found[3] or ""
         if not tag:
             continue
         if closing:
-            depth = next((k for k in range(len(open_tags) - 1, 0, -1) if open_tags[k][0] == tag), 0)
-            if depth:
-                del open_tags[depth:]
+            open_tags.close(tag)
             new_block |= tag not in _INLINE
         elif tag == "svg" and attributes.endswith("/"):
             new_block = True  # a closed picture holds nothing
         elif tag in _RAW:
-            end = re.compile(rf"(?i)</{tag}\s*>").search(source, at)
+            end = re.compile(rf"(?i)</{tag}(?=[\s/>])[^>]*+>").search(source, at)
             at = end.end() if end else len(source)
             new_block |= tag not in _INLINE and tag != "script"
         elif tag == "br":
@@ -136,20 +179,14 @@ def parse(source: str) -> Page:
             if attributes and _HIDDEN.search(attributes):
                 names = "rest"
             if tag in _INLINE:
-                owner = open_tags[-1][1]
                 if names != "rest":
-                    open_tags.append((tag, owner))
+                    open_tags.push(tag, open_tags.tags[-1][1])
                     continue
             else:
-                ends = _ENDS.get(tag, {"p"})
-                for k in range(len(open_tags) - 1, 0, -1):
-                    if open_tags[k][0] in ends:
-                        del open_tags[k:]
-                    elif open_tags[k][0] not in _INLINE and open_tags[k][0] != "p":
-                        break
+                open_tags.make_room(tag)
                 new_block = True
-            page.elements.append(Element(tag, open_tags[-1][1], names, attributes))
-            open_tags.append((tag, len(page.elements) - 1))
+            page.elements.append(Element(tag, open_tags.tags[-1][1], names, attributes))
+            open_tags.push(tag, len(page.elements) - 1)
     add_text(source[at:])
     return page
 
