@@ -1,10 +1,11 @@
 """Licence notices in texts, by a trained paragraph classifier.
 
 A paragraph is a line of text, or a run of lines over which a notice is wrapped.
-Those that share enough word pairs with a known notice are classified by
-logistic regression on their words and word pairs, one model per licence family.
-What fits none of them is of the unknown class; a temperature fitted on held-out
-paragraphs makes the probabilities match how often they are right.
+Each is classified by logistic regression on its words and word pairs, one model
+per licence family. What fits none of them is of the unknown class; a temperature
+fitted on held-out paragraphs makes the probabilities match how often they are
+right. A family is then confirmed by comparison with its known notices: the
+paragraph shares enough word pairs with one, or names the licence as one does.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ NOTICES = {
             "Released under the GPL v3", "Released under the GPL v2", "SPDX-License-Identifier: GPL-3.0-or-later",
             "License: GPL-3.0-or-later", "GPL-3.0-or-later"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
-            "Released under the BSD 3-Clause License.", "Released under the BSD 2-Clause License.",
+            "Released under the BSD License.", "Released under the BSD 3-Clause License.", "Released under the BSD 2-Clause License.",
             "SPDX-License-Identifier: BSD-3-Clause", "License: BSD-3-Clause", "BSD-3-Clause"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
             "The contents of this file are subject to the Mozilla Public License Version 1.1",
@@ -55,8 +56,12 @@ FAMILIES = tuple(NOTICES)
 #: Words that name a licence of each family. The GNU licences are one family.
 NAMES = {"apache": {"apache", "apache-#"}, "mit": {"mit", "mit-0"}, "gpl": {"gnu", "gpl", "gpl-#"}, "bsd": {"bsd", "bsd-#"},
          "mpl": {"mozilla", "mpl-#"}, "creative commons": {"commons", "cc", "cc-#"}}
-#: Documents whose paragraphs show what is no licence, the first ones of the table.
+#: Words beside a licence's name that do not make it a licence.
+_COMMON = frozenset("a an and by cc for in is of or the this to under work".split())
+#: About as many documents show what is no licence, picked by a hash.
 TRAINING_DOCS = 500
+#: Lines that are judged together at most, for notices that are wrapped.
+JUDGED_LINES = 4
 #: Varied copies of each notice for training.
 VARIANTS = 12
 #: Features of one family's model.
@@ -70,8 +75,8 @@ _IDENTIFIER = re.compile(r"(?P<apache>apache-\d.*)|(?P<gpl>[al]?gpl-\d.*)|(?P<bs
 
 
 def _words(paragraph: str) -> list[str]:
-    """The words in lower case; an SPDX identifier becomes its licence's name and ``-#``."""
-    words = _WORD.findall(paragraph.lower())
+    """The words in lower case; an SPDX identifier becomes its licence's name and ``-#``, and licence is license."""
+    words = _WORD.findall(paragraph.lower().replace("licence", "license"))
     for k, word in enumerate(words):
         if ("-" in word or word == "0bsd") and (known := _IDENTIFIER.fullmatch(word)):
             words[k] = f"{known.lastgroup}-#"
@@ -95,9 +100,16 @@ for _k, (_, _notice) in enumerate(_NOTICES):
         _HOLDERS.setdefault(_pair, []).append(_k)
 
 
+#: Pairs by which the notices of a family name their licence.
+_NAMING = {family: {pair for known, notice in _NOTICES if known == family for pair in notice
+                    if not NAMES[family].isdisjoint(pair) and _COMMON.isdisjoint(pair)} for family in FAMILIES}
+
+
 def _resembles_notice(words: list[str]) -> bool:
     """Whether words are a notice or a piece of one."""
     own = set(_neighbours(words))
+    if any(not own.isdisjoint(pairs) for pairs in _NAMING.values()):
+        return True
     return any(len(own & notice) >= LEAST_SHARED * min(len(own), len(notice)) for _, notice in _NOTICES)
 
 
@@ -107,6 +119,20 @@ class Classifier:
     intercepts: np.ndarray
     temperature: float = 1.0
 
+    def __post_init__(self) -> None:
+        #: The most that a word or pair can speak for any family.
+        self.most = {name: top for name, values in self.weights.items() if (top := float(values.max())) > 0}
+
+    def may_be_notice(self, words: list[str]) -> bool:
+        """False only where the unknown class is the likeliest: a bound that takes one look at each word and pair."""
+        most = self.most
+        return float(self.intercepts.max()) + sum(most[x] for x in {*words, *_pairs(words)} & most.keys()) > 0
+
+    def family(self, words: list[str]) -> str | None:
+        """The likeliest family, none for the unknown class."""
+        best = int(self.probabilities(words).argmax())
+        return FAMILIES[best] if best < len(FAMILIES) else None
+
     def probabilities(self, words: list[str]) -> np.ndarray:
         """Of each family and, last, of the unknown class."""
         found = sorted(x for x in {*words, *_pairs(words)} if x in self.weights)
@@ -223,6 +249,20 @@ def _runs(lines: list[_Line], first: int) -> list[tuple[int, int, str]]:
     return sorted(out, key=lambda run: (-run[0], run[1], run[2]))
 
 
+def _confirmed(lines: list[_Line], first: int, judged: dict[int, str]) -> tuple[str, int] | None:
+    """The family that known notices confirm, and the last line of the notice.
+
+    ``judged`` has the family of the paragraph up to a line, as the classifier sees it.
+    """
+    for _, last, family in _runs(lines, first):
+        if family in judged.values():
+            return family, last
+    family = judged.get(first)
+    if family and not _NAMING[family].isdisjoint(_neighbours(lines[first].words)):
+        return family, first
+    return None
+
+
 def find_notices(text: str, classifier: Classifier) -> list[tuple[str, int, int, float]]:
     """Licence notices of a text: (family, start, end, probability), in code points, end exclusive.
 
@@ -230,20 +270,20 @@ def find_notices(text: str, classifier: Classifier) -> list[tuple[str, int, int,
     """
     out, at = [], 0
     lines = _lines(text)
+    telling = [classifier.may_be_notice(line.words) for line in lines]
     while at < len(lines):
-        after = at + 1
-        for _, last, family in _runs(lines, at):
-            words = [word for line in lines[at:last + 1] for word in line.words]
-            # without any telling word a paragraph is of the unknown class
-            if classifier.weights.keys().isdisjoint(words):
-                continue
-            chances = classifier.probabilities(words)
-            best = int(chances.argmax())
-            if best < len(FAMILIES) and FAMILIES[best] == family:
-                out.append((family, lines[at].start, lines[last].end, float(chances[best])))
-                after = last + 1
-                break
-        at = after
+        judged, words = {}, []
+        for last in range(at, min(at + JUDGED_LINES, len(lines))) if any(telling[at:at + JUDGED_LINES]) else ():
+            words += lines[last].words
+            if family := classifier.family(words):
+                judged[last] = family
+        found = _confirmed(lines, at, judged) if judged else None
+        if found:
+            family, last = found
+            chances = classifier.probabilities([word for line in lines[at:last + 1] for word in line.words])
+            out.append((family, lines[at].start, lines[last].end, float(chances[FAMILIES.index(family)])))
+            at = last
+        at += 1
     return out
 
 
@@ -264,8 +304,15 @@ def scan(docs: DataFrame, classifier: Classifier, id_column: str = "doc_id", tex
             .withColumn("families", F.array_sort(F.array_distinct("notices.family"))))
 
 
+def training_texts(docs: DataFrame) -> list[str]:
+    """About TRAINING_DOCS different texts, whatever the order of the table."""
+    texts = docs.where("text IS NOT NULL").select("text")
+    bound = int(2**31 * min(1.0, TRAINING_DOCS / max(texts.count(), 1)))
+    picked = texts.where(F.pmod(F.xxhash64("text"), F.lit(2**31)) < bound)
+    return sorted(row["text"] for row in picked.distinct().collect())
+
+
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices of every document."""
     docs = read_table(spark, tables_dir, "documents")
-    sample = docs.where("text IS NOT NULL").select("text").limit(TRAINING_DOCS).collect()
-    return scan(docs, train(line for row in sample for line in row["text"].split("\n")))
+    return scan(docs, train(line for text in training_texts(docs) for line in text.split("\n")))

@@ -68,13 +68,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", id_
     rows = pages.select(pages[id_column].alias("page_id"), host.alias("host"), path.alias("path"))
     if not labels:
         return rows.select("*", F.lit(None).cast("string").alias("rule"), F.lit(otherwise).alias("verdict"))
-    short = F.left(F.col("digest"), F.lit(DIGEST_PREFIX)) == F.left(F.col("rule_digest"), F.lit(DIGEST_PREFIX))
+    rules = rules.withColumn("short", F.left("rule_digest", F.lit(DIGEST_PREFIX)))
     order = F.struct(F.length("rule"), "host_length", F.col("verdict") == "block", "rule", "verdict")
     decided = (rows.select("host", "path").distinct()
                .select("host", "path", F.explode(_expansions(F.col("host"), F.col("path"), labels, lengths)).alias("part"))
                .select("host", "path", F.sha2("part", 256).alias("digest"))
-               .join(rules, short & (F.col("digest") == F.col("rule_digest")))
-               .groupBy("host", "path").agg(F.max(order).alias("best"))
+               .withColumn("short", F.left("digest", F.lit(DIGEST_PREFIX))).join(rules, "short")
+               # after the join, not in it: equal prefixes are candidates, equal digests are matches
+               .groupBy("host", "path").agg(F.max(F.when(F.col("digest") == F.col("rule_digest"), order)).alias("best"))
                .select("host", "path", "best.rule", "best.verdict"))
     return (rows.join(saved(decided, "decided"), ["host", "path"], "left")
             .select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(otherwise)).alias("verdict")))
