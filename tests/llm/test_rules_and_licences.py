@@ -59,3 +59,16 @@ def test_odd_texts(spark, classifier):
     assert [(r.doc_id, r.families) for r in licences.scan(docs, classifier).collect()] == [(1, []), (1, []), (None, ["mit"])]
     assert licences.scan(docs.limit(0), classifier).collect() == []
     assert len(licences.training_texts(docs)) == 2
+
+
+def test_judging_many_lines_equals_judging_each(classifier):
+    draw = random.Random(4)
+    words = ["mit", "license", "gnu", "public", "the", "bsd", "cc", "by", "unseen", "released", "under"]
+    lines = [[draw.choice(words) for _ in range(draw.randint(1, 6))] for _ in range(60)]
+    judged = classifier.judge(lines)
+    for first in range(len(lines)):
+        for last in range(first, min(first + licences.JUDGED_LINES, len(lines))):
+            together = [word for line in lines[first:last + 1] for word in line]
+            telling = not classifier.weights.keys().isdisjoint({*together, *(f"{a} {b}" for a, b in zip(together, together[1:]))})
+            best = int(classifier.probabilities(together).argmax()) if telling else len(licences.FAMILIES)
+            assert judged[first].get(last - first + 1) == (licences.FAMILIES[best] if best < len(licences.FAMILIES) else None)

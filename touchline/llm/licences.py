@@ -11,7 +11,7 @@ paragraph shares enough word pairs with one, or names the licence as one does.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,6 +62,8 @@ _COMMON = frozenset("a an and by cc for in is of or the this to under work".spli
 TRAINING_DOCS = 500
 #: Lines that are judged together at most, for notices that are wrapped.
 JUDGED_LINES = 4
+#: Characters of text that are judged at once.
+JUDGED_CHARACTERS = 1 << 18
 #: Varied copies of each notice for training.
 VARIANTS = 12
 #: Features of one family's model.
@@ -120,18 +122,46 @@ class Classifier:
     temperature: float = 1.0
 
     def __post_init__(self) -> None:
-        #: The most that a word or pair can speak for any family.
-        self.most = {name: top for name, values in self.weights.items() if (top := float(values.max())) > 0}
-
-    def may_be_notice(self, words: list[str]) -> bool:
-        """False only where the unknown class is the likeliest: a bound that takes one look at each word and pair."""
-        most = self.most
-        return float(self.intercepts.max()) + sum(most[x] for x in {*words, *_pairs(words)} & most.keys()) > 0
-
-    def family(self, words: list[str]) -> str | None:
-        """The likeliest family, none for the unknown class."""
-        best = int(self.probabilities(words).argmax())
-        return FAMILIES[best] if best < len(FAMILIES) else None
+        names = [name.split(" ") for name in self.weights]
+        #: A number above 0 for each word that stands in a feature.
+        self._numbers = {word: k for k, word in enumerate(dict.fromkeys(word for name in names for word in name), 1)}
+        codes = np.array([self._code(*(self._numbers[word] for word in name)) for name in names], np.int64)
+        order = np.argsort(codes)
+        self._codes = np.append(codes[order], 2**62)
+        self._values = np.array(list(self.weights.values())).reshape(-1, len(FAMILIES))[order]
+
+    def _code(self, word, following=0):
+        """One number for a word, or for two in a row."""
+        return word * (len(self._numbers) + 1) + following
+
+    def judge(self, lines: list[list[str]]) -> list[dict[int, str]]:
+        """For each line, the families of the paragraphs that begin there, by their number of lines.
+
+        A paragraph has up to JUDGED_LINES lines; those of the unknown class are left out.
+        """
+        get = self._numbers.get
+        words = np.array([get(word, 0) for line in lines for word in line], np.int64)
+        line = np.repeat(np.arange(len(lines)), [len(x) for x in lines])
+        codes = np.concatenate([self._code(words), self._code(words[:-1], words[1:])])
+        # a pair of unknown words, or of a word and an unknown one, is no feature
+        known = np.concatenate([words > 0, (words[:-1] > 0) & (words[1:] > 0)])
+        first, last = np.concatenate([line, line[:-1]])[known], np.concatenate([line, line[1:]])[known]
+        feature = np.searchsorted(self._codes, codes[known])
+        use = self._codes[feature] == codes[known]
+        first, last, feature = first[use], last[use], feature[use]
+        judged: list[dict[int, str]] = [{} for _ in lines]
+        for size in range(1, JUDGED_LINES + 1):
+            begins = [first - back for back in range(size)]
+            inside = [(begin >= 0) & (last < begin + size) & (begin + size <= len(lines)) for begin in begins]
+            pairs = np.unique(np.concatenate([begin[x] * len(self._codes) + feature[x] for begin, x in zip(begins, inside)]))
+            owner = pairs // len(self._codes)
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            if not len(starts):
+                continue
+            scores = np.add.reduceat(self._values[pairs % len(self._codes)], starts) + self.intercepts
+            for k in np.flatnonzero(scores.max(axis=1) > 0).tolist():
+                judged[int(owner[starts[k]])][size] = FAMILIES[int(scores[k].argmax())]
+        return judged
 
     def probabilities(self, words: list[str]) -> np.ndarray:
         """Of each family and, last, of the unknown class."""
@@ -252,12 +282,12 @@ def _runs(lines: list[_Line], first: int) -> list[tuple[int, int, str]]:
 def _confirmed(lines: list[_Line], first: int, judged: dict[int, str]) -> tuple[str, int] | None:
     """The family that known notices confirm, and the last line of the notice.
 
-    ``judged`` has the family of the paragraph up to a line, as the classifier sees it.
+    ``judged`` has the families that the classifier sees in paragraphs from there on, by their number of lines.
     """
     for _, last, family in _runs(lines, first):
         if family in judged.values():
             return family, last
-    family = judged.get(first)
+    family = judged.get(1)
     if family and not _NAMING[family].isdisjoint(_neighbours(lines[first].words)):
         return family, first
     return None
@@ -268,23 +298,37 @@ def find_notices(text: str, classifier: Classifier) -> list[tuple[str, int, int,
 
     A notice reaches from the start of its first line to the end of its last.
     """
-    out, at = [], 0
-    lines = _lines(text)
-    telling = [classifier.may_be_notice(line.words) for line in lines]
-    while at < len(lines):
-        judged, words = {}, []
-        for last in range(at, min(at + JUDGED_LINES, len(lines))) if any(telling[at:at + JUDGED_LINES]) else ():
-            words += lines[last].words
-            if family := classifier.family(words):
-                judged[last] = family
-        found = _confirmed(lines, at, judged) if judged else None
-        if found:
-            family, last = found
-            chances = classifier.probabilities([word for line in lines[at:last + 1] for word in line.words])
-            out.append((family, lines[at].start, lines[last].end, float(chances[FAMILIES.index(family)])))
-            at = last
-        at += 1
-    return out
+    return next(find_in_all([text], classifier))
+
+
+def find_in_all(texts: Iterable[str], classifier: Classifier) -> Iterator[list[tuple[str, int, int, float]]]:
+    """The notices of each text. Short texts are judged together, which is faster."""
+    held, size = [], 0
+    for text in texts:
+        held.append(_lines(text))
+        size += len(text)
+        if size > JUDGED_CHARACTERS:
+            yield from _find_together(held, classifier)
+            held, size = [], 0
+    yield from _find_together(held, classifier)
+
+
+def _find_together(texts: list[list[_Line]], classifier: Classifier) -> Iterator[list[tuple[str, int, int, float]]]:
+    # empty lines between texts keep paragraphs from reaching into the next one
+    gap = [[]] * JUDGED_LINES
+    judged = classifier.judge([words for lines in texts for words in [*(line.words for line in lines), *gap]])
+    begin = 0
+    for lines in texts:
+        out, at = [], 0
+        while at < len(lines):
+            if judged[begin + at] and (found := _confirmed(lines, at, judged[begin + at])):
+                family, last = found
+                chances = classifier.probabilities([word for line in lines[at:last + 1] for word in line.words])
+                out.append((family, lines[at].start, lines[last].end, float(chances[FAMILIES.index(family)])))
+                at = last
+            at += 1
+        begin += len(lines) + len(gap)
+        yield out
 
 
 def scan(docs: DataFrame, classifier: Classifier, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -298,7 +342,7 @@ def scan(docs: DataFrame, classifier: Classifier, id_column: str = "doc_id", tex
     @F.pandas_udf("array<struct<family:string,start:bigint,end:bigint,probability:double>>")
     def notices(texts: pd.Series) -> pd.Series:
         names = ("family", "start", "end", "probability")
-        return texts.fillna("").map(lambda text: [dict(zip(names, x)) for x in find_notices(text, classifier)])
+        return pd.Series([[dict(zip(names, x)) for x in found] for found in find_in_all(texts.fillna(""), classifier)])
 
     return (docs.select(docs[id_column].alias("doc_id"), notices(docs[text_column]).alias("notices"))
             .withColumn("families", F.array_sort(F.array_distinct("notices.family"))))
