@@ -20,6 +20,7 @@ from touchline.functions import (
     to_int,
 )
 from touchline.functions.casts import lenient_cast_sql
+from touchline.functions.paths import source_url
 
 
 def test_lenient_casts_from_text(spark):
@@ -103,3 +104,10 @@ def test_git_blob_sha_matches_git(spark):
     expect = [hashlib.sha1(b"blob %d\x00" % len(s) + s).hexdigest() for s in samples]
     assert got == expect
     assert expect[0] == "e69de29bb2d1d6434b8b29ae775ad8c2e48c5391"
+
+
+def test_source_url(spark):
+    df = spark.createDataFrame([("data/events/1.json",), ("data/a b.json",), (None,)], "path string")
+    for base in ("https://source.example/main", "https://source.example/main/"):
+        assert [r[0] for r in df.select(source_url(F.col("path"), base)).collect()] == [
+            "https://source.example/main/data/events/1.json", "https://source.example/main/data/a b.json", None]

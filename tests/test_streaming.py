@@ -92,7 +92,11 @@ def test_delivery_hour_counts(spark):
     h10, h11, h12 = (dt.datetime(2024, 1, 1, h) for h in (10, 11, 12))
     assert got == {h10: (h11, 5, 2), h12: (dt.datetime(2024, 1, 1, 13), 2, 1)}
     complete = spark.read.parquet(root + "/state/complete").collect()
-    assert [r["window_start"] for r in complete] == [h10]
+    # the end of the stream completes the last hour, and a further run without new files changes nothing
+    assert sorted(r["window_start"] for r in complete) == [h10, h12]
+    again = deliveries.count_delivery_hours(spark, deliveries.stream_source(spark, src), _job(root)).collect()
+    assert {r["window_start"]: (r["window_end"], r["n_rows"], r["n_files"]) for r in again} == got
+    assert sorted(spark.read.parquet(root + "/state/complete").collect()) == sorted(complete)
 
 
 def test_event_dedup_of_deliveries_read_out_of_order(spark):

@@ -110,8 +110,9 @@ def count_delivery_hours(spark: SparkSession, source: DataFrame, job: StreamJob)
     Each batch writes partial counts per (hour, file version); the per-window
     totals sum the partials and count distinct file versions, so a version
     split over batches is still one file. A window is emitted to the
-    ``complete`` table once the stream has moved past its end, and again if
-    rows for it come later: its highest batch replaces the earlier ones.
+    ``complete`` table once the stream has moved past its end or has ended
+    itself, and again if rows for it come later: its highest batch replaces the
+    earlier ones.
     Partials are stored by day, and a batch reads only its own days and the
     last day before, which holds the windows that were still open.
     """
@@ -130,12 +131,18 @@ def count_delivery_hours(spark: SparkSession, source: DataFrame, job: StreamJob)
         _write_batch(part, partials, batch_id, ["day"])
         written = _existing(spark, partials, partial_schema).where(F.col("day").isin([*days, *filter(None, [last_day])]))
         horizon = written.agg(F.max("delivered_at")).first()[0]
+        emit(_hour_totals(written).where(F.col("window_end") <= F.lit(horizon)), batch_id)
+
+    def emit(totals: DataFrame, batch_id: int) -> None:
         done = _existing(spark, complete, complete_schema).where(F.col("batch_id") < batch_id)
-        fresh = (_hour_totals(written).where(F.col("window_end") <= F.lit(horizon))
-                 .join(done, ["window_start", "n_rows", "n_files"], "left_anti"))
-        _write_batch(fresh, complete, batch_id)
+        _write_batch(totals.join(done, ["window_start", "n_rows", "n_files"], "left_anti"), complete, batch_id)
 
     run_to_completion(source.select("source_path", "delivered_at"), handle, job.checkpoint)
+    written = _existing(spark, partials, partial_schema)
+    last = written.agg(F.max("batch_id").alias("batch_id"), F.max("day").alias("day")).first()
+    if last["day"]:
+        # The next batch of a later run looks at this day again and takes the place of these rows.
+        emit(_hour_totals(written.where(F.col("day") == last["day"])), last["batch_id"] + 1)
     return _hour_totals(_existing(spark, partials, partial_schema))
 
 
