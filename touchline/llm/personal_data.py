@@ -55,10 +55,9 @@ def _identifiers(text: Column) -> Column:
 
 
 def _pattern(before: Column) -> Column:
-    """The last two words before a value; null if there are none."""
+    """The words before a value in lower case; null if there are none."""
     words = F.filter(F.split(F.lower(before), r"\s+"), lambda word: word != "")
-    last = F.slice(words, -F.least(F.size(words), F.lit(2)), F.lit(2))
-    return F.when(F.size(words) > 0, F.array_join(last, " "))
+    return F.when(F.size(words) > 0, F.array_join(words, " "))
 
 
 def credible_patterns(links: DataFrame) -> DataFrame:
@@ -81,26 +80,27 @@ def credible_patterns(links: DataFrame) -> DataFrame:
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Find personal data in every text: (doc_id, spans), one row per input row.
 
-    A span has kind, start, end, value and the text before it. Values found by
+    A span has kind, start, end, value and the words before it. Values found by
     context that overlap a known format are left out. A null text counts as
-    empty; ids may be null or repeat; other columns are not read.
+    empty; ids may be null or repeat; other columns are not read. Spans are
+    gathered row by row, so copies of one text are spread over tasks.
     """
     text = F.coalesce(docs[text_column], F.lit(""))
-    rows = saved(docs.select(docs[id_column].alias("doc_id"), F.unhex(F.sha2(text, 256)).alias("digest"),
+    # The number of a row is written with it, so a lost executor does not change it.
+    rows = saved(docs.select(docs[id_column].alias("doc_id"), F.monotonically_increasing_id().alias("row"),
                              _base(text).alias("base"), _identifiers(text).alias("others")), "spans")
 
     def apart(span: Column) -> Column:
         return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
 
-    texts = rows.select("digest", "base", F.filter("others", apart).alias("others"))
-    found = (texts.select("digest", F.explode(F.concat("base", "others")).alias("span"))
+    found = (rows.select("row", F.explode(F.concat("base", F.filter("others", apart))).alias("span"))
              .withColumn("pattern", _pattern(F.col("span.before"))).where("pattern IS NOT NULL"))
     links = (found.groupBy("pattern", F.xxhash64("span.value").alias("value"))
              .agg(F.max(F.col("span.kind") != "context").alias("seed")))
     trusted = credible_patterns(saved(links, "links"))
-    more = (found.where("span.kind = 'context'").join(trusted, "pattern", "left_semi").distinct()
-            .groupBy("digest").agg(F.collect_list("span").alias("more")))
-    return (rows.select("doc_id", "digest", "base").join(more, "digest", "left")
+    more = (found.where("span.kind = 'context'").join(trusted, "pattern", "left_semi")
+            .groupBy("row").agg(F.collect_list("span").alias("more")))
+    return (rows.join(more, "row", "left")
             .select("doc_id", F.concat("base", F.coalesce("more", F.array().cast(SPANS))).alias("spans")))
 
 

@@ -112,7 +112,7 @@ def structured_from(docs: DataFrame, text_column: str = "text") -> dict[int, int
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Find secrets in every text: (doc_id, spans), one row per input row.
 
-    A span has kind, start, end, value and the text before it. Random strings
+    A span has kind, start, end, value and the words before it. Random strings
     that overlap a known format are left out. A null text counts as empty; ids
     may be null or repeat; other columns are not read.
     """

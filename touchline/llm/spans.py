@@ -12,14 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string,before:string>>"
-#: Characters before a match that are kept as its context.
-CONTEXT = 60
+#: The last two words of a text, or the only one, with the white space after them.
+_LAST_WORDS = r"(?<!\S)(?:\S++\s++)?\S++\s*+\z"
 
 
 def find(text: Column, pattern: str, kind: str, likely: Column) -> Column:
     """All matches of a pattern, leftmost first and without overlap.
 
-    ``likely`` is a cheap condition that every text with a match meets.
+    ``likely`` is a cheap condition that every text with a match meets. ``before``
+    holds the last two words between the match and the one before it.
     """
     none = F.array().cast(SPANS)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -30,7 +31,7 @@ def find(text: Column, pattern: str, kind: str, likely: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"),
-                        F.right(pair["gap"], F.lit(CONTEXT)).alias("before"))
+                        F.regexp_extract(pair["gap"], _LAST_WORDS, 0).alias("before"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
