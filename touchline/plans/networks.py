@@ -102,41 +102,28 @@ def zoned_actions(events: DataFrame, *keep) -> DataFrame:
 def threat_grid(events: DataFrame) -> DataFrame:
     """Expected-threat value of every zone of a 12 by 8 grid from moves and shots.
 
-    Counting runs distributed (two partially aggregated ``groupBy``s giving
-    at most 96 zone rows and 96 x 96 transition rows); the fixed point is
-    then solved on that bounded grid in a single task.
+    The events are read once, into partially aggregated counts for each pair
+    of start and end zone (at most 96 x 97 rows); the fixed point is then solved
+    on these in a single task.
     """
-    base = zoned_actions(events)
-    move_ok = F.col("is_move") & F.col("end_x").isNotNull()
-    zone_stats = (base.groupBy("zone_x", "zone_y")
-                  .agg(F.count(F.when(F.col("is_shot"), 1)).alias("shots"),
-                       F.count(F.when(F.col("is_shot") & F.col("is_goal"), 1)).alias("goals"),
-                       F.count(F.when(move_ok, 1)).alias("moves")))
+    counts = (zoned_actions(events).groupBy("zone_x", "zone_y", "end_x", "end_y")
+              .agg(F.count_if("is_shot").alias("shots"), F.count_if(F.col("is_shot") & F.col("is_goal")).alias("goals"),
+                   F.count_if(F.col("is_move") & F.col("end_x").isNotNull()).alias("moves")))
     # One empty row, so that the grid is solved (all zeros) without any event.
-    none = F.lit(0).cast("bigint")
+    zone, none = F.lit(0), F.lit(0).cast("bigint")
     corner = events.sparkSession.range(1).select(
-        F.lit(0).alias("zone_x"), F.lit(0).alias("zone_y"),
+        zone.alias("zone_x"), zone.alias("zone_y"), zone.alias("end_x"), zone.alias("end_y"),
         none.alias("shots"), none.alias("goals"), none.alias("moves"))
-    zone_stats = zone_stats.unionByName(corner)
-    moves = (base.where(move_ok).groupBy("zone_x", "zone_y", "end_x", "end_y")
-             .agg(F.count(F.lit(1)).alias("n")))
-    tagged = (zone_stats.select(F.lit("z").alias("kind"), "zone_x", "zone_y",
-                                F.lit(None).cast("int").alias("end_x"), F.lit(None).cast("int").alias("end_y"),
-                                "shots", "goals", "moves", F.lit(None).cast("bigint").alias("n"))
-              .unionByName(moves.select(F.lit("m").alias("kind"), "zone_x", "zone_y", "end_x", "end_y",
-                                        F.lit(None).cast("bigint").alias("shots"),
-                                        F.lit(None).cast("bigint").alias("goals"),
-                                        F.lit(None).cast("bigint").alias("moves"), "n")))
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        zs = pdf[pdf["kind"] == "z"][["zone_x", "zone_y", "shots", "goals", "moves"]]
-        mv = pdf[pdf["kind"] == "m"][["zone_x", "zone_y", "end_x", "end_y", "n"]].astype("int64")
-        xt = solve_expected_threat(zs, mv)
+        zones = pdf.groupby(["zone_x", "zone_y"], as_index=False)[["shots", "goals", "moves"]].sum()
+        moves = pdf[pdf["moves"] > 0].rename(columns={"moves": "n"})
+        xt = solve_expected_threat(zones, moves.astype({"end_x": "int64", "end_y": "int64"}))
         gx, gy = np.divmod(np.arange(GRID_X * GRID_Y), GRID_Y)
         return pd.DataFrame({"zone_x": gx.astype("int32"), "zone_y": gy.astype("int32"), "xt": xt})
 
     ship_library(events.sparkSession)
-    return (tagged.withColumn("grid", F.lit(0)).groupBy("grid")
+    return (counts.unionByName(corner).withColumn("grid", F.lit(0)).groupBy("grid")
             .applyInPandas(solve, "zone_x int, zone_y int, xt double"))
 
 
