@@ -61,6 +61,22 @@ def test_long_texts_are_cut_into_steps(monkeypatch):
     assert starts == list(range(len(text) - 19))
 
 
+def test_texts_that_share_a_phrase_only_do_not_meet():
+    draw = random.Random(3)
+
+    def made_up(size):
+        return bytes(draw.choices(b"abcdefgh ", k=size))
+
+    def keys(text):
+        return {key for key, *_ in repeated_passages.pieces_of(text, 200)}
+
+    for _ in range(20):
+        phrase = made_up(100)
+        first, second = (made_up(300) + phrase + made_up(300) for _ in range(2))
+        assert not keys(first) & keys(second)
+        assert keys(first) & keys(made_up(50) + first[200:420])
+
+
 def test_no_documents(spark):
     assert _got(spark.createDataFrame([], "doc_id string, text string"), 40) == []
 

@@ -1,10 +1,11 @@
 """Passages that stand in more than one place of a corpus, found with suffix arrays.
 
 A passage is repeated if a string of ``length`` bytes of it begins anywhere
-else, in the same text or another one. Such strings share their least gram (by
-a hash), so each text is cut into pieces, runs of strings with one least gram,
-and pieces meet in the bucket of their gram. Only buckets with more than one
-piece go on. Equal pieces are folded into one that counts for all, and the
+else, in the same text or another one. Such strings share their key: their least
+gram (by a hash) with the bytes in front of it or behind it, whichever side has
+more, which is over half of the string. Each text is cut into pieces, runs of
+strings with one key, and pieces meet in the bucket of their key. Only buckets
+whose key was taken at more than one place go on. Equal pieces are folded into one that counts for all, and the
 bucket's distinct pieces go through a suffix array (see ``suffixes``), whose
 neighbours with long enough common prefixes are the repeated strings.
 
@@ -34,12 +35,15 @@ GRAM = 16
 #: Distinct pieces of one bucket in one suffix array.
 PIECES_PER_ARRAY = 2000
 #: Bytes of pieces that share a suffix array, unless one bucket has more.
-ARRAY_BYTES = 1 << 20
+ARRAY_BYTES = 1 << 18
 #: Strings of a text that are looked at together, which bounds memory for very long texts.
 STEP = 1 << 18
 
+#: Odd numbers by which the words of a longer string are told apart.
+_FACTORS = np.random.default_rng(11).integers(1 << 62, 1 << 63, 64, np.uint64) | np.uint64(1)
+
 _KEY = ["row_a", "row_b"]
-_PIECES = "row_a bigint, row_b bigint, bucket bigint, piece bigint, times int, start bigint, stop bigint"
+_PIECES = "row_a bigint, row_b bigint, bucket bigint, piece bigint, start bigint, stop bigint"
 _CUT = "bucket bigint, part bigint, piece bigint, weight bigint, content binary"
 _FOUND = "bucket bigint, part bigint, piece bigint, first bigint, last bigint, digest binary"
 
@@ -48,16 +52,23 @@ def _digest(content: bytes, size: int) -> bytes:
     return hashlib.blake2b(content, digest_size=size).digest()
 
 
-def _gram_hashes(data: bytes, gram: int) -> np.ndarray:
-    """A hash of the ``gram`` bytes that begin at each place."""
-    count = len(data) - gram + 1
+def _words(data: bytes) -> np.ndarray:
+    """The eight bytes from each place on, as one number; zeros follow the text."""
     word = np.zeros(len(data) + 8, np.uint64)
     word[:len(data)] = np.frombuffer(data, np.uint8)
     for shift in (1, 2, 4):
         word[:-shift] |= word[shift:] << np.uint64(8 * shift)
-    if gram < 8:
-        return mix(word[:count] & np.uint64((1 << 8 * gram) - 1))
-    return mix(word[:count] * np.uint64(0x9E3779B97F4A7C15) + word[gram - 8:gram - 8 + count])
+    return word
+
+
+def _hashes(word: np.ndarray, size: int, places: np.ndarray | slice) -> np.ndarray:
+    """A hash of the ``size`` bytes that begin at each of the places."""
+    if size < 8:
+        return mix(word[places] & np.uint64((1 << 8 * size) - 1))
+    total = word[size - 8:][places]
+    for at in range(0, size - 8, 8):
+        total = total + word[at:][places] * _FACTORS[at // 8 % len(_FACTORS)]
+    return mix(total)
 
 
 def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -68,18 +79,50 @@ def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:])
 
 
-def pieces_of(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
-    """Each run of strings with one least gram: the gram's hash, how often it stands there, start and stop."""
+def _runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of strings whose key is taken at one place of the text: keys, first starts and starts behind the last."""
     gram = min(GRAM, length)
     width = length - gram + 1
+    half = width // 2
+    bits = np.uint64((STEP + length).bit_length())
     for at in range(0, len(text) - length + 1, STEP):
-        hashes = _gram_hashes(text[at:at + STEP + length - 1], gram)
-        least = _least_in_windows(hashes, width)
+        word = _words(text[at:at + STEP + length - 1])
+        count = len(word) - 8 - gram + 1
+        # the place in the low bits makes the leftmost of equal grams the least
+        ranked = _hashes(word, gram, slice(count)) >> bits << bits | np.arange(count, dtype=np.uint64)
+        least = _least_in_windows(ranked, width)
         starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        stops = np.append(starts[1:], len(least)) + width - 1
-        for start, stop, value in zip(starts.tolist(), stops.tolist(), least[starts]):
-            times = np.count_nonzero(hashes[start:stop] == value)
-            yield int(value.astype(np.int64)), times, at + start, at + stop + gram - 1
+        stops = np.append(starts[1:], len(least))
+        places = (least[starts] & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+        # strings that begin before a turn hold the bytes in front of the gram, the others those behind it
+        turns = np.clip(places - half + 1, starts, stops)
+        before, behind = turns > starts, turns < stops
+        keys = np.zeros((len(starts), 2), np.uint64)
+        keys[before, 0] = _hashes(word, gram + half, places[before] - half)
+        keys[behind, 1] = ~_hashes(word, gram + half, places[behind])
+        used = np.stack([before, behind], axis=1)
+        yield (keys[used].view(np.int64), at + np.stack([starts, turns], axis=1)[used],
+               at + np.stack([turns, stops], axis=1)[used])
+
+
+def pieces_of(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
+    """Each run of strings with one key: the key, at how many places it was taken, start and stop."""
+    for keys, starts, stops in _runs(text, length):
+        firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        ends = np.append(firsts[1:], len(keys))
+        yield from zip(keys[firsts].tolist(), (ends - firsts).tolist(), starts[firsts].tolist(),
+                       (stops[ends - 1] + length - 1).tolist())
+
+
+def _key_counter(length: int):
+    """How often each key is taken in some texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                found = [keys for text in batch["text"].slice(at, 500) for keys, _, _ in _runs(text.as_py(), length)]
+                keys, times = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times.astype(np.int64))], names=["bucket", "times"])
+    return run
 
 
 def _piece_maker(length: int):
@@ -90,16 +133,15 @@ def _piece_maker(length: int):
                 rows, found, digests = [], [], []
                 for k, text in enumerate(part["text"]):
                     text = text.as_py()
-                    for piece in pieces_of(text, length):
-                        rows.append(k)
-                        found.append(piece)
-                        digests.append(_digest(text[piece[2]:piece[3]], 8))
-                bucket, times, start, stop = np.array(found, np.int64).reshape(-1, 4).T
+                    pieces = list(pieces_of(text, length))
+                    rows += [k] * len(pieces)
+                    found += pieces
+                    digests += [_digest(text[start:stop], 8) for _, _, start, stop in pieces]
+                bucket, _, start, stop = np.array(found, np.int64).reshape(-1, 4).T
                 keys = [part[name].take(pa.array(rows, pa.int64())) for name in _KEY]
                 yield pa.RecordBatch.from_arrays(
-                    [*keys, pa.array(bucket), pa.array(np.frombuffer(b"".join(digests), np.int64)),
-                     pa.array(times.astype(np.int32)), pa.array(start), pa.array(stop)],
-                    names=[*_KEY, "bucket", "piece", "times", "start", "stop"])
+                    [*keys, pa.array(bucket), pa.array(np.frombuffer(b"".join(digests), np.int64)), pa.array(start), pa.array(stop)],
+                    names=[*_KEY, "bucket", "piece", "start", "stop"])
     return run
 
 
@@ -235,8 +277,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc
     rows = docs.select(docs[id_column].alias("doc_id"), F.xxhash64(docs[id_column], text).alias("row_a"),
                        F.xxhash64(text, docs[id_column]).alias("row_b"), text.cast("binary").alias("text"))
     pieces = rows.select(*_KEY, "text").mapInArrow(_piece_maker(length), _PIECES)
-    shared = pieces.groupBy("bucket").agg(F.sum("times").alias("times")).where("times > 1").select("bucket")
-    pieces = saved(pieces.join(shared, "bucket").drop("times"), "shared-pieces")
+    keys = rows.select("text").mapInArrow(_key_counter(length), "bucket bigint, times bigint")
+    shared = keys.groupBy("bucket").agg(F.sum("times").alias("times")).where("times > 1").select("bucket")
+    pieces = saved(pieces.join(shared, "bucket"), "shared-pieces")
 
     packed = rows.mapInArrow(_pack, rows.schema)
     found = (pieces.join(_repeated_strings(pieces, packed.drop("doc_id"), length), ["bucket", "piece"])
